@@ -178,3 +178,18 @@ def json_encode(spark: SparkSession, tables_dir: str) -> DataFrame:
     readings = csv_scan(spark, tables_dir)
     clock = F.to_timestamp(F.lit(FIXED_SEND_CLOCK))
     return _json_encode(readings, clock, keep=("file_name", "line_no"))
+
+
+def readings_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The messages a publish run sends (fixed send clock); no broker is contacted."""
+    from fleetlens.plans.publish import readings_publish as _publish
+
+    clock = F.to_timestamp(F.lit(FIXED_SEND_CLOCK))
+    messages, _failed = _publish(inputs.reading_lines(spark, tables_dir), clock=clock)
+    return messages
+
+
+def top_locations_approx(spark: SparkSession, tables_dir: str, epsilon: float = 0.001) -> DataFrame:
+    from fleetlens.operators.approx import top_locations_approx as _approx
+
+    return _approx(inputs.lenient_readings(spark, tables_dir), epsilon)

@@ -1,0 +1,77 @@
+"""Comparing a job's result with its DuckDB reference SQL (used by the test suite)."""
+
+from __future__ import annotations
+
+import math
+import os
+
+import pandas as pd
+from pyspark.sql import DataFrame
+
+TABLES = ("vehicle_messages", "reading_files", "watch_areas", "region_stats_prior", "vehicle_stats_prior")
+
+
+def duckdb_result(sql: str, tables_dir: str) -> pd.DataFrame:
+    import duckdb
+
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for name in TABLES:
+        path = os.path.join(tables_dir, f"{name}.parquet")
+        if os.path.exists(path):
+            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    return con.execute(sql).df()
+
+
+def _norm(value):
+    if value is None:
+        return ("null",)
+    if isinstance(value, float):
+        if math.isnan(value):
+            return ("nan",)
+        return ("num", value)
+    if isinstance(value, pd.Timestamp):
+        if value.tzinfo is not None:
+            value = value.tz_convert("UTC").tz_localize(None)
+        return ("ts", value.value)
+    if isinstance(value, (bytes, bytearray, memoryview)):
+        return ("bytes", bytes(value))
+    if hasattr(value, "item"):
+        return _norm(value.item())
+    if isinstance(value, bool):
+        return ("bool", value)
+    if isinstance(value, int):
+        return ("num", float(value))
+    return ("str", str(value))
+
+
+def _rows(df: pd.DataFrame, columns: list[str]) -> list[tuple]:
+    out = []
+    for rec in df[columns].itertuples(index=False, name=None):
+        out.append(tuple(_norm(None if (not isinstance(v, (list, tuple, bytes, bytearray)) and pd.isna(v) and not isinstance(v, float)) else v) for v in rec))
+    return sorted(out, key=lambda r: tuple((k[0], str(k[1:])) for k in r))
+
+
+def _close(a, b, rel: float) -> bool:
+    if a[0] == "num" and b[0] == "num":
+        return a[1] == b[1] or abs(a[1] - b[1]) <= rel * max(abs(a[1]), abs(b[1]), 1e-300)
+    return a == b
+
+
+def compare(result: DataFrame, expected: pd.DataFrame, rel: float = 1e-12) -> list[str]:
+    """Differences between a Spark result and expected rows (as multisets), empty if equal."""
+    got = result.toPandas()
+    problems = []
+    if list(got.columns) != list(expected.columns):
+        problems.append(f"columns differ: {list(got.columns)} vs {list(expected.columns)}")
+        return problems
+    cols = list(got.columns)
+    a, b = _rows(got, cols), _rows(expected, cols)
+    if len(a) != len(b):
+        problems.append(f"row counts differ: {len(a)} vs {len(b)}")
+    for i, (ra, rb) in enumerate(zip(a, b)):
+        if not all(_close(x, y, rel) for x, y in zip(ra, rb)):
+            problems.append(f"row {i}: {ra} vs {rb}")
+            if len(problems) > 5:
+                break
+    return problems
