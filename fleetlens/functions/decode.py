@@ -67,21 +67,24 @@ def _strict_number(parsed: Column, name: str) -> Column:
     return F.coalesce(F.try_variant_get(parsed, f"$.{name}", "double"), F.lit(0.0)).alias(name)
 
 
-def decode_strict(records: DataFrame, value_col: str = "value") -> DataFrame:
-    """Records whose message holds all ten reading keys, as typed readings."""
+def strict_flagged(records: DataFrame, value_col: str = "value", flag: str = "strict_ok") -> DataFrame:
+    """Every record with its strictly decoded fields and a ``flag`` column telling whether
+    the message holds all ten reading keys (the fields of unflagged rows mean nothing)."""
     keep = [c for c in records.columns if c != value_col]
     parsed = F.col("__json")
-    return (
-        _strict_parse(records, value_col)
-        .where(F.col("__valid"))
-        .select(
-            *keep,
-            *[_strict_text(parsed, name) for name in TEXT_FIELDS],
-            *[_strict_number(parsed, name) for name in NUMERIC_FIELDS],
-        )
+    return _strict_parse(records, value_col).select(
+        *keep,
+        *[_strict_text(parsed, name) for name in TEXT_FIELDS],
+        *[_strict_number(parsed, name) for name in NUMERIC_FIELDS],
+        F.col("__valid").alias(flag),
     )
 
 
+def decode_strict(records: DataFrame, value_col: str = "value") -> DataFrame:
+    """Records whose message holds all ten reading keys, as typed readings."""
+    return strict_flagged(records, value_col, "__ok").where(F.col("__ok")).drop("__ok")
+
+
 def strict_rejects(records: DataFrame, value_col: str = "value") -> DataFrame:
     """The records :func:`decode_strict` drops, with the message as UTF-8 text."""
     keep = [c for c in records.columns if c != value_col]

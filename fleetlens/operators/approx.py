@@ -12,9 +12,6 @@ within ``2 * epsilon * N`` of it.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,26 +24,30 @@ SUMMARY_SCHEMA = "start timestamp, end timestamp, latitude double, longitude dou
 PAIR = ["start", "end", "latitude", "longitude"]
 
 
-def _reduce(counts: pd.Series, k: int) -> pd.Series:
-    """Misra-Gries merge step: subtract the (k+1)-th largest count, keep the positives."""
-    if len(counts) <= k:
-        return counts
-    cut = counts.nlargest(k + 1).iloc[-1]
-    counts = counts - cut
-    return counts[counts > 0]
+def misra_gries(k: int):
+    """The per-task summarizer for ``mapInPandas`` (self-contained, so it ships by value)."""
+    pair = list(PAIR)
 
+    def summarize(batches):
+        import math
 
-def misra_gries(k: int):
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = pd.Series(dtype="int64")
+        summary = None
         for pdf in batches:
             if pdf.empty:
                 continue
-            batch = pdf.groupby(PAIR, dropna=False, sort=False).size()
-            summary = _reduce(summary.add(batch, fill_value=0).astype("int64"), k)
-        if len(summary):
+            # A null longitude becomes +inf (never produced by decoding) so it can be a key.
+            pdf = pdf.assign(longitude=pdf["longitude"].fillna(math.inf))
+            batch = pdf.groupby(pair, sort=False).size().astype("int64")
+            summary = batch if summary is None else summary.add(batch, fill_value=0).astype("int64")
+            if len(summary) > k:
+                # Misra-Gries merge: subtract the (k+1)-th largest count, keep the positives.
+                cut = summary.nlargest(k + 1).iloc[-1]
+                summary = summary - cut
+                summary = summary[summary > 0]
+        if summary is not None and len(summary):
             out = summary.rename("freq").reset_index()
-            out.columns = PAIR + ["freq"]
+            out.columns = pair + ["freq"]
+            out["longitude"] = out["longitude"].where(out["longitude"] != math.inf, None)
             yield out
 
     return summarize

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fleetlens.functions.decode import decode_lenient, decode_strict
+from fleetlens.functions.decode import decode_lenient, decode_strict, strict_flagged
 from fleetlens.schema import TOPIC_ENVELOPE
 from fleetlens.sources.topic import one_per_record_stream, topic_records
 
@@ -45,15 +45,22 @@ def strict_stream(envelope: DataFrame, duplicate_horizon: str | None = DEFAULT_D
 def watermarked_strict_stream(envelope: DataFrame, delay: str) -> DataFrame:
     """Strict readings with a watermark ``delay`` on ``ingest_ts``.
 
-    The watermark is taken before decoding, so every record (also one the decoder drops)
-    moves event time forward; copies of a record are collapsed within the same watermark.
+    Every record moves event time forward, also one the decoder drops: messages are
+    decoded and flagged, copies of a record collapsed within the watermark, and only
+    then are unflagged messages dropped.  Filters are not moved below the
+    de-duplication, so none of them runs before the watermark sees the record.
     """
     timed = topic_records(envelope).withWatermark("ingest_ts", delay)
-    return decode_strict(timed).dropDuplicatesWithinWatermark(["partition", "offset"])
+    flagged = strict_flagged(timed, flag="__ok").dropDuplicatesWithinWatermark(["partition", "offset"])
+    return flagged.where(F.col("__ok")).drop("__ok")
 
 
 def watermarked_lenient_stream(envelope: DataFrame, delay: str) -> DataFrame:
-    """Lenient readings with a watermark ``delay`` on ``ingest_ts`` (see the strict form)."""
+    """Lenient readings with a watermark ``delay`` on ``ingest_ts``.
+
+    Decoding keeps every record and the de-duplication stops later filters (speed cap,
+    box) from moving below the watermark, so every record moves event time forward.
+    """
     timed = topic_records(envelope).withWatermark("ingest_ts", delay)
     return decode_lenient(timed).dropDuplicatesWithinWatermark(["partition", "offset"])
 
@@ -77,14 +84,16 @@ def start(
     return writer.start()
 
 
-def end_marker(spark: SparkSession, partition: int = -1) -> DataFrame:
+def end_marker(spark: SparkSession, sequence: int = 0) -> DataFrame:
     """One topic-shaped record with no value and a far-future record time.
 
     Appended after the last record of a bounded replay, it moves every watermark past
-    all real windows, so append-mode streams emit the windows still open.  Decoders
-    drop it (its value is null), so it adds nothing to any result.
+    all real windows.  A watermark takes effect in the batch after the one that raised
+    it, so deliver two markers (``sequence`` 0 and 1) in successive triggers; the second
+    batch then emits every window still open.  Decoders drop markers (their value is
+    null), so they add nothing to any result.
     """
-    row = (None, None, "end-of-input", partition, -1, END_MARKER_TIME, 0)
+    row = (None, None, "end-of-input", -1, -1 - sequence, END_MARKER_TIME, 0)
     return spark.createDataFrame([row], TOPIC_ENVELOPE)
 
 
