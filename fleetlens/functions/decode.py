@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.functions.numbers import decimal_text_to_double
-from fleetlens.schema import NUMERIC_FIELDS, PAYLOAD_AS_TEXT, READING_FIELDS, TEXT_FIELDS
+from fleetlens.schema import NUMERIC_FIELDS, READING_FIELDS, TEXT_FIELDS
 
 
 def utf8_text(value: Column) -> Column:
@@ -25,20 +25,24 @@ def utf8_text(value: Column) -> Column:
     return F.make_valid_utf8(value.cast("string"))
 
 
-def lenient_fields(text: Column) -> list[Column]:
-    """The ten reading fields of a message text, by the lenient rules."""
-    is_object = text.rlike(r"^\s*\{")
-    payload = F.when(is_object, F.from_json(text, PAYLOAD_AS_TEXT))
-    cols = [payload[name].alias(name) for name in TEXT_FIELDS]
-    cols += [decimal_text_to_double(payload[name]).alias(name) for name in NUMERIC_FIELDS]
-    return cols
-
-
 def decode_lenient(records: DataFrame, value_col: str = "value") -> DataFrame:
-    """Every record with the ten reading fields; unreadable fields (or messages) give nulls."""
+    """Every record with the ten reading fields; unreadable fields (or messages) give nulls.
+
+    ``json_tuple`` reads the ten keys in one pass over each message (texts as written,
+    other values as their JSON text; a message that is not a JSON object gives nulls).
+    Being a generator, it also keeps later filters from being copied into the scan,
+    where they would parse the message once per field.
+    """
     text = utf8_text(F.col(value_col))
     keep = [c for c in records.columns if c != value_col]
-    return records.select(*keep, *lenient_fields(text))
+    raw = [f"__f{i}" for i in range(len(READING_FIELDS))]
+    split = records.select(*keep, F.json_tuple(text, *READING_FIELDS).alias(*raw))
+    fields = dict(zip(READING_FIELDS, raw))
+    return split.select(
+        *keep,
+        *[F.col(fields[name]).alias(name) for name in TEXT_FIELDS],
+        *[decimal_text_to_double(F.col(fields[name])).alias(name) for name in NUMERIC_FIELDS],
+    )
 
 
 def _strict_parse(records: DataFrame, value_col: str) -> DataFrame:

@@ -20,9 +20,18 @@ def messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_topic_archive(spark, f"{tables_dir.rstrip('/')}/vehicle_messages.parquet")
 
 
+def lenient_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Leniently decoded readings, copies of a record not yet collapsed.
+
+    Copies of a record are identical, so a filter keeps all of them or none: filter first
+    and collapse afterwards, and the collapsing shuffle only carries the kept rows.
+    """
+    return decode_lenient(topic_records(messages(spark, tables_dir)))
+
+
 def lenient_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Leniently decoded readings, one per record."""
-    return one_per_record(decode_lenient(topic_records(messages(spark, tables_dir))))
+    return one_per_record(lenient_records(spark, tables_dir))
 
 
 def strict_readings(spark: SparkSession, tables_dir: str) -> DataFrame:

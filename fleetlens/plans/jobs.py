@@ -58,12 +58,21 @@ def strict_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---- filters and cells ---------------------------------------------------------------
 
 
+def capped_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings with speed at most 120, one per record (filtered before copies collapse)."""
+    return one_per_record(_cap(inputs.lenient_records(spark, tables_dir)))
+
+
+def capped_boxed_readings(spark: SparkSession, tables_dir: str, box: Box) -> DataFrame:
+    return one_per_record(_bbox(_cap(inputs.lenient_records(spark, tables_dir)), box))
+
+
 def speed_cap(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _cap(inputs.lenient_readings(spark, tables_dir))
+    return capped_readings(spark, tables_dir)
 
 
 def bbox_filter(spark: SparkSession, tables_dir: str, box: Box | None = None) -> DataFrame:
-    return _bbox(inputs.lenient_readings(spark, tables_dir), _box(spark, tables_dir, box))
+    return one_per_record(_bbox(inputs.lenient_records(spark, tables_dir), _box(spark, tables_dir, box)))
 
 
 def snap_half_up(spark: SparkSession, tables_dir: str, decimals: int = 3) -> DataFrame:
@@ -92,13 +101,13 @@ def cell_key(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def region_speed_stats(spark: SparkSession, tables_dir: str, box: Box | None = None) -> DataFrame:
-    return region.region_speed_stats(inputs.lenient_readings(spark, tables_dir), _box(spark, tables_dir, box))
+    b = _box(spark, tables_dir, box)
+    return region.region_speed_stats(capped_boxed_readings(spark, tables_dir, b), b)
 
 
 def region_speed_by_reading_time(spark: SparkSession, tables_dir: str, box: Box | None = None) -> DataFrame:
-    return region.region_speed_by_reading_time(
-        inputs.lenient_readings(spark, tables_dir), _box(spark, tables_dir, box)
-    )
+    b = _box(spark, tables_dir, box)
+    return region.region_speed_by_reading_time(capped_boxed_readings(spark, tables_dir, b), b)
 
 
 def area_membership(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -110,9 +119,7 @@ def area_membership(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def area_speed_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return region.area_speed_stats(
-        inputs.lenient_readings(spark, tables_dir), inputs.table(spark, tables_dir, "watch_areas")
-    )
+    return region.area_speed_stats(capped_readings(spark, tables_dir), inputs.table(spark, tables_dir, "watch_areas"))
 
 
 # ---- vehicle statistics and cells ----------------------------------------------------
@@ -148,7 +155,7 @@ def vehicle_stats_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def location_freq(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return locations.location_freq(inputs.lenient_readings(spark, tables_dir))
+    return locations.location_freq(capped_readings(spark, tables_dir))
 
 
 def top_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -192,4 +199,4 @@ def readings_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
 def top_locations_approx(spark: SparkSession, tables_dir: str, epsilon: float = 0.001) -> DataFrame:
     from fleetlens.operators.approx import top_locations_approx as _approx
 
-    return _approx(inputs.lenient_readings(spark, tables_dir), epsilon)
+    return _approx(capped_readings(spark, tables_dir), epsilon)
