@@ -46,14 +46,18 @@ def decode_lenient(records: DataFrame, value_col: str = "value") -> DataFrame:
 
 
 def _strict_parse(records: DataFrame, value_col: str) -> DataFrame:
+    """Records with the parsed message (``__json``, a variant) and ``__valid``.
+
+    The parse sits in a one-element ``explode`` (a generator), so filters on the decoded
+    fields stay above it instead of being copied into the scan with a second parse.
+    """
     parsed = F.try_parse_json(utf8_text(F.col(value_col)))
-    raw = {name: F.try_variant_get(parsed, f"$.{name}", "variant") for name in READING_FIELDS}
+    with_json = records.select("*", F.explode(F.array(parsed)).alias("__json"))
+    node = F.col("__json")
     valid = F.lit(True)
     for name in READING_FIELDS:
-        valid = valid & raw[name].isNotNull()
-    return records.withColumn("__json", parsed).withColumn(
-        "__valid", F.coalesce(valid, F.lit(False))
-    )
+        valid = valid & F.try_variant_get(node, f"$.{name}", "variant").isNotNull()
+    return with_json.withColumn("__valid", F.coalesce(valid, F.lit(False)))
 
 
 def _strict_text(parsed: Column, name: str) -> Column:

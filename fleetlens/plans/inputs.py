@@ -29,14 +29,20 @@ def lenient_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return decode_lenient(topic_records(messages(spark, tables_dir)))
 
 
-def lenient_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Leniently decoded readings, one per record."""
-    return one_per_record(lenient_records(spark, tables_dir))
+def lenient_readings(spark: SparkSession, tables_dir: str, columns: tuple[str, ...] | None = None) -> DataFrame:
+    """Leniently decoded readings, one per record (only ``columns`` beside the record key)."""
+    return _collapse(lenient_records(spark, tables_dir), columns)
 
 
-def strict_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Strictly decoded readings, one per kept record."""
-    return one_per_record(decode_strict(topic_records(messages(spark, tables_dir))))
+def strict_readings(spark: SparkSession, tables_dir: str, columns: tuple[str, ...] | None = None) -> DataFrame:
+    """Strictly decoded readings, one per kept record (only ``columns`` beside the record key)."""
+    return _collapse(decode_strict(topic_records(messages(spark, tables_dir))), columns)
+
+
+def _collapse(readings: DataFrame, columns: tuple[str, ...] | None) -> DataFrame:
+    if columns is not None:
+        readings = readings.select("partition", "offset", *columns)
+    return one_per_record(readings)
 
 
 def area_box(spark: SparkSession, tables_dir: str, area_id: int = TEST_AREA_ID) -> Box:

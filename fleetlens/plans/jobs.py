@@ -58,13 +58,21 @@ def strict_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---- filters and cells ---------------------------------------------------------------
 
 
-def capped_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+# Columns the area and location jobs use beside the record key.
+POSITION_SPEED = ("ingest_ts", "latitude", "longitude", "speed_kmh")
+
+
+def capped_readings(spark: SparkSession, tables_dir: str, columns: tuple[str, ...] | None = None) -> DataFrame:
     """Readings with speed at most 120, one per record (filtered before copies collapse)."""
-    return one_per_record(_cap(inputs.lenient_records(spark, tables_dir)))
+    rows = _cap(inputs.lenient_records(spark, tables_dir))
+    if columns is not None:
+        rows = rows.select("partition", "offset", *columns)
+    return one_per_record(rows)
 
 
-def capped_boxed_readings(spark: SparkSession, tables_dir: str, box: Box) -> DataFrame:
-    return one_per_record(_bbox(_cap(inputs.lenient_records(spark, tables_dir)), box))
+def capped_boxed_readings(spark: SparkSession, tables_dir: str, box: Box, columns=POSITION_SPEED) -> DataFrame:
+    rows = _bbox(_cap(inputs.lenient_records(spark, tables_dir)), box)
+    return one_per_record(rows.select("partition", "offset", *columns))
 
 
 def speed_cap(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -76,7 +84,7 @@ def bbox_filter(spark: SparkSession, tables_dir: str, box: Box | None = None) ->
 
 
 def snap_half_up(spark: SparkSession, tables_dir: str, decimals: int = 3) -> DataFrame:
-    r = inputs.lenient_readings(spark, tables_dir)
+    r = inputs.lenient_readings(spark, tables_dir, ("latitude", "longitude"))
     return r.select(
         "partition", "offset",
         _half_up(F.col("latitude"), decimals).alias("latitude"),
@@ -85,7 +93,7 @@ def snap_half_up(spark: SparkSession, tables_dir: str, decimals: int = 3) -> Dat
 
 
 def snap_half_ceiling(spark: SparkSession, tables_dir: str) -> DataFrame:
-    r = inputs.strict_readings(spark, tables_dir)
+    r = inputs.strict_readings(spark, tables_dir, ("latitude", "longitude"))
     return r.select(
         "partition", "offset",
         _half_ceiling(F.col("latitude")).alias("latitude"),
@@ -94,7 +102,7 @@ def snap_half_ceiling(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def cell_key(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return vehicle.cell_keys(inputs.strict_readings(spark, tables_dir))
+    return vehicle.cell_keys(inputs.strict_readings(spark, tables_dir, ("latitude", "longitude")))
 
 
 # ---- area statistics -----------------------------------------------------------------
@@ -107,38 +115,43 @@ def region_speed_stats(spark: SparkSession, tables_dir: str, box: Box | None = N
 
 def region_speed_by_reading_time(spark: SparkSession, tables_dir: str, box: Box | None = None) -> DataFrame:
     b = _box(spark, tables_dir, box)
-    return region.region_speed_by_reading_time(capped_boxed_readings(spark, tables_dir, b), b)
+    readings = capped_boxed_readings(spark, tables_dir, b, POSITION_SPEED + ("timestamp",))
+    return region.region_speed_by_reading_time(readings, b)
 
 
 def area_membership(spark: SparkSession, tables_dir: str) -> DataFrame:
-    readings = inputs.lenient_readings(spark, tables_dir).select(
-        "partition", "offset", "ingest_ts", "id", "speed_kmh", "latitude", "longitude"
-    )
+    readings = inputs.lenient_readings(spark, tables_dir, ("ingest_ts", "id", "speed_kmh", "latitude", "longitude"))
     members = region.area_membership(readings, inputs.table(spark, tables_dir, "watch_areas"))
     return members.select("area_id", "partition", "offset", "ingest_ts", "id", "speed_kmh")
 
 
 def area_speed_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return region.area_speed_stats(capped_readings(spark, tables_dir), inputs.table(spark, tables_dir, "watch_areas"))
+    readings = capped_readings(spark, tables_dir, POSITION_SPEED)
+    return region.area_speed_stats(readings, inputs.table(spark, tables_dir, "watch_areas"))
 
 
 # ---- vehicle statistics and cells ----------------------------------------------------
 
 
+# Columns the vehicle jobs use beside the record key.
+VEHICLE_SPEED = ("ingest_ts", "id", "speed_kmh")
+VEHICLE_POSITION = ("ingest_ts", "id", "latitude", "longitude")
+
+
 def vehicle_speed_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return vehicle.vehicle_speed_stats(inputs.strict_readings(spark, tables_dir))
+    return vehicle.vehicle_speed_stats(inputs.strict_readings(spark, tables_dir, VEHICLE_SPEED))
 
 
 def vehicle_cell_freq(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return vehicle.vehicle_cell_freq(inputs.strict_readings(spark, tables_dir))
+    return vehicle.vehicle_cell_freq(inputs.strict_readings(spark, tables_dir, VEHICLE_POSITION))
 
 
 def vehicle_top_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return vehicle.rank_vehicle_cells(vehicle.vehicle_cell_freq(inputs.strict_readings(spark, tables_dir)))
+    return vehicle.rank_vehicle_cells(vehicle_cell_freq(spark, tables_dir))
 
 
 def vehicle_top_locations_text(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return vehicle.vehicle_top_locations_text(inputs.strict_readings(spark, tables_dir))
+    return vehicle.vehicle_top_locations_text(inputs.strict_readings(spark, tables_dir, VEHICLE_POSITION))
 
 
 def vehicle_top_text_table(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -155,7 +168,7 @@ def vehicle_stats_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def location_freq(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return locations.location_freq(capped_readings(spark, tables_dir))
+    return locations.location_freq(capped_readings(spark, tables_dir, POSITION_SPEED))
 
 
 def top_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -199,4 +212,4 @@ def readings_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
 def top_locations_approx(spark: SparkSession, tables_dir: str, epsilon: float = 0.001) -> DataFrame:
     from fleetlens.operators.approx import top_locations_approx as _approx
 
-    return _approx(capped_readings(spark, tables_dir), epsilon)
+    return _approx(capped_readings(spark, tables_dir, POSITION_SPEED), epsilon)

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fleetlens.functions.decode import utf8_text
 from fleetlens.schema import RECORD_KEY, TOPIC_ENVELOPE
@@ -69,9 +70,26 @@ def topic_text_records(envelope: DataFrame) -> DataFrame:
     return topic_records(envelope).withColumn("value", utf8_text(F.col("value")))
 
 
+FIXED_WIDTH = (T.BooleanType, T.IntegerType, T.LongType, T.DoubleType, T.FloatType, T.TimestampType,
+               T.DateType, T.ShortType, T.ByteType)
+
+
 def one_per_record(df: DataFrame) -> DataFrame:
-    """Collapse copies of the same record (equal partition and offset) in a batch."""
-    return df.dropDuplicates(list(RECORD_KEY))
+    """Collapse copies of the same record (equal partition and offset) in a batch.
+
+    Copies are identical rows, so the record key and the variable-width columns (texts,
+    bytes) are grouped on and the fixed-width values taken from the first copy.  That
+    keeps the hash-based aggregate (a text in an aggregation buffer would force a sort),
+    with partial collapsing in every task before the shuffle.  Project the columns a job
+    needs first: every column of ``df`` travels through the shuffle.
+    """
+    fixed = [
+        f.name for f in df.schema.fields if f.name not in RECORD_KEY and isinstance(f.dataType, FIXED_WIDTH)
+    ]
+    keys = [c for c in df.columns if c not in fixed]
+    if not fixed:
+        return df.distinct()
+    return df.groupBy(*keys).agg(*[F.first(c).alias(c) for c in fixed]).select(*df.columns)
 
 
 def one_per_record_stream(df: DataFrame, horizon: str | None, time_col: str = "ingest_ts") -> DataFrame:
