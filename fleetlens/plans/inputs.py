@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.decode import decode_lenient, decode_strict
 from fleetlens.functions.geo import Box
+from fleetlens.sources.parallelism import spread
 from fleetlens.sources.topic import one_per_record, read_topic_archive, topic_records
 
 TEST_AREA_ID = 101
@@ -17,7 +18,9 @@ def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_topic_archive(spark, f"{tables_dir.rstrip('/')}/vehicle_messages.parquet")
+    """The stored topic, spread over the cores when it is a few unsplittable files."""
+    archive = read_topic_archive(spark, f"{tables_dir.rstrip('/')}/vehicle_messages.parquet")
+    return spread(archive, ("partition", "offset"))
 
 
 def lenient_records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -61,4 +64,6 @@ def area_box(spark: SparkSession, tables_dir: str, area_id: int = TEST_AREA_ID)
 
 
 def reading_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return table(spark, tables_dir, "reading_files").select("file_name", "line_no", "line")
+    """Export lines, spread by (file, line) so that no single file lands in one task."""
+    lines = table(spark, tables_dir, "reading_files").select("file_name", "line_no", "line")
+    return spread(lines, ("file_name", "line_no"))
