@@ -24,7 +24,7 @@ SUMMARY_SCHEMA = "start timestamp, end timestamp, latitude double, longitude dou
 PAIR = ["start", "end", "latitude", "longitude"]
 
 
-def misra_gries(k: int):
+def misra_gries(k: int, n: int = TOP_PAIRS):
     """The per-task summarizer for ``mapInPandas`` (self-contained, so it ships by value)."""
     pair = list(PAIR)
 
@@ -40,10 +40,15 @@ def misra_gries(k: int):
             batch = pdf.groupby(pair, sort=False).size().astype("int64")
             summary = batch if summary is None else summary.add(batch, fill_value=0).astype("int64")
             if len(summary) > k:
-                # Misra-Gries merge: subtract the (k+1)-th largest count, keep the positives.
+                # Misra-Gries merge: subtract the (k+1)-th largest count, keep the positives,
+                # but never fewer than n pairs (estimates clamped at 0), so that the result
+                # always holds min(n, pairs) rows.
                 cut = summary.nlargest(k + 1).iloc[-1]
-                summary = summary - cut
-                summary = summary[summary > 0]
+                reduced = summary - cut
+                kept = reduced[reduced > 0]
+                if len(kept) < n:
+                    kept = reduced.loc[summary.nlargest(n).index].clip(lower=0)
+                summary = kept
         if summary is not None and len(summary):
             out = summary.rename("freq").reset_index()
             out.columns = pair + ["freq"]
@@ -70,6 +75,6 @@ def top_locations_approx(
         snap_half_up(F.col("latitude"), decimals).alias("latitude"),
         snap_half_up(F.col("longitude"), decimals).alias("longitude"),
     ).select(F.col("w.start").alias("start"), F.col("w.end").alias("end"), "latitude", "longitude")
-    summaries = pairs.mapInPandas(misra_gries(k), SUMMARY_SCHEMA)
+    summaries = pairs.mapInPandas(misra_gries(k, n), SUMMARY_SCHEMA)
     merged = summaries.groupBy(*PAIR).agg(F.sum("freq").cast("long").alias("freq"))
     return merged.orderBy(*pair_order()).limit(n)
