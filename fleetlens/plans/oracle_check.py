@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import decimal
 import math
 import os
 
-import pandas as pd
 from pyspark.sql import DataFrame
 
 TABLES = ("vehicle_messages", "reading_files", "watch_areas", "region_stats_prior", "vehicle_stats_prior")
 
 
-def duckdb_result(sql: str, tables_dir: str) -> pd.DataFrame:
+def duckdb_result(sql: str, tables_dir: str) -> tuple[list[str], list[tuple]]:
+    """Column names and rows of a DuckDB query over the tables of ``tables_dir``."""
     import duckdb
 
     con = duckdb.connect()
@@ -20,36 +22,31 @@ def duckdb_result(sql: str, tables_dir: str) -> pd.DataFrame:
         path = os.path.join(tables_dir, f"{name}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    return con.execute(sql).df()
+    cur = con.execute(sql)
+    return [d[0] for d in cur.description], cur.fetchall()
 
 
 def _norm(value):
     if value is None:
         return ("null",)
+    if isinstance(value, bool):
+        return ("bool", value)
     if isinstance(value, float):
-        if math.isnan(value):
-            return ("nan",)
-        return ("num", value)
-    if isinstance(value, pd.Timestamp):
+        return ("nan",) if math.isnan(value) else ("num", value)
+    if isinstance(value, (int, decimal.Decimal)):
+        return ("num", float(value))
+    if isinstance(value, dt.datetime):
         if value.tzinfo is not None:
-            value = value.tz_convert("UTC").tz_localize(None)
-        return ("ts", value.value)
+            value = value.astimezone(dt.timezone.utc).replace(tzinfo=None)
+        return ("ts", value.isoformat())
     if isinstance(value, (bytes, bytearray, memoryview)):
         return ("bytes", bytes(value))
-    if hasattr(value, "item"):
-        return _norm(value.item())
-    if isinstance(value, bool):
-        return ("bool", value)
-    if isinstance(value, int):
-        return ("num", float(value))
     return ("str", str(value))
 
 
-def _rows(df: pd.DataFrame, columns: list[str]) -> list[tuple]:
-    out = []
-    for rec in df[columns].itertuples(index=False, name=None):
-        out.append(tuple(_norm(None if (not isinstance(v, (list, tuple, bytes, bytearray)) and pd.isna(v) and not isinstance(v, float)) else v) for v in rec))
-    return sorted(out, key=lambda r: tuple((k[0], str(k[1:])) for k in r))
+def _sorted(rows) -> list[tuple]:
+    normed = [tuple(_norm(v) for v in row) for row in rows]
+    return sorted(normed, key=lambda r: tuple((k[0], str(k[1:])) for k in r))
 
 
 def _close(a, b, rel: float) -> bool:
@@ -58,15 +55,18 @@ def _close(a, b, rel: float) -> bool:
     return a == b
 
 
-def compare(result: DataFrame, expected: pd.DataFrame, rel: float = 1e-12) -> list[str]:
-    """Differences between a Spark result and expected rows (as multisets), empty if equal."""
-    got = result.toPandas()
+def compare(result: DataFrame, expected, rel: float = 1e-12) -> list[str]:
+    """Differences between a Spark result and expected rows (as multisets), empty if equal.
+
+    ``expected`` is ``(columns, rows)`` as :func:`duckdb_result` returns, or a DataFrame.
+    """
+    if isinstance(expected, DataFrame):
+        expected = (expected.columns, [tuple(r) for r in expected.collect()])
+    columns, rows = expected
     problems = []
-    if list(got.columns) != list(expected.columns):
-        problems.append(f"columns differ: {list(got.columns)} vs {list(expected.columns)}")
-        return problems
-    cols = list(got.columns)
-    a, b = _rows(got, cols), _rows(expected, cols)
+    if list(result.columns) != list(columns):
+        return [f"columns differ: {list(result.columns)} vs {list(columns)}"]
+    a, b = _sorted(tuple(r) for r in result.collect()), _sorted(rows)
     if len(a) != len(b):
         problems.append(f"row counts differ: {len(a)} vs {len(b)}")
     for i, (ra, rb) in enumerate(zip(a, b)):

@@ -140,8 +140,10 @@ def processing_time_streams(
 
     Each record is stamped with the wall clock when its micro-batch runs, so a window
     holds what arrived in it; use a trigger much shorter than the window.  Arrival time
-    only moves forward, so a zero-delay watermark on it closes each window as soon as
-    the clock passes its end, which frees its state and emits it once (``append``).
+    only moves forward, so a zero-delay watermark on it frees each window's state once
+    the clock passes its end.  Statistics run in ``update`` mode (every batch upserts the
+    windows it touched, so a window is visible before the next one starts); top cells
+    need two chained aggregations and run in ``append`` mode, one text per closed window.
     """
     stamped = (
         decode_strict(topic_records(envelope))
@@ -153,6 +155,6 @@ def processing_time_streams(
     counts = vehicle.vehicle_cell_counts(stamped, time_col="arrival_ts")
     text_rows = _top_cells_text(counts, n, "30 seconds")
     return [
-        start(stats_rows, "append", _fan_out([stats_table], stats_settings.show), stats_settings),
+        start(stats_rows, "update", _fan_out([stats_table], stats_settings.show), stats_settings),
         start(text_rows, "append", _fan_out([text_table], text_settings.show), text_settings),
     ]

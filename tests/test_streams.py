@@ -29,7 +29,7 @@ def archive(spark):
 
 
 def same(result, expected):
-    problems = compare(result, expected.toPandas())
+    problems = compare(result, expected)
     assert not problems, problems
 
 
@@ -46,7 +46,7 @@ def test_replayed_batch_leaves_table_unchanged(spark, scratch):
     table = rs.region_table(spark, f"{scratch}/table")
     rows = jobs.region_speed_stats(spark, tables(SF))
     table.write(rows, 0)
-    before = table.read().toPandas()
+    before = (table.read().columns, [tuple(r) for r in table.read().collect()])
     table.write(rows, 0)
     assert compare(table.read(), before) == []
     assert table.batches() == [0]
