@@ -213,3 +213,17 @@ def top_locations_approx(spark: SparkSession, tables_dir: str, epsilon: float =
     from fleetlens.operators.approx import top_locations_approx as _approx
 
     return _approx(capped_readings(spark, tables_dir, POSITION_SPEED), epsilon)
+
+
+def speed_cap_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings the speed cap drops, with the reason (unknown speed or over the cap)."""
+    from fleetlens.operators.quality import speed_cap_rejects as _rejects
+
+    return _rejects(inputs.lenient_readings(spark, tables_dir, ("ingest_ts", "id", "speed_kmh")))
+
+
+def unit_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per unit and hour: readings, cells, readings without a fix or with implausible speed."""
+    from fleetlens.operators.quality import unit_activity as _activity
+
+    return _activity(inputs.lenient_readings(spark, tables_dir, ("ingest_ts", "id", "latitude", "longitude", "speed_kmh")))
