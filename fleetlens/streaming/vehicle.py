@@ -13,7 +13,7 @@ from fleetlens.schema import VEHICLE_STATS, VEHICLE_TOP_TEXT
 from fleetlens.sinks.console import show_batch
 from fleetlens.sinks.keyed_table import KeyedTable
 from fleetlens.sources.topic import topic_records
-from fleetlens.functions.decode import decode_strict
+from fleetlens.functions.decode import strict_flagged
 from fleetlens.streaming.common import (
     DEFAULT_DUPLICATE_HORIZON,
     StreamSettings,
@@ -135,21 +135,21 @@ def processing_time_streams(
     stats_settings: StreamSettings,
     text_settings: StreamSettings,
     n: int = vehicle.TOP_CELLS,
+    delay: str = "1 minute",
 ) -> list[StreamingQuery]:
     """The vehicle analyses windowed on arrival time instead of record time.
 
     Each record is stamped with the wall clock when its micro-batch runs, so a window
     holds what arrived in it; use a trigger much shorter than the window.  Arrival time
-    only moves forward, so a zero-delay watermark on it frees each window's state once
-    the clock passes its end.  Statistics run in ``update`` mode (every batch upserts the
-    windows it touched, so a window is visible before the next one starts); top cells
-    need two chained aggregations and run in ``append`` mode, one text per closed window.
+    only moves forward; a watermark ``delay`` on it frees each window's state once the
+    clock passes its end by the delay, and copies of a record arriving within the delay
+    count once.  Statistics run in ``update`` mode (every batch upserts the windows it
+    touched, so a window is visible while it is open); top cells need two chained
+    aggregations and run in ``append`` mode, one text per closed window.
     """
-    stamped = (
-        decode_strict(topic_records(envelope))
-        .withColumn("arrival_ts", arrival_time())
-        .withWatermark("arrival_ts", "0 seconds")
-    )
+    timed = topic_records(envelope).withColumn("arrival_ts", arrival_time()).withWatermark("arrival_ts", delay)
+    flagged = strict_flagged(timed, flag="__ok").dropDuplicatesWithinWatermark(["partition", "offset"])
+    stamped = flagged.where(F.col("__ok")).drop("__ok")
     stats = vehicle.vehicle_speed_windows(stamped, time_col="arrival_ts")
     stats_rows = stats.select(*flatten_window(), *vehicle.VEHICLE_COLUMNS[2:])
     counts = vehicle.vehicle_cell_counts(stamped, time_col="arrival_ts")

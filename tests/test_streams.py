@@ -14,7 +14,7 @@ from fleetlens.sources.topic import topic_file_stream
 from fleetlens.streaming import csv_folder
 from fleetlens.streaming import region as rs
 from fleetlens.streaming import vehicle as vs
-from fleetlens.streaming.common import StreamSettings, rows_dropped_by_watermark
+from fleetlens.streaming.common import StreamSettings, await_all, rows_dropped_by_watermark
 from tests.conftest import tables
 from tests.messages import frame, reading, record
 from tests.streams import feed
@@ -130,3 +130,72 @@ def test_csv_folder_stream_equals_scan(spark, scratch):
     same(readings.read(), jobs.csv_scan(spark, tables("sf0.01")))
     assert sorted(r.file_name for r in refused.read().collect()) == sorted(
         {r.file_name for r in jobs.csv_bad_lines(spark, tables("sf0.01")).collect()})
+
+
+def test_watermarked_stream_with_covering_delay_equals_batch(spark, archive, scratch):
+    box = area_box(spark, tables(SF))
+    table = rs.region_table(spark, f"{scratch}/t")
+    feed(spark, archive, f"{scratch}/in", lambda: rs.region_speed_watermarked(
+        topic_file_stream(spark, f"{scratch}/in", 1), box, table, StreamSettings(f"{scratch}/ckpt", NOW),
+        delay="3 minutes"), end=True)
+    same(table.read(), jobs.region_speed_stats(spark, tables(SF)))
+
+
+def test_top_locations_history_keeps_every_snapshot_row(spark, archive, scratch):
+    from pyspark.sql import functions as F
+
+    table = rs.top_locations_table(spark, f"{scratch}/top")
+    feed(spark, archive, f"{scratch}/in", lambda: rs.top_locations_stream(
+        topic_file_stream(spark, f"{scratch}/in", 1), table, StreamSettings(f"{scratch}/ckpt", NOW)), count=4)
+    history = table.history()
+    batches = [r.batch for r in history.select("batch").distinct().collect()]
+    assert all(history.where(F.col("batch") == b).count() <= 5 for b in batches)
+    final = {(r.start, r.latitude, r.longitude): r.freq for r in jobs.location_freq(spark, tables(SF)).collect()}
+    kept = table.read().collect()
+    assert {(r.start, r.latitude, r.longitude) for r in rs.latest_snapshot(table).collect()} <= {
+        (r.start, r.latitude, r.longitude) for r in kept}
+    assert all(r.freq <= final[(r.start, r.latitude, r.longitude)] for r in kept)  # counts only grow
+
+
+def test_arrival_time_windows_count_every_reading_once(spark, archive, scratch):
+    from pyspark.sql import functions as F
+
+    stats = vs.emitted_stats_table(spark, f"{scratch}/stats")
+    texts = vs.emitted_text_table(spark, f"{scratch}/texts")
+
+    def start():
+        queries = vs.processing_time_streams(
+            topic_file_stream(spark, f"{scratch}/in", 1), stats, texts,
+            StreamSettings(f"{scratch}/ckpt/stats", NOW), StreamSettings(f"{scratch}/ckpt/texts", NOW))
+        queries[1].awaitTermination()
+        return queries[0]
+
+    feed(spark, archive, f"{scratch}/in", start)
+    total = stats.read().agg(F.sum("count")).first()[0]
+    assert total == jobs.decode_strict(spark, tables(SF)).count()
+
+
+def test_consumer_apps_equal_batch(spark, archive, scratch):
+    from fleetlens.streaming.apps import AppPaths, start_region_consumer, start_vehicle_consumer
+
+    box = area_box(spark, tables(SF))
+    paths = AppPaths(scratch)
+
+    def region_app():
+        queries = start_region_consumer(topic_file_stream(spark, f"{scratch}/in", 1), box, paths, NOW)
+        await_all(queries[1:])
+        return queries[0]
+
+    feed(spark, archive, f"{scratch}/in", region_app)
+    same(rs.region_table(spark, paths.table("region_stats")).read(), jobs.region_speed_stats(spark, tables(SF)))
+    same(rs.latest_snapshot(rs.top_locations_table(spark, paths.table("top_locations"))), jobs.top_locations(spark, tables(SF)))
+
+    def vehicle_app():
+        queries = start_vehicle_consumer(topic_file_stream(spark, f"{scratch}/in2", 1), paths, NOW)
+        await_all(queries[1:])
+        return queries[0]
+
+    feed(spark, archive, f"{scratch}/in2", vehicle_app, end=True)
+    same(vs.vehicle_table(spark, paths.table("vehicle_stats")).read().drop("start", "end"),
+         jobs.vehicle_stats_table(spark, tables(SF)))
+    same(vs.text_set_table(spark, paths.table("vehicle_top_texts")).read(), jobs.vehicle_top_text_table(spark, tables(SF)))
