@@ -61,12 +61,15 @@ def _strict_parse(records: DataFrame, value_col: str) -> DataFrame:
 
 
 def _strict_text(parsed: Column, name: str) -> Column:
-    node = F.try_variant_get(parsed, f"$.{name}", "variant")
-    kind = F.schema_of_variant(node)
+    as_text = F.try_variant_get(parsed, f"$.{name}", "string")
+    # Objects and arrays render as JSON text starting with a bracket; only then is the
+    # (costlier) type of the value looked at, since a string may start with one too.
+    maybe_nested = as_text.startswith("{") | as_text.startswith("[")
+    kind = F.schema_of_variant(F.try_variant_get(parsed, f"$.{name}", "variant"))
     nested = kind.startswith("OBJECT") | kind.startswith("ARRAY")
     return (
-        F.when(nested, F.lit(""))
-        .otherwise(F.coalesce(F.try_variant_get(parsed, f"$.{name}", "string"), F.lit("null")))
+        F.when(maybe_nested & nested, F.lit(""))
+        .otherwise(F.coalesce(as_text, F.lit("null")))
         .alias(name)
     )
 

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetlens.functions.geo import Box
 from fleetlens.operators import locations, region
+from fleetlens.operators.vehicle import top_cells_in_group
 from fleetlens.operators.windows import flatten_window, tumbling
 from fleetlens.schema import REGION_STATS, TOP_LOCATIONS
 from fleetlens.sinks.console import show_batch
@@ -20,7 +22,16 @@ from fleetlens.streaming.common import (
     watermarked_lenient_stream,
 )
 
-WINDOW_TOPS_SCHEMA = "start timestamp, end timestamp, rank bigint, latitude double, longitude double, freq bigint"
+WINDOW_TOPS = T.StructType(
+    [
+        T.StructField("start", T.TimestampType()),
+        T.StructField("end", T.TimestampType()),
+        T.StructField("rank", T.LongType()),
+        T.StructField("latitude", T.DoubleType()),
+        T.StructField("longitude", T.DoubleType()),
+        T.StructField("freq", T.LongType()),
+    ]
+)
 
 
 def region_table(spark, path: str) -> KeyedTable:
@@ -99,9 +110,8 @@ def latest_snapshot(table: KeyedTable) -> DataFrame:
 
 
 def window_tops_table(spark, path: str) -> KeyedTable:
-    from pyspark.sql.types import _parse_datatype_string
-
-    return KeyedTable(spark, path, _parse_datatype_string(WINDOW_TOPS_SCHEMA), ("start", "end", "rank"))
+    """Each closed window's ranked top cells, keyed on window and rank."""
+    return KeyedTable(spark, path, WINDOW_TOPS, ("start", "end", "rank"))
 
 
 def top_locations_bounded_stream(
@@ -120,12 +130,8 @@ def top_locations_bounded_stream(
     """
     readings = watermarked_lenient_stream(envelope, delay)
     counts = locations.location_counts(readings)
-    keyed = F.struct(
-        (-F.col("freq")).alias("neg_freq"), F.col("latitude"), F.col("longitude"), F.col("freq")
-    )
-    tops = counts.groupBy(tumbling(F.window_time("window"), "10 seconds").alias("window")).agg(
-        F.slice(F.array_sort(F.collect_list(keyed)), 1, n).alias("items")
-    )
+    same_window = tumbling(F.window_time("window"), "10 seconds").alias("window")
+    tops = top_cells_in_group(counts, [same_window], n)
     ranked = tops.select(*flatten_window(), F.posexplode("items").alias("pos", "item")).select(
         "start",
         "end",

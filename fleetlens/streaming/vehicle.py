@@ -93,10 +93,8 @@ def vehicle_speed_update_stream(
 
 
 def _top_cells_text(cell_counts: DataFrame, n: int, window: str) -> DataFrame:
-    keyed = F.struct((-F.col("freq")).alias("neg_freq"), "latitude", "longitude", "freq")
-    tops = cell_counts.groupBy(tumbling(F.window_time("window"), window).alias("window"), "id").agg(
-        F.slice(F.array_sort(F.collect_list(keyed)), 1, n).alias("items")
-    )
+    same_window = tumbling(F.window_time("window"), window).alias("window")
+    tops = vehicle.top_cells_in_group(cell_counts, [same_window, "id"], n)
     return tops.select(
         *flatten_window(), "id", vehicle.top_list_text(F.col("items")).alias("latitude_longitude_count")
     )

@@ -3,7 +3,6 @@
 import datetime as dt
 import random
 
-from pyspark.sql import functions as F
 
 from fleetlens.operators.approx import top_locations_approx
 from fleetlens.operators.locations import location_freq

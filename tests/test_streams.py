@@ -1,7 +1,5 @@
 """Streams equal the batch jobs over the same records, across restarts and replays."""
 
-import datetime as dt
-import json
 
 import pytest
 
