@@ -19,9 +19,9 @@ from fleetlens.plans import inputs
 from fleetlens.sources import csv_exports
 from fleetlens.sources.topic import one_per_record, topic_records, topic_text_records
 
-# The send time stamped on published messages in the batch jobs: a fixed clock, so a
-# rerun publishes identical messages.  2026-03-02 06:00:00 UTC.
-FIXED_SEND_CLOCK = "2026-03-02 06:00:00"
+# The send time stamped on published messages in the batch jobs, in epoch seconds: a
+# fixed clock, so a rerun publishes identical messages.  2026-03-02 06:00:00 UTC.
+FIXED_SEND_CLOCK = 1772431200
 
 
 def _box(spark: SparkSession, tables_dir: str, box: Box | None) -> Box:
@@ -196,7 +196,7 @@ def csv_scan_permissive(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def json_encode(spark: SparkSession, tables_dir: str) -> DataFrame:
     readings = csv_scan(spark, tables_dir)
-    clock = F.to_timestamp(F.lit(FIXED_SEND_CLOCK))
+    clock = F.timestamp_seconds(F.lit(FIXED_SEND_CLOCK))
     return _json_encode(readings, clock, keep=("file_name", "line_no"))
 
 
@@ -204,7 +204,7 @@ def readings_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The messages a publish run sends (fixed send clock); no broker is contacted."""
     from fleetlens.plans.publish import readings_publish as _publish
 
-    clock = F.to_timestamp(F.lit(FIXED_SEND_CLOCK))
+    clock = F.timestamp_seconds(F.lit(FIXED_SEND_CLOCK))
     messages, _failed = _publish(inputs.reading_lines(spark, tables_dir), clock=clock)
     return messages
 

@@ -1,4 +1,8 @@
-"""The two decoders on bad messages, and the text form of message bytes."""
+"""The two decoders on bad messages, and the text form of message bytes.
+
+Every message here, including the malformed ones and the invalid UTF-8 bytes, is made up
+for the test.
+"""
 
 import json
 
