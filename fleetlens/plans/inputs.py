@@ -54,7 +54,6 @@ def area_box(spark: SparkSession, tables_dir: str, area_id: int = TEST_AREA_ID)
         table(spark, tables_dir, "watch_areas")
         .where(F.col("area_id") == F.lit(area_id))
         .select("min_lat", "max_lat", "min_lon", "max_lon")
-        .limit(2)
         .collect()
     )
     if len(rows) != 1:
