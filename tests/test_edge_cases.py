@@ -126,3 +126,60 @@ def test_region_by_reading_time_uses_device_clock(spark):
     assert sorted((r.start, r.count_speed, r.mean_speed) for r in got.collect()) == [
         (at(10), 1, 30.0), (at(3600), 1, 10.0),
     ]
+
+
+def test_streams_end_on_the_hand_computed_rows(spark, scratch):
+    """The same records as a stream: all but the late row first, then the late row."""
+    from fleetlens.sources.topic import topic_file_stream
+    from fleetlens.streaming import region as rs
+    from fleetlens.streaming import vehicle as vs
+    from fleetlens.streaming.common import StreamSettings, end_marker
+
+    rows = [
+        record(reading(id=i, latitude=lat, longitude=lon, speed_kmh=s), sec, offset)
+        for offset, (sec, i, lat, lon, s) in enumerate(CASES)
+    ]
+    now = {"availableNow": True}
+    folder = f"{scratch}/in"
+    region_table = rs.region_table(spark, f"{scratch}/region")
+    emitted = vs.emitted_stats_table(spark, f"{scratch}/emitted")
+    per_vehicle = vs.vehicle_table(spark, f"{scratch}/vehicles")
+    texts = vs.emitted_text_table(spark, f"{scratch}/texts")
+    text_set = vs.text_set_table(spark, f"{scratch}/set")
+    arrivals = [frame(spark, rows[:-1]), frame(spark, rows[-1:]), end_marker(spark, 0), end_marker(spark, 1)]
+    for part in arrivals:
+        part.write.mode("append").parquet(folder)
+        queries = [
+            rs.region_speed_stream(topic_file_stream(spark, folder), BOX, region_table,
+                                   StreamSettings(f"{scratch}/c1", now)),
+            vs.vehicle_speed_stream(topic_file_stream(spark, folder), emitted, per_vehicle,
+                                    StreamSettings(f"{scratch}/c2", now), delay="30 seconds"),
+            vs.vehicle_top_locations_stream(topic_file_stream(spark, folder), texts, text_set,
+                                            StreamSettings(f"{scratch}/c3", now), delay="30 seconds"),
+        ]
+        for q in queries:
+            q.awaitTermination()
+    assert sorted(region_table.read().collect()) == sorted(region.region_speed_stats(lenient(frame_records(spark)), BOX).collect())
+    assert sorted(emitted.read().collect()) == sorted(vehicle.vehicle_speed_stats(strict(frame_records(spark))).collect())
+    assert sorted(texts.read().collect()) == sorted(vehicle.vehicle_top_locations_text(strict(frame_records(spark))).collect())
+
+
+def frame_records(spark):
+    rows = [
+        record(reading(id=i, latitude=lat, longitude=lon, speed_kmh=s), sec, offset)
+        for offset, (sec, i, lat, lon, s) in enumerate(CASES)
+    ]
+    return topic_records(frame(spark, rows))
+
+
+def test_keyed_table_compaction_keeps_the_table(spark, scratch):
+    from fleetlens.streaming import region as rs
+
+    table = rs.region_table(spark, f"{scratch}/t")
+    first = region.region_speed_stats(lenient(frame_records(spark)), BOX)
+    table.write(first, 0)
+    table.write(first.where("count_speed > 1").withColumn("count_speed", first["count_speed"] * 0 + 99), 1)
+    before = sorted(table.read().collect())
+    assert [r.count_speed for r in before if r.start == at(0)] == [99]
+    assert table.compact() == 2
+    assert sorted(table.read().collect()) == before
