@@ -1,4 +1,4 @@
-"""Comparing a job's result with its DuckDB reference SQL (used by the test suite)."""
+"""Comparing a job's result with its expected DuckDB SQL (used by the test suite)."""
 
 from __future__ import annotations
 

@@ -7,7 +7,7 @@ from fleetlens.functions.geo import Box
 from fleetlens.operators.locations import top_of_window_tops
 from fleetlens.plans import jobs
 from fleetlens.plans.inputs import area_box
-from fleetlens.plans.oracle_check import compare
+from fleetlens.plans.result_check import compare
 from fleetlens.sources.topic import topic_file_stream
 from fleetlens.streaming import csv_folder
 from fleetlens.streaming import region as rs
