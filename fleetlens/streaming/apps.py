@@ -6,7 +6,9 @@ side by side from one topic; the process fails when either stream fails.
 Vehicle consumer: per-vehicle speed statistics and per-vehicle top cells side by side
 from one topic into their tables.
 
-Run with ``python -m fleetlens.streaming.apps region|vehicle ...`` (see ``--help``).
+Publisher: CSV exports arriving in a folder go to the topic, one message per data line.
+
+Run with ``python -m fleetlens.streaming.apps region|vehicle|publish ...`` (see ``--help``).
 """
 
 from __future__ import annotations
@@ -24,6 +26,7 @@ from fleetlens.sources.topic import DEFAULT_TOPIC, kafka_stream, topic_file_stre
 from fleetlens.streaming import region as rs
 from fleetlens.streaming import vehicle as vs
 from fleetlens.streaming.common import StreamSettings, await_all
+from fleetlens.streaming.publish import kafka_sender, publish_stream
 
 
 @dataclass(frozen=True)
@@ -98,16 +101,27 @@ def _source(spark: SparkSession, ns: argparse.Namespace) -> DataFrame:
 
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="fleetlens.streaming.apps")
-    parser.add_argument("app", choices=["region", "vehicle"])
+    parser.add_argument("app", choices=["region", "vehicle", "publish"])
     parser.add_argument("box", nargs="*", help="region: min_lat max_lat min_lon max_lon")
     parser.add_argument("--bootstrap-servers")
     parser.add_argument("--topic", default=DEFAULT_TOPIC)
     parser.add_argument("--starting-offsets", default="latest")
     parser.add_argument("--topic-folder", help="read topic records from Parquet files instead of Kafka")
+    parser.add_argument("--export-folder", help="publish: the folder CSV exports arrive in")
     parser.add_argument("--root", required=True, help="shared folder for tables and checkpoints")
     parser.add_argument("--delay", default="3 minutes")
     parser.add_argument("--show", action="store_true")
     ns = parser.parse_args(argv)
+    if ns.app == "publish":
+        if not (ns.bootstrap_servers and ns.export_folder):
+            parser.error("publish needs --bootstrap-servers and --export-folder")
+        spark = SparkSession.builder.appName("fleetlens-publish").getOrCreate()
+        q = publish_stream(
+            spark, ns.export_folder, kafka_sender(ns.bootstrap_servers, ns.topic),
+            StreamSettings(AppPaths(ns.root.rstrip("/")).checkpoint("publish")),
+        )
+        await_all([q])
+        return 0
     if not ns.bootstrap_servers and not ns.topic_folder:
         parser.error("give --bootstrap-servers or --topic-folder")
     box = parse_box(ns.box) if ns.app == "region" else None

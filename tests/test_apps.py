@@ -60,3 +60,8 @@ def test_kafka_frame_is_unkeyed_bytes(spark):
     row = frame.collect()[0]
     assert row.key is None and bytes(row.value) == b"{}"
     assert frame.select(F.col("value").cast("string")).first()[0] == "{}"
+
+
+def test_publish_needs_broker_and_folder():
+    with pytest.raises(SystemExit):
+        main(["publish", "--root", "/tmp/unused"])

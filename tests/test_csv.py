@@ -118,3 +118,34 @@ def test_text_files_are_numbered_across_splits(spark, scratch):
     assert got[("big.csv", 1)] == "header"
     assert all(got[("big.csv", i + 1)] == lines_out[i] for i in range(len(lines_out)))
     assert got[("small.csv", 2)] == "x\r"
+
+
+def test_publish_stream_sends_each_file_once(spark, scratch):
+    import os
+
+    from pyspark.sql import types as T
+
+    from fleetlens.sinks.keyed_table import KeyedTable
+    from fleetlens.streaming.common import StreamSettings
+    from fleetlens.streaming.publish import publish_stream
+
+    folder = f"{scratch}/exports"
+    os.makedirs(folder)
+    schema = T.StructType([T.StructField("file_name", T.StringType()), T.StructField("line_no", T.LongType()),
+                           T.StructField("value", T.StringType())])
+    sent = KeyedTable(spark, f"{scratch}/sent", schema, ("file_name", "line_no"))
+    failures = []
+
+    def send(messages, failed, batch_id):
+        sent.write(messages, batch_id)
+        failures.extend(r.file_name for r in failed.collect())
+
+    for name in ("clean.csv", "broken.csv"):
+        with open(f"{folder}/{name}", "w") as fh:
+            fh.write("\n".join(FILES[name]))
+        q = publish_stream(spark, folder, send, StreamSettings(f"{scratch}/ckpt", {"availableNow": True}))
+        q.awaitTermination()
+    got = sorted((r.file_name, r.line_no) for r in sent.read().collect())
+    assert got == sorted([("clean.csv", n) for n in range(2, len(FILES["clean.csv"]) + 1)] + [("broken.csv", 2)])
+    assert failures == ["broken.csv"]
+    assert all(set(json.loads(r.value)) >= {"ts", "speed_kmh"} for r in sent.read().collect())
