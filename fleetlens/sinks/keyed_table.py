@@ -1,11 +1,15 @@
 """A keyed result table on a shared file system, written batch by batch.
 
-Each write lands in its own ``batch=N`` folder and overwrites that folder, so a replayed
-stream batch (same N) leaves the table unchanged.  Reading resolves every key to the row
-of its latest write: greatest batch, then the greatest ``order_by`` values within a batch.
-That gives upsert semantics (a new row replaces the old row of its key, never adds to it)
-without a table format that supports MERGE.  :meth:`compact` folds all batches into one
-so reads stay cheap on long-running streams.
+Each write lands in ``batches/batch=N`` and overwrites that folder, so a replayed stream
+batch (same N) leaves the table unchanged.  Reading resolves every key to the row of its
+latest write: greatest batch, then the greatest ``order_by`` values within a batch.  That
+gives upsert semantics (a new row replaces the old row of its key, never adds to it)
+without a table format that supports MERGE.
+
+:meth:`compact` writes the resolved table up to batch N into ``compacted/upto=N``; reads
+then start from the newest compaction and merge only the batches after it, so reading a
+long-running stream's table stays cheap.  Nothing is deleted: older folders stay for
+readers that may be using them and for the full :meth:`history`.
 """
 
 from __future__ import annotations
@@ -29,29 +33,42 @@ class KeyedTable:
     key: tuple[str, ...]
     order_by: tuple[str, ...] = field(default_factory=tuple)
 
-    def _batch_path(self, batch: int) -> str:
-        return f"{self.path}/{BATCH_COL}={batch}"
+    @property
+    def batches_path(self) -> str:
+        return f"{self.path}/batches"
+
+    @property
+    def compacted_path(self) -> str:
+        return f"{self.path}/compacted"
 
     def _conform(self, df: DataFrame) -> DataFrame:
         return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema.fields])
 
-    def batches(self) -> list[int]:
-        """Batch numbers present (a small listing of folder names)."""
+    def _numbers(self, folder: str, prefix: str) -> list[int]:
+        """Numbers of the ``prefix=N`` sub-folders of ``folder`` (a small listing)."""
         jvm = self.spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(self.path)
+        hpath = jvm.org.apache.hadoop.fs.Path(folder)
         fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
         if not fs.exists(hpath):
             return []
         found = []
         for status in fs.listStatus(hpath):
             name = status.getPath().getName()
-            if status.isDirectory() and name.startswith(f"{BATCH_COL}="):
+            if status.isDirectory() and name.startswith(f"{prefix}="):
                 found.append(int(name.split("=", 1)[1]))
         return sorted(found)
 
+    def batches(self) -> list[int]:
+        """Batch numbers written so far."""
+        return self._numbers(self.batches_path, BATCH_COL)
+
+    def compactions(self) -> list[int]:
+        """Batch numbers up to which the table has been compacted."""
+        return self._numbers(self.compacted_path, "upto")
+
     def write(self, df: DataFrame, batch: int) -> None:
         """Write ``df`` as batch ``batch``, replacing any earlier attempt at that batch."""
-        self._conform(df).write.mode("overwrite").parquet(self._batch_path(batch))
+        self._conform(df).write.mode("overwrite").parquet(f"{self.batches_path}/{BATCH_COL}={batch}")
 
     def append_next(self, df: DataFrame) -> int:
         """Write ``df`` as a new batch after the existing ones; returns its number."""
@@ -60,38 +77,57 @@ class KeyedTable:
         self.write(df, batch)
         return batch
 
+    def _with_batch_schema(self) -> T.StructType:
+        return T.StructType(self.schema.fields + [T.StructField(BATCH_COL, T.IntegerType())])
+
     def history(self) -> DataFrame:
         """Every row ever written, with its ``batch`` number."""
         if not self.batches():
-            empty = self.spark.createDataFrame([], self.schema)
-            return empty.withColumn(BATCH_COL, F.lit(0).cast("int"))
-        return self.spark.read.schema(
-            T.StructType(self.schema.fields + [T.StructField(BATCH_COL, T.IntegerType())])
-        ).parquet(self.path)
-
-    def read(self) -> DataFrame:
-        """The table: one row per key, that of the latest write.
+            return self.spark.createDataFrame([], self._with_batch_schema())
+        return self.spark.read.schema(self._with_batch_schema()).parquet(self.batches_path)
 
-        A grouped ``max_by`` is a partial-then-final aggregate, so a key rewritten in many
-        batches is reduced inside each task before the shuffle.
-        """
+    def _rows_since_compaction(self, upto: int | None = None) -> DataFrame:
+        """The newest compaction (as batch ``N``) plus the batches after it (up to ``upto``)."""
+        done = [c for c in self.compactions() if upto is None or c <= upto]
         rows = self.history()
-        value_cols = [f.name for f in self.schema.fields if f.name not in self.key]
-        rank = F.struct(F.col(BATCH_COL), *[F.col(c) for c in self.order_by])
+        if upto is not None:
+            rows = rows.where(F.col(BATCH_COL) <= F.lit(upto))
+        if not done:
+            return rows
+        base = done[-1]
+        compacted = self.spark.read.schema(self.schema).parquet(f"{self.compacted_path}/upto={base}")
+        later = rows.where(F.col(BATCH_COL) > F.lit(base))
+        return compacted.withColumn(BATCH_COL, F.lit(base).cast("int")).unionByName(later)
+
+    @staticmethod
+    def _resolve(rows: DataFrame, key: tuple[str, ...], order_by: tuple[str, ...], schema: T.StructType) -> DataFrame:
+        value_cols = [f.name for f in schema.fields if f.name not in key]
         if not value_cols:
-            return rows.select(*self.key).distinct()
-        latest = rows.groupBy(*self.key).agg(F.max_by(F.struct(*value_cols), rank).alias("__v"))
-        return latest.select(*[F.col(k) for k in self.key], *[F.col(f"__v.{c}").alias(c) for c in value_cols]).select(
-            *[f.name for f in self.schema.fields]
+            return rows.select(*key).distinct()
+        rank = F.struct(F.col(BATCH_COL), *[F.col(c) for c in order_by])
+        latest = rows.groupBy(*key).agg(F.max_by(F.struct(*value_cols), rank).alias("__v"))
+        return latest.select(*key, *[F.col(f"__v.{c}").alias(c) for c in value_cols]).select(
+            *[f.name for f in schema.fields]
         )
 
-    def compact(self) -> int:
-        """Rewrite the resolved table as one new batch and return its number.
+    def read(self) -> DataFrame:
+        """The table: one row per key, that of the latest write.
 
-        Older batch folders stay in place (readers may be using them); a later batch
-        wins every key, so the resolved table is unchanged.
+        A grouped ``max_by`` is a partial-then-final aggregate, so a key rewritten in many
+        batches is reduced inside each task before the shuffle.
         """
-        return self.append_next(self.read())
+        return self._resolve(self._rows_since_compaction(), self.key, self.order_by, self.schema)
+
+    def compact(self, upto: int | None = None) -> int:
+        """Write the table as resolved up to batch ``upto`` (default: the latest) and return
+        that number.  Compacting the same batch again rewrites the same rows."""
+        written = self.batches()
+        if not written:
+            raise ValueError("nothing to compact")
+        upto = written[-1] if upto is None else upto
+        resolved = self._resolve(self._rows_since_compaction(upto), self.key, self.order_by, self.schema)
+        resolved.write.mode("overwrite").parquet(f"{self.compacted_path}/upto={upto}")
+        return upto
 
 
 def upsert(table: KeyedTable, new_rows: DataFrame) -> DataFrame:

@@ -29,6 +29,10 @@ from fleetlens.streaming.common import StreamSettings, await_all
 from fleetlens.streaming.publish import kafka_sender, publish_stream
 
 
+# Result tables of the long-running consumers are compacted after this many batches.
+COMPACT_EVERY = 100
+
+
 @dataclass(frozen=True)
 class AppPaths:
     """Where an app keeps its tables and checkpoints (a shared folder)."""
@@ -62,11 +66,11 @@ def start_region_consumer(
     spark = envelope.sparkSession
     stats = rs.region_speed_stream(
         envelope, box, rs.region_table(spark, paths.table("region_stats")),
-        StreamSettings(paths.checkpoint("region_stats"), trigger, "region_stats", show),
+        StreamSettings(paths.checkpoint("region_stats"), trigger, "region_stats", show, COMPACT_EVERY),
     )
     top = rs.top_locations_stream(
         envelope, rs.top_locations_table(spark, paths.table("top_locations")),
-        StreamSettings(paths.checkpoint("top_locations"), trigger, "top_locations", show),
+        StreamSettings(paths.checkpoint("top_locations"), trigger, "top_locations", show, COMPACT_EVERY),
     )
     return [stats, top]
 
@@ -80,14 +84,14 @@ def start_vehicle_consumer(
         envelope,
         vs.emitted_stats_table(spark, paths.table("vehicle_windows")),
         vs.vehicle_table(spark, paths.table("vehicle_stats")),
-        StreamSettings(paths.checkpoint("vehicle_stats"), trigger, "vehicle_stats", show),
+        StreamSettings(paths.checkpoint("vehicle_stats"), trigger, "vehicle_stats", show, COMPACT_EVERY),
         delay=delay,
     )
     top = vs.vehicle_top_locations_stream(
         envelope,
         vs.emitted_text_table(spark, paths.table("vehicle_top_windows")),
         vs.text_set_table(spark, paths.table("vehicle_top_texts")),
-        StreamSettings(paths.checkpoint("vehicle_top"), trigger, "vehicle_top", show),
+        StreamSettings(paths.checkpoint("vehicle_top"), trigger, "vehicle_top", show, COMPACT_EVERY),
         delay=delay,
     )
     return [stats, top]

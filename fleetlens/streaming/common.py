@@ -30,6 +30,13 @@ class StreamSettings:
     trigger: dict | None = None  # e.g. {"availableNow": True} or {"processingTime": "1 second"}
     query_name: str | None = None
     show: bool = False
+    compact_every: int | None = None  # compact the result tables after every N batches
+
+    def after_write(self, tables, batch_id: int) -> None:
+        """Compact ``tables`` up to ``batch_id`` when a compaction is due."""
+        if self.compact_every and (batch_id + 1) % self.compact_every == 0:
+            for table in tables:
+                table.compact(batch_id)
 
 
 def lenient_stream(envelope: DataFrame, duplicate_horizon: str | None = DEFAULT_DUPLICATE_HORIZON) -> DataFrame:

@@ -63,5 +63,6 @@ def csv_folder_stream(
         readings.write(csv_exports.csv_scan(lines), batch_id)
         refused.write(csv_exports.refused_files(parsed), batch_id)
         lines.unpersist()
+        settings.after_write([readings, refused], batch_id)
 
     return start(export_file_stream(spark, folder, max_files_per_trigger), "append", on_batch, settings)

@@ -44,14 +44,15 @@ def top_locations_table(spark, path: str) -> KeyedTable:
     return KeyedTable(spark, path, TOP_LOCATIONS, ("start", "end", "latitude", "longitude"))
 
 
-def _writer(table: KeyedTable, show: bool):
+def _writer(table: KeyedTable, settings: StreamSettings):
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        if show:
+        if settings.show:
             batch = batch.persist()
             show_batch(batch, batch_id)
         table.write(batch, batch_id)
-        if show:
+        if settings.show:
             batch.unpersist()
+        settings.after_write([table], batch_id)
 
     return on_batch
 
@@ -70,7 +71,7 @@ def region_speed_stream(
     """
     stats = region.region_speed_windows(lenient_stream(envelope, duplicate_horizon), box)
     changed = stats.select(*flatten_window(), "mean_speed", "min_speed", "max_speed", "count_speed")
-    return start(changed, "update", _writer(table, settings.show), settings)
+    return start(changed, "update", _writer(table, settings), settings)
 
 
 def region_speed_watermarked(
@@ -80,7 +81,7 @@ def region_speed_watermarked(
     freed, and records arriving later than that are ignored (and counted by Spark)."""
     stats = region.region_speed_windows(watermarked_lenient_stream(envelope, delay), box)
     changed = stats.select(*flatten_window(), "mean_speed", "min_speed", "max_speed", "count_speed")
-    return start(changed, "update", _writer(table, settings.show), settings)
+    return start(changed, "update", _writer(table, settings), settings)
 
 
 def top_locations_stream(
@@ -99,7 +100,7 @@ def top_locations_stream(
     counts = locations.location_counts(lenient_stream(envelope, duplicate_horizon))
     flat = counts.select(*flatten_window(), "latitude", "longitude", "freq")
     top = flat.orderBy(*locations.pair_order()).limit(n)
-    return start(top, "complete", _writer(table, settings.show), settings)
+    return start(top, "complete", _writer(table, settings), settings)
 
 
 def latest_snapshot(table: KeyedTable) -> DataFrame:
@@ -140,4 +141,4 @@ def top_locations_bounded_stream(
         F.col("item.longitude").alias("longitude"),
         F.col("item.freq").alias("freq"),
     )
-    return start(ranked, "append", _writer(table, settings.show), settings)
+    return start(ranked, "append", _writer(table, settings), settings)

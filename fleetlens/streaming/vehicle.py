@@ -47,14 +47,15 @@ def text_set_table(spark, path: str) -> KeyedTable:
     return KeyedTable(spark, path, TEXT_SET_SCHEMA, ("latitude_longitude_count",))
 
 
-def _fan_out(tables: list[KeyedTable], show: bool):
+def _fan_out(tables: list[KeyedTable], settings: StreamSettings):
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        if show:
+        if settings.show:
             show_batch(batch, batch_id)
         for t in tables:
             t.write(batch, batch_id)
         batch.unpersist()
+        settings.after_write(tables, batch_id)
 
     return on_batch
 
@@ -75,7 +76,7 @@ def vehicle_speed_stream(
     """
     stats = vehicle.vehicle_speed_windows(watermarked_strict_stream(envelope, delay), window=window)
     rows = stats.select(*flatten_window(), *vehicle.VEHICLE_COLUMNS[2:])
-    return start(rows, "append", _fan_out([emitted, per_vehicle], settings.show), settings)
+    return start(rows, "append", _fan_out([emitted, per_vehicle], settings), settings)
 
 
 def vehicle_speed_update_stream(
@@ -89,7 +90,7 @@ def vehicle_speed_update_stream(
     late records included (no watermark on the windows), upserted on start, end, id."""
     stats = vehicle.vehicle_speed_windows(strict_stream(envelope, duplicate_horizon), window=window)
     rows = stats.select(*flatten_window(), *vehicle.VEHICLE_COLUMNS[2:])
-    return start(rows, "update", _fan_out([table], settings.show), settings)
+    return start(rows, "update", _fan_out([table], settings), settings)
 
 
 def _top_cells_text(cell_counts: DataFrame, n: int, window: str) -> DataFrame:
@@ -118,7 +119,7 @@ def vehicle_top_locations_stream(
     readings = watermarked_strict_stream(envelope, delay)
     counts = vehicle.vehicle_cell_counts(readings, window=window)
     rows = _top_cells_text(counts, n, window)
-    return start(rows, "append", _fan_out([emitted, texts], settings.show), settings)
+    return start(rows, "append", _fan_out([emitted, texts], settings), settings)
 
 
 def arrival_time() -> Column:
@@ -153,6 +154,6 @@ def processing_time_streams(
     counts = vehicle.vehicle_cell_counts(stamped, time_col="arrival_ts")
     text_rows = _top_cells_text(counts, n, "30 seconds")
     return [
-        start(stats_rows, "update", _fan_out([stats_table], stats_settings.show), stats_settings),
-        start(text_rows, "append", _fan_out([text_table], text_settings.show), text_settings),
+        start(stats_rows, "update", _fan_out([stats_table], stats_settings), stats_settings),
+        start(text_rows, "append", _fan_out([text_table], text_settings), text_settings),
     ]

@@ -181,5 +181,10 @@ def test_keyed_table_compaction_keeps_the_table(spark, scratch):
     table.write(first.where("count_speed > 1").withColumn("count_speed", first["count_speed"] * 0 + 99), 1)
     before = sorted(table.read().collect())
     assert [r.count_speed for r in before if r.start == at(0)] == [99]
-    assert table.compact() == 2
+    assert table.compact() == 1 and table.compactions() == [1]
     assert sorted(table.read().collect()) == before
+    table.write(first.where("count_speed = 1").withColumn("count_speed", first["count_speed"] * 0 + 7), 2)
+    after = {r.start: r.count_speed for r in table.read().collect()}
+    assert after[at(0)] == 99 and after[at(10)] == 7 and after[at(30)] == 7
+    assert table.compact(1) == 1 and sorted(table.read().collect()) == sorted(
+        table._resolve(table.history(), table.key, table.order_by, table.schema).collect())

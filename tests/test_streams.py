@@ -34,9 +34,10 @@ def same(result, expected):
 def test_region_stream_equals_batch_across_restarts(spark, archive, scratch):
     box = area_box(spark, tables(SF))
     table = rs.region_table(spark, f"{scratch}/table")
-    settings = StreamSettings(f"{scratch}/ckpt", NOW)
+    settings = StreamSettings(f"{scratch}/ckpt", NOW, compact_every=3)
     feed(spark, archive, f"{scratch}/in",
          lambda: rs.region_speed_stream(topic_file_stream(spark, f"{scratch}/in", 1), box, table, settings), count=4)
+    assert table.compactions()
     same(table.read(), jobs.region_speed_stats(spark, tables(SF)))
 
 
