@@ -65,3 +65,15 @@ def test_kafka_frame_is_unkeyed_bytes(spark):
 def test_publish_needs_broker_and_folder():
     with pytest.raises(SystemExit):
         main(["publish", "--root", "/tmp/unused"])
+
+
+def test_batch_runner_lists_and_runs_jobs(spark, scratch, capsys):
+    from fleetlens.plans.run import available_jobs
+    from fleetlens.plans.run import main as run_main
+    from tests.conftest import tables
+
+    assert {"region_speed_stats", "vehicle_speed_stats", "csv_scan", "top_locations"} <= set(available_jobs())
+    assert run_main(["--list"]) == 0 and "region_speed_stats" in capsys.readouterr().out
+    out = f"{scratch}/region"
+    run_main(["region_speed_stats", tables("sf0.001"), out, "--box", "41.576", "41.596", "-93.64", "-93.608"])
+    assert spark.read.parquet(out).count() == 44
