@@ -12,9 +12,6 @@ READING = T.StructType(
     + [T.StructField(name, T.DoubleType()) for name in NUMERIC_FIELDS]
 )
 
-# Every payload field read as text; numbers are parsed afterwards by our own rules.
-PAYLOAD_AS_TEXT = T.StructType([T.StructField(name, T.StringType()) for name in READING_FIELDS])
-
 # The columns a Kafka source delivers (and the topic archive stores).
 TOPIC_ENVELOPE = T.StructType(
     [
@@ -31,9 +28,6 @@ TOPIC_ENVELOPE = T.StructType(
 # Identity of one record on the topic.
 RECORD_KEY = ("partition", "offset")
 
-# Decoded reading rows: record identity, record time, then the ten fields.
-DECODED_COLUMNS = ("partition", "offset", "ingest_ts") + READING_FIELDS
-
 REGION_STATS = T.StructType(
     [
         T.StructField("start", T.TimestampType()),

@@ -101,13 +101,6 @@ def csv_scan_permissive(lines: DataFrame) -> DataFrame:
     return parse_lines(lines).select(*READING_COLUMNS, "bad")
 
 
-def write_quarantine(lines: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
-    """Write the bad lines to a quarantine table at ``path`` and return them as read back."""
-    bad = csv_bad_lines(lines)
-    bad.write.mode(mode).parquet(path)
-    return bad.sparkSession.read.parquet(path)
-
-
 def lines_of_text_files(files: DataFrame) -> DataFrame:
     """Number the lines of text files read with the ``text`` source.
 

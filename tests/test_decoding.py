@@ -112,3 +112,14 @@ def test_text_of_invalid_utf8(spark):
     assert text == {0: raw.decode("utf-8", "replace"), 1: "", 2: "ok"}
     typed = decode_lenient(topic_records(df)).where("offset = 0").collect()[0]
     assert typed.type == "�car" and typed.id == "a"
+
+
+def test_quarantine_tables_hold_the_rejects(spark, records, scratch):
+    from fleetlens.sinks.quarantine import quarantine_bad_lines, quarantine_strict_rejects
+
+    names, df = records
+    table = quarantine_strict_rejects(df, f"{scratch}/rejects")
+    assert sorted(names[r.offset] for r in table.collect()) == sorted(
+        ["speed_missing", "odometer_missing"] + list(BROKEN))
+    lines = spark.createDataFrame([("f.csv", 1, "h"), ("f.csv", 2, "a,b")], "file_name string, line_no long, line string")
+    assert [tuple(r) for r in quarantine_bad_lines(lines, f"{scratch}/bad").collect()] == [("f.csv", 2, "a,b")]
