@@ -127,6 +127,16 @@ def rows_dropped_by_watermark(query: StreamingQuery) -> list[dict]:
     return out
 
 
+def dropped_rows_report(spark: SparkSession, queries: list[StreamingQuery]) -> DataFrame:
+    """Records each query ignored as later than its watermark, summed per query and
+    stateful operator over the progress Spark keeps (``numRowsDroppedByWatermark``)."""
+    rows = [r for q in queries for r in rows_dropped_by_watermark(q)]
+    schema = "query string, batch_id long, operator string, rows_dropped long"
+    return spark.createDataFrame(rows, schema).groupBy("query", "operator").agg(
+        F.sum("rows_dropped").alias("rows_dropped"), F.count(F.lit(1)).alias("batches")
+    )
+
+
 def await_all(queries: list[StreamingQuery]) -> None:
     """Wait for every query; if one fails, stop the others and raise its error."""
     try:

@@ -12,7 +12,7 @@ from fleetlens.sources.topic import topic_file_stream
 from fleetlens.streaming import csv_folder
 from fleetlens.streaming import region as rs
 from fleetlens.streaming import vehicle as vs
-from fleetlens.streaming.common import StreamSettings, await_all, rows_dropped_by_watermark
+from fleetlens.streaming.common import StreamSettings, await_all, dropped_rows_report, rows_dropped_by_watermark
 from tests.conftest import tables
 from tests.messages import frame, reading, record
 from tests.streams import feed
@@ -106,6 +106,8 @@ def test_watermark_ignores_and_counts_late_records(spark, scratch):
     got = {r.start.second: r.count_speed for r in table.read().collect()}
     assert got[0] == 1  # the late record did not reach its window
     dropped = sum(r["rows_dropped"] for q in queries for r in rows_dropped_by_watermark(q))
+    report = dropped_rows_report(spark, queries).collect()
+    assert sum(r.rows_dropped for r in report) == dropped
     assert dropped >= 1
 
 
