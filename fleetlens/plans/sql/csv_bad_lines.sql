@@ -2,7 +2,7 @@
 WITH parsed AS (
   SELECT file_name, line_no, line,
          CASE WHEN regexp_replace(line, '\r$', '') = '' THEN CAST([] AS VARCHAR[])
-              ELSE list_transform(regexp_extract_all(regexp_replace(line, '\r$', ''), '(?:^|,)("(?:[^"]|"")*"|[^,]*)', 1),
+              ELSE list_transform(regexp_extract_all(',' || regexp_replace(line, '\r$', ''), ',("(?:[^"]|"")*"|[^,]*)', 1),
                                   lambda f: CASE WHEN regexp_full_match(f, '"(?:[^"]|"")*"') THEN replace(f[2:-2], '""', '"') ELSE f END)
          END AS fields
   FROM reading_files WHERE line_no > 1

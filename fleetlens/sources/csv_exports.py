@@ -21,8 +21,9 @@ from fleetlens.functions.numbers import is_number_text, number_text_to_double
 from fleetlens.schema import NUMERIC_FIELDS, TEXT_FIELDS
 
 FIELD_COUNT = 10
-# One field per match: a quoted field (commas and doubled quotes inside) or plain text.
-FIELD_PATTERN = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
+# One field per match, each after its comma (the line is read with a comma in front, so no
+# match is empty): a quoted field (commas and doubled quotes inside) or plain text.
+FIELD_PATTERN = r',("(?:[^"]|"")*"|[^,]*)'
 
 READING_COLUMNS = ("file_name", "line_no") + TEXT_FIELDS + NUMERIC_FIELDS
 
@@ -34,7 +35,7 @@ def strip_carriage_return(line: Column) -> Column:
 
 def split_fields(line: Column) -> Column:
     """The unquoted fields of one CSV line; an empty line has no fields."""
-    raw = F.regexp_extract_all(line, F.lit(FIELD_PATTERN), 1)
+    raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(FIELD_PATTERN), 1)
     return F.when(line == F.lit(""), F.array().cast("array<string>")).otherwise(
         F.transform(raw, _unquote)
     )

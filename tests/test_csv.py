@@ -149,3 +149,12 @@ def test_publish_stream_sends_each_file_once(spark, scratch):
     assert got == sorted([("clean.csv", n) for n in range(2, len(FILES["clean.csv"]) + 1)] + [("broken.csv", 2)])
     assert failures == ["broken.csv"]
     assert all(set(json.loads(r.value)) >= {"ts", "speed_kmh"} for r in sent.read().collect())
+
+
+def test_line_starting_with_an_empty_field_keeps_all_fields(spark):
+    rows = [("f.csv", 1, "h"), ("f.csv", 2, ",U1,car,41.5,-93.6,12.5,0.1,2.0,10.0,3.0"),
+            ("f.csv", 3, ",,,41.5,-93.6,12.5,0.1,2.0,10.0,3.0")]
+    lines = spark.createDataFrame(rows, "file_name string, line_no long, line string")
+    got = {r.line_no: r for r in csv_exports.csv_scan(lines).collect()}
+    assert (got[2].timestamp, got[2].id, got[2].type, got[2].pos) == ("", "U1", "car", 3.0)
+    assert (got[3].timestamp, got[3].id, got[3].type) == ("", "", "")

@@ -69,3 +69,47 @@ def test_cell_counts_add_up(spark, rows):
     assert total == sum(1 for r in rows if r[4] is not None and r[4] <= 120)
     per_vehicle = vehicle.vehicle_cell_freq(df).agg(F.sum("freq")).first()[0]
     assert per_vehicle == len(rows)
+
+
+field_text = st.text(alphabet=st.sampled_from(list('ab ,"x1.é-')), max_size=8)
+
+
+@SETTINGS
+@given(st.lists(st.lists(field_text, min_size=1, max_size=12), min_size=1, max_size=15))
+def test_csv_fields_split_like_the_csv_module(spark, rows):
+    import csv
+    import io
+
+    from fleetlens.sources.csv_exports import split_fields
+
+    lines = []
+    for fields in rows:
+        buf = io.StringIO()
+        csv.writer(buf, lineterminator="").writerow(fields)
+        lines.append(buf.getvalue())
+    df = spark.createDataFrame([(i, line) for i, line in enumerate(lines)], "i long, line string")
+    got = {r.i: list(r.fields) for r in df.select("i", split_fields(F.col("line")).alias("fields")).collect()}
+    for i, line in enumerate(lines):
+        expected = next(csv.reader([line])) if line else []
+        assert got[i] == expected, line
+
+
+@SETTINGS
+@given(st.lists(st.floats(min_value=-180, max_value=180, allow_nan=False), min_size=1, max_size=40))
+def test_grid_cells_match_decimal_arithmetic(spark, xs):
+    import decimal
+    import math
+
+    from fleetlens.functions.geo import cell_key, snap_half_ceiling, snap_half_up
+
+    df = spark.createDataFrame([(i, x) for i, x in enumerate(xs)], "i long, x double")
+    got = df.select(
+        "i", snap_half_up(F.col("x")).alias("up"), snap_half_ceiling(F.col("x")).alias("ceil"),
+        cell_key(snap_half_ceiling(F.col("x")), snap_half_ceiling(F.col("x"))).alias("key"),
+    ).collect()
+    for r in got:
+        x = xs[r.i]
+        up = float(decimal.Decimal(repr(x)).quantize(decimal.Decimal("0.001"), rounding=decimal.ROUND_HALF_UP))
+        ceil = math.floor(x * 100 + 0.5) / 100
+        assert r.up == up and r.ceil == ceil
+        assert r.key == f"{ceil!r} {ceil!r}"
