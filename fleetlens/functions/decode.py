@@ -60,22 +60,39 @@ def _strict_parse(records: DataFrame, value_col: str) -> DataFrame:
     return with_json.withColumn("__valid", F.coalesce(valid, F.lit(False)))
 
 
-def _strict_text(parsed: Column, name: str) -> Column:
+def _strict_text(parsed: Column, name: str, text: Column) -> Column:
     as_text = F.try_variant_get(parsed, f"$.{name}", "string")
-    # Objects and arrays render as JSON text starting with a bracket; only then is the
-    # (costlier) type of the value looked at, since a string may start with one too.
+    # The value's type is looked at (a costlier step) only when the text could come from
+    # an object or array (it starts with a bracket) or from a number (it starts with a
+    # digit or minus sign), since a string may look like either.
     maybe_nested = as_text.startswith("{") | as_text.startswith("[")
+    maybe_number = as_text.rlike(r"^-?[0-9]")
     kind = F.schema_of_variant(F.try_variant_get(parsed, f"$.{name}", "variant"))
     nested = kind.startswith("OBJECT") | kind.startswith("ARRAY")
+    # A number is written as in the message (100.0 stays 100.0; the variant would drop the
+    # fraction digits), read again from the message text only in this rare case.
+    number_text = F.get_json_object(text, f"$.{name}")
     return (
         F.when(maybe_nested & nested, F.lit(""))
+        .when(maybe_number & (kind != F.lit("STRING")), number_text)
         .otherwise(F.coalesce(as_text, F.lit("null")))
         .alias(name)
     )
 
 
+# Special values a text may hold for the strict decoder: only these spellings (with an
+# optional sign) are numbers; other spellings such as "inf" or "nan" give 0.0.
+STRICT_SPECIAL = r"^\s*[+-]?(?:NaN|Infinity)\s*$"
+ANY_SPECIAL = r"^\s*[+-]?(?i:nan|inf|infinity)\s*$"
+
+
 def _strict_number(parsed: Column, name: str) -> Column:
-    return F.coalesce(F.try_variant_get(parsed, f"$.{name}", "double"), F.lit(0.0)).alias(name)
+    value = F.try_variant_get(parsed, f"$.{name}", "double")
+    as_text = F.try_variant_get(parsed, f"$.{name}", "string")
+    other_spelling = as_text.rlike(ANY_SPECIAL) & ~as_text.rlike(STRICT_SPECIAL)
+    return F.when(F.coalesce(other_spelling, F.lit(False)), F.lit(0.0)).otherwise(
+        F.coalesce(value, F.lit(0.0))
+    ).alias(name)
 
 
 def strict_flagged(records: DataFrame, value_col: str = "value", flag: str = "strict_ok") -> DataFrame:
@@ -83,9 +100,10 @@ def strict_flagged(records: DataFrame, value_col: str = "value", flag: str = "st
     the message holds all ten reading keys (the fields of unflagged rows mean nothing)."""
     keep = [c for c in records.columns if c != value_col]
     parsed = F.col("__json")
+    text = utf8_text(F.col(value_col))
     return _strict_parse(records, value_col).select(
         *keep,
-        *[_strict_text(parsed, name) for name in TEXT_FIELDS],
+        *[_strict_text(parsed, name, text) for name in TEXT_FIELDS],
         *[_strict_number(parsed, name) for name in NUMERIC_FIELDS],
         F.col("__valid").alias(flag),
     )

@@ -113,3 +113,101 @@ def test_grid_cells_match_decimal_arithmetic(spark, xs):
         ceil = math.floor(x * 100 + 0.5) / 100
         assert r.up == up and r.ceil == ceil
         assert r.key == f"{ceil!r} {ceil!r}"
+
+
+SPEED_TEXTS = ["12.5", " 12.5 ", "fast", "", "NaN", "Infinity", "-Infinity", "inf", "nan", "1e3", " 42,5",
+               "true", ".5", "-0.25", "+7"]
+json_value = st.one_of(
+    st.none(), st.booleans(), st.integers(-1000, 1000), st.floats(-500, 500).map(lambda x: round(x, 3)),
+    st.sampled_from(SPEED_TEXTS), st.text(alphabet="abc XYZ", max_size=5),
+    st.just({"k": 1}), st.just([1, 2]),
+)
+KEYS = ["timestamp", "id", "type", "latitude", "longitude", "speed_kmh", "acceleration", "distance", "odometer", "pos"]
+message = st.dictionaries(st.sampled_from(KEYS + ["ts", "hdop"]), json_value, max_size=12)
+
+
+def _lenient_expected(obj):
+    import json
+    import re
+
+    out = {}
+    for k in KEYS[:3]:
+        v = obj.get(k)
+        if v is None or isinstance(v, str):
+            out[k] = v
+        elif isinstance(v, bool):
+            out[k] = "true" if v else "false"
+        else:
+            out[k] = json.dumps(v, separators=(",", ":"))
+    for k in KEYS[3:]:
+        v = obj.get(k)
+        if isinstance(v, bool) or v is None:
+            out[k] = None
+        elif isinstance(v, (int, float)):
+            out[k] = float(v)
+        elif isinstance(v, str) and re.fullmatch(r"\s*[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?\s*", v):
+            out[k] = float(v.strip())
+        else:
+            out[k] = None
+    return out
+
+
+def _strict_expected(obj):
+    import re
+
+    if not set(KEYS) <= set(obj):
+        return None
+    out = {}
+    for k in KEYS[:3]:
+        v = obj[k]
+        if isinstance(v, str):
+            out[k] = v
+        elif v is None:
+            out[k] = "null"
+        elif isinstance(v, bool):
+            out[k] = "true" if v else "false"
+        elif isinstance(v, (dict, list)):
+            out[k] = ""
+        else:
+            out[k] = str(v)
+    for k in KEYS[3:]:
+        v = obj[k]
+        if isinstance(v, bool):
+            out[k] = 1.0 if v else 0.0
+        elif isinstance(v, (int, float)):
+            out[k] = float(v)
+        elif isinstance(v, str):
+            t = v.strip()
+            java_number = re.fullmatch(r"[+-]?(?:NaN|Infinity|(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?)", t)
+            out[k] = float(t) if java_number else 0.0
+        else:
+            out[k] = 0.0
+    return out
+
+
+def _same(a, b):
+    if isinstance(a, float) and isinstance(b, float) and a != a and b != b:
+        return True
+    return a == b
+
+
+@SETTINGS
+@given(st.lists(message, min_size=1, max_size=25))
+def test_decoders_follow_their_rules(spark, objs):
+    import json
+
+    from fleetlens.schema import TOPIC_ENVELOPE
+
+    rows = [(None, bytearray(json.dumps(o).encode()), "t", 0, i, dt.datetime(2024, 1, 1), 0) for i, o in enumerate(objs)]
+    df = spark.createDataFrame(rows, TOPIC_ENVELOPE).withColumnRenamed("timestamp", "ingest_ts")
+    records = df.select("partition", "offset", "ingest_ts", "value")
+    lenient = {r.offset: r for r in decode_lenient(records).collect()}
+    strict = {r.offset: r for r in decode_strict(records).collect()}
+    for i, obj in enumerate(objs):
+        expected = _lenient_expected(obj)
+        assert all(_same(lenient[i][k], expected[k]) for k in KEYS), (obj, lenient[i], expected)
+        want = _strict_expected(obj)
+        if want is None:
+            assert i not in strict
+        else:
+            assert all(_same(strict[i][k], want[k]) for k in KEYS), (obj, strict[i], want)
