@@ -123,3 +123,20 @@ def test_quarantine_tables_hold_the_rejects(spark, records, scratch):
         ["speed_missing", "odometer_missing"] + list(BROKEN))
     lines = spark.createDataFrame([("f.csv", 1, "h"), ("f.csv", 2, "a,b")], "file_name string, line_no long, line string")
     assert [tuple(r) for r in quarantine_bad_lines(lines, f"{scratch}/bad").collect()] == [("f.csv", 2, "a,b")]
+
+
+def test_utf8_text_replaces_like_python(spark):
+    import random
+
+    from pyspark.sql import functions as F
+
+    from fleetlens.functions.decode import utf8_text
+
+    # Made-up byte strings mixing valid, truncated, overlong and surrogate sequences.
+    pool = [b"a", b"\xff", b"\xfe", b"\xc3\xa9", b"\xc3", b"\xe2\x82\xac", b"\xe2\x82", b"\xf0\x9f\x98\x80",
+            b"\xf0\x9f", b"\xed\xa0\x80", b"\xc0\xaf", b"\x80", b"\xf4\x90\x80\x80", b"\xe0\x80\xaf"]
+    rng = random.Random(3)
+    samples = [b"".join(rng.choice(pool) for _ in range(rng.randrange(1, 6))) for _ in range(2000)]
+    df = spark.createDataFrame([(i, bytearray(b)) for i, b in enumerate(samples)], "i long, b binary")
+    got = {r.i: r.s for r in df.select("i", utf8_text(F.col("b")).alias("s")).collect()}
+    assert all(got[i] == b.decode("utf-8", "replace") for i, b in enumerate(samples))

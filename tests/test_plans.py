@@ -41,3 +41,10 @@ def test_rankings_are_bounded_before_the_exchange(spark):
 def test_record_copies_collapse_with_a_hash_aggregate(spark):
     text = plan(jobs.decode_strict(spark, tables("sf0.001")))
     assert "SortAggregate" not in text and "HashAggregate" in text
+
+
+def test_each_message_is_parsed_once(spark):
+    lenient = plan(jobs.region_speed_stats(spark, tables("sf0.001")))
+    assert lenient.count("json_tuple") == 1 and "from_json" not in lenient
+    strict = plan(jobs.vehicle_speed_stats(spark, tables("sf0.001")))
+    assert strict.count("parseJson") == 1
