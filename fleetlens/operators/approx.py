@@ -1,8 +1,8 @@
 """Approximate busiest (window, cell) pairs with memory independent of distinct pairs.
 
 Misra-Gries summaries: every task folds its rows, one Arrow batch at a time, into at
-most ``k`` counters (``k = ceil(1 / epsilon)``), so a task never holds more than ``k``
-pairs plus one batch.  The per-task summaries (``k`` rows each) are summed by an
+most ``k`` counters (``k >= 1 / epsilon``), so a task never holds more than ``k`` pairs
+plus one batch.  The per-task summaries (``k`` rows each) are summed by an
 ordinary aggregate.  Each estimate undercounts the true count by at most
 ``epsilon * N`` (N = counted readings), which gives the guarantee: every pair whose count
 exceeds the fifth largest by ``2 * epsilon * N`` is returned, and every returned pair is
@@ -66,9 +66,14 @@ def top_locations_approx(
     window: str = "10 seconds",
     decimals: int = CELL_DECIMALS,
     max_speed: float = DEFAULT_MAX_SPEED,
+    counters: int | None = None,
 ) -> DataFrame:
-    """About the ``n`` busiest (window, cell) pairs, estimates within ``epsilon * N``."""
-    k = max(int(math.ceil(1.0 / epsilon)), n)
+    """About the ``n`` busiest (window, cell) pairs, estimates within ``epsilon * N``.
+
+    ``counters`` per task defaults to ``10 / epsilon``: ten times what the bound needs, so
+    estimates are tighter, with memory still fixed (about a megabyte per task).
+    """
+    k = max(counters or int(math.ceil(10.0 / epsilon)), int(math.ceil(1.0 / epsilon)), n)
     capped = speed_cap(readings, max_speed).where(F.col("latitude").isNotNull())
     pairs = capped.select(
         tumbling(time_col, window).alias("w"),

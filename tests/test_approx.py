@@ -27,7 +27,7 @@ def test_bounds_hold_on_skewed_pairs(spark):
     n = sum(exact.values())
     ranked = sorted(exact.values(), reverse=True)
     f5 = ranked[4]
-    got = top_locations_approx(df, epsilon=epsilon).collect()
+    got = top_locations_approx(df, epsilon=epsilon, counters=int(1 / epsilon)).collect()
     assert len(got) == min(5, len(exact))
     keys = {(r.start, r.latitude, r.longitude) for r in got}
     assert len(keys) == len(got)
