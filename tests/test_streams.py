@@ -200,3 +200,39 @@ def test_consumer_apps_equal_batch(spark, archive, scratch):
     same(vs.vehicle_table(spark, paths.table("vehicle_stats")).read().drop("start", "end"),
          jobs.vehicle_stats_table(spark, tables(SF)))
     same(vs.text_set_table(spark, paths.table("vehicle_top_texts")).read(), jobs.vehicle_top_text_table(spark, tables(SF)))
+
+
+class _FailsOnceAfterWriting(rs.KeyedTable):
+    """A table whose first write of one batch succeeds and then fails, as a crash between
+    the sink write and the stream's commit would (a made-up failure for the test)."""
+
+    fail_batch = 1
+    failed = False
+
+    def write(self, df, batch):
+        super().write(df, batch)
+        if batch == self.fail_batch and not _FailsOnceAfterWriting.failed:
+            _FailsOnceAfterWriting.failed = True
+            raise RuntimeError("made-up crash after the sink write")
+
+
+def test_failed_batch_is_replayed_without_double_counting(spark, archive, scratch):
+    from tests.streams import portions
+
+    box = area_box(spark, tables(SF))
+    base = rs.region_table(spark, f"{scratch}/t")
+    table = _FailsOnceAfterWriting(spark, base.path, base.schema, base.key)
+    folder = f"{scratch}/in"
+    settings = StreamSettings(f"{scratch}/ckpt", NOW)
+    failures = 0
+    for part in portions(archive, 3):
+        part.coalesce(1).write.mode("append").parquet(folder)
+        for _attempt in range(2):
+            q = rs.region_speed_stream(topic_file_stream(spark, folder), box, table, settings)
+            try:
+                q.awaitTermination()
+                break
+            except Exception:
+                failures += 1
+    assert failures == 1
+    same(table.read(), jobs.region_speed_stats(spark, tables(SF)))
