@@ -86,13 +86,20 @@ STRICT_SPECIAL = r"^\s*[+-]?(?:NaN|Infinity)\s*$"
 ANY_SPECIAL = r"^\s*[+-]?(?i:nan|inf|infinity)\s*$"
 
 
-def _strict_number(parsed: Column, name: str) -> Column:
-    value = F.try_variant_get(parsed, f"$.{name}", "double")
+def _strict_number(parsed: Column, name: str) -> list[Column]:
+    """The coerced value, and the text beside it only where the value is NaN or infinite
+    (the only values a special spelling can give); see :func:`_settle_special`."""
+    value = F.coalesce(F.try_variant_get(parsed, f"$.{name}", "double"), F.lit(0.0))
+    special = F.isnan(value) | (F.abs(value) == F.lit(float("inf")))
     as_text = F.try_variant_get(parsed, f"$.{name}", "string")
-    other_spelling = as_text.rlike(ANY_SPECIAL) & ~as_text.rlike(STRICT_SPECIAL)
-    return F.when(F.coalesce(other_spelling, F.lit(False)), F.lit(0.0)).otherwise(
-        F.coalesce(value, F.lit(0.0))
-    ).alias(name)
+    return [value.alias(name), F.when(special, as_text).alias(f"__text_{name}")]
+
+
+def _settle_special(name: str) -> Column:
+    """0.0 where a NaN or infinity came from a spelling other than NaN / Infinity."""
+    text = F.col(f"__text_{name}")
+    other = text.isNotNull() & text.rlike(ANY_SPECIAL) & ~text.rlike(STRICT_SPECIAL)
+    return F.when(other, F.lit(0.0)).otherwise(F.col(name)).alias(name)
 
 
 def strict_flagged(records: DataFrame, value_col: str = "value", flag: str = "strict_ok") -> DataFrame:
@@ -101,12 +108,13 @@ def strict_flagged(records: DataFrame, value_col: str = "value", flag: str = "st
     keep = [c for c in records.columns if c != value_col]
     parsed = F.col("__json")
     text = utf8_text(F.col(value_col))
-    return _strict_parse(records, value_col).select(
+    first = _strict_parse(records, value_col).select(
         *keep,
         *[_strict_text(parsed, name, text) for name in TEXT_FIELDS],
-        *[_strict_number(parsed, name) for name in NUMERIC_FIELDS],
+        *[c for name in NUMERIC_FIELDS for c in _strict_number(parsed, name)],
         F.col("__valid").alias(flag),
     )
+    return first.select(*keep, *TEXT_FIELDS, *[_settle_special(name) for name in NUMERIC_FIELDS], flag)
 
 
 def decode_strict(records: DataFrame, value_col: str = "value") -> DataFrame:
