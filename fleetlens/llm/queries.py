@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.llm import packing, personal, quality, repeats, simhash
+from fleetlens.llm import bpe, chat, licenses, packing, pages, personal, quality, repeats, search, simhash
 from fleetlens.llm.tables import table
 
 
@@ -53,3 +53,60 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     sure = F.filter("personal", lambda s: s["sure"])
     counts = [number(i) for i, kind in enumerate(personal.KINDS) if kind.base]
     return found.select("doc_id", *counts, F.sha2(listed(sure), 256).alias("base_sha256"), listed(F.col("personal")).alias("spans"))
+
+
+def ranks(tokenizer_dir: str | None = None) -> dict[bytes, int]:
+    return bpe.load_ranks(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+
+
+def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Number and digest of every document's token ids, and the digest of the bytes they decode to."""
+    vocabulary = ranks()
+    decoded = bpe.decode(bpe.encode(table(spark, folder, "documents"), vocabulary), vocabulary)
+    return decoded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """License phrases and notices of every document."""
+    scanned = licenses.scan_licenses(table(spark, folder, "documents"))
+    base = F.filter("spans", lambda s: s["base"])
+
+    def labels(spans: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(F.transform(spans, lambda s: s["label"]))), ",")
+
+    return scanned.select(
+        "doc_id", "n_words", F.size(base).cast("long").alias("n_base"),
+        F.array_min(F.transform(base, lambda s: s["first"])).alias("first_word"),
+        F.array_max(F.transform(base, lambda s: s["first"])).alias("last_word"),
+        labels(base).alias("base_labels"), labels(F.col("spans")).alias("labels"),
+        F.coalesce(F.array_max(F.transform("spans", lambda s: s["share"])), F.lit(0.0)).alias("score"),
+    )
+
+
+def formatted_chats(turns: DataFrame) -> DataFrame:
+    """Digests of each formatted conversation, read back from its token ids and loss mask."""
+    vocabulary = ranks()
+    read = chat.read_chats(chat.format_chats(turns, vocabulary), vocabulary)
+    whole = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
+    learned = F.array_join("learned", "")
+    return read.select(
+        "conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(whole, 256).alias("turns_sha256"),
+        F.length(learned).cast("long").alias("loss_chars"), F.sha2(learned, 256).alias("loss_sha256"),
+        F.length("formatted").cast("long").alias("formatted_chars"),
+    )
+
+
+def largest_products(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 largest inner products of every twentieth vector with all others."""
+    vectors = table(spark, folder, "embeddings")
+    return search.top_products(vectors, F.col("vec_id") % 20 == 0, k=20, scale=64)
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every page and its length."""
+    return pages.extract_main_text(table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("long"))
