@@ -30,6 +30,18 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 WORD = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|\s+")
 SPACE_AFTER_SPACE = re.compile(r"\s ")
 CHUNK_WORDS, CHUNK_DISTINCT = 8_000_000, 1_000_000
+LEVEL = 3
+
+
+def squeeze(values: np.ndarray) -> bytes:
+    """Compressed numbers below 2**32, byte plane by byte plane: high bytes are mostly zero."""
+    planes = values.astype("<u4").view(np.uint8).reshape(-1, 4).T
+    return zstandard.compress(np.ascontiguousarray(planes).tobytes(), LEVEL)
+
+
+def expand(data: bytes) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(4, -1)
+    return np.ascontiguousarray(planes.T).view("<u4").ravel()
 
 
 def load_ranks(path: str) -> dict[bytes, int]:
@@ -81,49 +93,49 @@ class Chunk:
             self.positions.append(np.array(found, np.uint32))
             self.total += len(found)
 
-    def rows(self, number: int, parts: int, schema: pa.Schema) -> pa.RecordBatch:
-        """One row with the documents, and one per part of the word list."""
+    def rows(self, number: int, parts: int) -> pa.RecordBatch:
+        """One row with the documents, and one per part of the word list.
+
+        Words are numbered by falling frequency, so that positions compress well.
+        """
         words = list(self.words)
-        part = np.fromiter((zlib.crc32(w.encode()) % parts for w in words), np.int64, len(words))
-        order = np.argsort(part, kind="stable")
+        flat = np.concatenate(self.positions) if self.total else np.zeros(0, np.uint32)
+        order = np.argsort(-np.bincount(flat, minlength=len(words)), kind="stable")
         place = np.empty(len(words), np.uint32)
         place[order] = np.arange(len(words), dtype=np.uint32)
-        flat = place[np.concatenate(self.positions)] if self.total else np.zeros(0, np.uint32)
-        planes = np.ascontiguousarray(flat.view(np.uint8).reshape(-1, 4).T)  # high bytes are mostly zero
-        starts = np.flatnonzero(np.diff(part[order], prepend=-1))
-        lists = [[words[i] for i in own] for own in np.split(order, starts[1:])] if len(words) else []
+        part = np.fromiter((zlib.crc32(words[i].encode()) % parts for i in order), np.int64, len(words))
         ids = pa.concat_arrays(self.keys)
-        columns = {
-            "chunk": [number] * (1 + len(lists)),
-            "part": [-1, *part[order][starts].tolist()],
-            "keys": pa.ListArray.from_arrays(pa.array([0] + [len(ids)] * (1 + len(lists)), pa.int32()), ids),
-            "sizes": [self.sizes] + [None] * len(lists),
-            "positions": [zstandard.compress(planes.tobytes(), 3)] + [None] * len(lists),
-            "words": [None, *lists],
-        }
+        rows = [(number, -1, self.sizes, squeeze(place[flat]), None, None)]
+        for own in np.split(by := np.argsort(part, kind="stable"), np.flatnonzero(np.diff(part[by])) + 1):
+            if len(own):
+                mine = [words[i] for i in order[own]]
+                sizes = squeeze(np.fromiter(map(len, mine), np.uint32, len(mine)))
+                text = zstandard.compress("".join(mine).encode(), LEVEL)
+                rows.append((number, part[own[0]], None, squeeze(np.diff(own, prepend=0)), sizes, text))
+        chunk, at, counts, numbers, sizes, text = zip(*rows)
+        keys = pa.ListArray.from_arrays(pa.array([0] + [len(ids)] * len(rows), pa.int32()), ids)
+        binary = [pa.array(c, pa.binary()) for c in (numbers, sizes, text)]
         return pa.RecordBatch.from_arrays(
-            [c if isinstance(c := columns[f.name], pa.Array) else pa.array(c, f.type) for f in schema], names=schema.names
+            [pa.array(chunk, pa.int64()), pa.array(at, pa.int64()), keys, pa.array(counts, pa.list_(pa.int32())), *binary],
+            names=["chunk", "part", "keys", "counts", "numbers", "sizes", "text"],
         )
 
 
 def chunked(docs: DataFrame, key: str, parts: int) -> DataFrame:
     """Documents as word positions, and their word lists cut into ``parts`` by a hash of the word."""
-    kind = docs.select(key).schema[0].dataType
-    result = f"chunk long, part long, keys array<{kind.simpleString()}>, sizes array<int>, positions binary, words array<string>"
-    types = [pa.int64(), pa.int64(), None, pa.list_(pa.int32()), pa.binary(), pa.list_(pa.string())]
-    names = ["chunk", "part", "keys", "sizes", "positions", "words"]
+    kind = docs.schema[key].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        schema = pa.schema([pa.field(n, t or pa.null()) for n, t in zip(names, types)])
         number, chunk = TaskContext.get().partitionId() << 24, Chunk()
         for batch in slices(batches):
             chunk.add(batch.column(key), batch.column("text").to_pylist())
             if chunk.total >= CHUNK_WORDS or len(chunk.words) >= CHUNK_DISTINCT:
-                yield chunk.rows(number, parts, schema)
+                yield chunk.rows(number, parts)
                 number, chunk = number + 1, Chunk()
         if chunk.sizes:
-            yield chunk.rows(number, parts, schema)
+            yield chunk.rows(number, parts)
 
+    result = f"chunk long, part long, keys array<{kind}>, counts array<int>, numbers binary, sizes binary, text binary"
     return docs.select(key, "text").mapInArrow(run, result)
 
 
@@ -141,39 +153,42 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], key: str = "doc_id") -> Dat
     def encode_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, known = encoding(shared.value), {}
         for batch in batches:
-            found = []
-            for words in batch.column("words").to_pylist():
+            counts, ids = [], []
+            for sizes, text in zip(batch.column("sizes").to_pylist(), batch.column("text").to_pylist()):
+                text, ends = zstandard.decompress(text).decode(), np.cumsum(expand(sizes), dtype=np.int64).tolist()
+                words = [text[low:high] for low, high in zip([0, *ends], ends)]
                 for word in words:
                     if word not in known:
                         known[word] = encoder.encode_ordinary(word)
-                found.append([known[word] for word in words])
-            counts = [list(map(len, lists)) for lists in found]
-            flat = [[i for ids in lists for i in ids] for lists in found]
+                found = [known[word] for word in words]
+                counts.append(squeeze(np.fromiter(map(len, found), np.uint32, len(found))))
+                ids.append(squeeze(np.array([i for own in found for i in own], np.uint32)))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("chunk"), batch.column("part"), pa.array(counts, pa.list_(pa.int32())), pa.array(flat, pa.list_(pa.int32()))],
-                names=["chunk", "part", "counts", "ids"],
+                [batch.column("chunk"), batch.column("numbers"), pa.array(counts, pa.binary()), pa.array(ids, pa.binary())],
+                names=["chunk", "numbers", "counts", "ids"],
             )
 
     words = (
-        chunks.where("part >= 0").select("chunk", "part", "words").repartition("part")
-        .mapInArrow(encode_words, "chunk long, part long, counts array<int>, ids array<int>")
+        chunks.where("part >= 0").select("chunk", "part", "numbers", "sizes", "text").repartition("part")
+        .mapInArrow(encode_words, "chunk long, numbers binary, counts binary, ids binary")
     )
 
     def assemble(texts: pa.Table, words: pa.Table) -> pa.Table:
-        words = words.sort_by("part")
-        counts = words["counts"].combine_chunks().flatten().to_numpy() if len(words) else np.zeros(0, np.int32)
-        ids = words["ids"].combine_chunks().flatten().to_numpy() if len(words) else np.zeros(0, np.int32)
-        before = np.cumsum(counts, dtype=np.int64) - counts
-        planes = np.frombuffer(zstandard.decompress(texts["positions"][0].as_py()), np.uint8)
-        position = np.ascontiguousarray(planes.reshape(4, -1).T).view(np.uint32).ravel()
-        size = counts[position]
-        total = np.concatenate([[0], np.cumsum(size, dtype=np.int64)])
-        out = ids[np.repeat(before[position] - total[:-1], size) + np.arange(total[-1])]
-        bounds = total[np.concatenate([[0], np.cumsum(texts["sizes"][0].as_py(), dtype=np.int64)])]
+        none = [np.zeros(0, np.uint32)]
+        numbers = np.concatenate(none + [np.cumsum(expand(x), dtype=np.int64) for x in words["numbers"].to_pylist()]).astype(np.int64)
+        counts = np.concatenate(none + [expand(x) for x in words["counts"].to_pylist()])
+        ids = np.concatenate(none + [expand(x) for x in words["ids"].to_pylist()])
+        start, count = np.zeros(len(numbers), np.int64), np.zeros(len(numbers), np.int64)
+        count[numbers], start[numbers] = counts, np.cumsum(counts, dtype=np.int64) - counts
+        position = expand(texts["numbers"][0].as_py())
+        size = count[position]
+        total = np.concatenate([[0], np.cumsum(size)])
+        out = ids[np.repeat(start[position] - total[:-1], size) + np.arange(total[-1])]
+        bounds = total[np.concatenate([[0], np.cumsum(texts["counts"][0].as_py(), dtype=np.int64)])]
         return pa.table({key: texts["keys"].combine_chunks()[0].values, "ids": pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(out, pa.int32()))})
 
     result = StructType([docs.select(key).schema[0], StructField("ids", ArrayType(IntegerType()))])
-    texts = chunks.where("part < 0").select("chunk", "keys", "sizes", "positions")
+    texts = chunks.where("part < 0").select("chunk", "keys", "counts", "numbers")
     return texts.groupBy("chunk").cogroup(words.groupBy("chunk")).applyInArrow(assemble, result)
 
 
