@@ -13,12 +13,13 @@ EXACT_SUM_TYPE = "decimal(18,6)"
 def exact_mean(x: Column) -> Column:
     """Arithmetic mean that is independent of row order.
 
-    Sums as a decimal when every value fits the exact type; otherwise (NaN, infinities,
-    huge magnitudes) falls back to the double average, which then carries NaN / inf.
+    Sums as a decimal when every value survives the conversion unchanged; otherwise (more decimals,
+    NaN, infinities, huge magnitudes) it is the plain double average.
     """
     as_decimal = x.try_cast(EXACT_SUM_TYPE)
     exact = F.try_divide(F.sum(as_decimal).cast("double"), F.count(x))
-    return F.when(F.count(as_decimal) == F.count(x), exact).otherwise(F.avg(x))
+    unchanged = F.count_if(as_decimal.cast("double") == x)
+    return F.when(unchanged == F.count(x), exact).otherwise(F.avg(x))
 
 
 def speed_aggregates(speed: Column, names: dict[str, str]) -> list[Column]:

@@ -13,8 +13,11 @@ from fleetlens.operators.windows import device_time, flatten_window, tumbling
 REGION_NAMES = {"mean": "mean_speed", "min": "min_speed", "max": "max_speed", "count": "count_speed"}
 REGION_COLUMNS = ("start", "end", "mean_speed", "min_speed", "max_speed", "count_speed")
 
-# Grid step (degrees) used to pair readings with watch areas by an equi-join on cells.
+# Smallest grid step (degrees) used to pair readings with watch areas by an equi-join on cells,
+# cells along the longer side of an area, and where the outermost cells begin.
 AREA_GRID_DEGREES = 0.01
+CELLS_PER_SIDE = 8
+FARTHEST_DEGREES = 1000.0
 
 
 def region_speed_windows(
@@ -58,55 +61,65 @@ def region_speed_by_reading_time(
 
 
 def usable_areas(areas: DataFrame) -> DataFrame:
-    """Watch areas whose four bounds are finite with min below max on both axes."""
+    """Watch areas whose four bounds are set, with min below max on both axes; bounds may be infinite."""
     bounds = [F.col(c) for c in ("min_lat", "max_lat", "min_lon", "max_lon")]
-    finite = F.lit(True)
+    given = F.lit(True)
     for b in bounds:
-        finite = finite & b.isNotNull() & ~F.isnan(b) & (F.abs(b) < F.lit(float("inf")))
-    return areas.where(finite & (F.col("min_lat") < F.col("max_lat")) & (F.col("min_lon") < F.col("max_lon")))
+        given = given & b.isNotNull() & ~F.isnan(b)
+    return areas.where(given & (F.col("min_lat") < F.col("max_lat")) & (F.col("min_lon") < F.col("max_lon")))
 
 
-def _grid(x: Column, step: float) -> Column:
-    return F.floor(x / F.lit(step))
+def _cell(x: Column, level: Column, step: float) -> Column:
+    """Number of the grid cell that holds ``x``; cells double in size with each level.
+
+    The outermost cells reach to infinity.
+    """
+    edge = F.lit(FARTHEST_DEGREES)
+    return F.floor(F.greatest(F.least(x, edge), -edge) / (F.lit(step) * F.pow(F.lit(2.0), level)))
 
 
 def area_cells(areas: DataFrame, step: float = AREA_GRID_DEGREES) -> DataFrame:
-    """Each usable area once per grid cell its box touches (``cell_lat, cell_lon``)."""
-    ok = usable_areas(areas)
-    return ok.select(
-        "area_id",
-        "min_lat",
-        "max_lat",
-        "min_lon",
-        "max_lon",
-        F.explode(F.sequence(_grid(F.col("min_lat"), step), _grid(F.col("max_lat"), step))).alias("cell_lat"),
-    ).select(
-        "*",
-        F.explode(F.sequence(_grid(F.col("min_lon"), step), _grid(F.col("max_lon"), step))).alias("cell_lon"),
+    """Each usable area once per grid cell it touches (``level, cell_lat, cell_lon``).
+
+    The cell size follows the area's longer side, so no area has more than CELLS_PER_SIDE + 1 cells
+    along either.
+    """
+    edge = F.lit(2 * FARTHEST_DEGREES)
+    side = F.least(F.greatest(F.col("max_lat") - F.col("min_lat"), F.col("max_lon") - F.col("min_lon")), edge)
+    level = F.greatest(F.ceil(F.log2(side / (step * CELLS_PER_SIDE))), F.lit(0)).cast("int")
+    leveled = usable_areas(areas).select("area_id", "min_lat", "max_lat", "min_lon", "max_lon", level.alias("level"))
+
+    def cells(low: str, high: str) -> Column:
+        return F.explode(F.sequence(_cell(F.col(low), F.col("level"), step), _cell(F.col(high), F.col("level"), step)))
+
+    return leveled.select("*", cells("min_lat", "max_lat").alias("cell_lat")).select(
+        "*", cells("min_lon", "max_lon").alias("cell_lon")
     )
 
 
 def area_membership(readings: DataFrame, areas: DataFrame, step: float = AREA_GRID_DEGREES) -> DataFrame:
     """One row per reading and watch area strictly containing it (areas may overlap).
 
-    A spatial join without pairing every reading with every area: readings and area
-    boxes are both keyed by grid cell, joined on the cell, then the exact strict box test
-    is applied.  The area side grows with area size over the grid step, not with the
-    readings; adaptive execution broadcasts it when small and otherwise shuffles both
-    sides, splitting hot cells.
+    A spatial join without pairing every reading with every area: both are keyed by grid cell, joined
+    on the cell, and then the exact strict box test is applied.  Readings take one cell for each cell
+    size that the areas use (at most about twenty sizes exist); adaptive execution broadcasts the area
+    side when it is small and otherwise shuffles both sides, splitting hot cells.
     """
     cells = area_cells(areas, step)
-    located = readings.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull()).select(
-        "*", _grid(F.col("latitude"), step).alias("cell_lat"), _grid(F.col("longitude"), step).alias("cell_lon")
+    levels = sorted(r["level"] for r in cells.select("level").distinct().collect())
+    located = (
+        readings.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
+        .withColumn("level", F.explode(F.array(*map(F.lit, levels)).cast("array<int>")))
+        .withColumns({f"cell_{c}": _cell(F.col(name), F.col("level"), step) for c, name in (("lat", "latitude"), ("lon", "longitude"))})
     )
-    joined = located.join(cells, ["cell_lat", "cell_lon"])
+    joined = located.join(cells, ["level", "cell_lat", "cell_lon"])
     inside = (
         (F.col("latitude") > F.col("min_lat"))
         & (F.col("latitude") < F.col("max_lat"))
         & (F.col("longitude") > F.col("min_lon"))
         & (F.col("longitude") < F.col("max_lon"))
     )
-    return joined.where(inside).drop("cell_lat", "cell_lon", "min_lat", "max_lat", "min_lon", "max_lon")
+    return joined.where(inside).drop("level", "cell_lat", "cell_lon", "min_lat", "max_lat", "min_lon", "max_lon")
 
 
 def area_speed_stats(

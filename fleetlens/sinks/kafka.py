@@ -16,12 +16,12 @@ def kafka_frame(messages: DataFrame, value_col: str = "value") -> DataFrame:
 def publish(messages: DataFrame, bootstrap_servers: str, topic: str, options: dict[str, str] | None = None) -> None:
     """Write message texts to ``topic`` without a key (needs the Spark Kafka connector).
 
-    Rows are sorted inside each task by ``file_name, line_no`` when present, so each
-    task sends a file's lines in order.
+    Rows with ``file_name, line_no`` are sent file by file, each in one task, so that a file's
+    lines go out in order.
     """
     ordered = messages
     if {"file_name", "line_no"} <= set(messages.columns):
-        ordered = messages.sortWithinPartitions("file_name", "line_no")
+        ordered = messages.repartition("file_name").sortWithinPartitions("file_name", "line_no")
     writer = (
         kafka_frame(ordered)
         .write.format("kafka")

@@ -6,14 +6,18 @@ latest write: greatest batch, then the greatest ``order_by`` values within a bat
 gives upsert semantics (a new row replaces the old row of its key, never adds to it)
 without a table format that supports MERGE.
 
-:meth:`compact` writes the resolved table up to batch N into ``compacted/upto=N``; reads
-then start from the newest compaction and merge only the batches after it, so reading a
-long-running stream's table stays cheap.  Nothing is deleted: older folders stay for
-readers that may be using them and for the full :meth:`history`.
+:meth:`compact` writes the resolved table up to batch N into a fresh folder below
+``compacted``.  A compaction counts once Spark has marked it finished; reads then start from the
+newest one and read only the batches after it.  Nothing is deleted: older folders stay for readers
+that may be using them and for the full :meth:`history`.
+
+``base`` names an existing table of the same columns, which counts as written before every batch
+and is never copied.
 """
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,6 +36,7 @@ class KeyedTable:
     schema: T.StructType
     key: tuple[str, ...]
     order_by: tuple[str, ...] = field(default_factory=tuple)
+    base: str | None = None
 
     @property
     def batches_path(self) -> str:
@@ -62,9 +67,17 @@ class KeyedTable:
         """Batch numbers written so far."""
         return self._numbers(self.batches_path, BATCH_COL)
 
+    def _finished(self) -> dict[int, str]:
+        """For each batch compacted up to, the folder of a finished compaction."""
+        jvm = self.spark.sparkContext._jvm
+        hpath = jvm.org.apache.hadoop.fs.Path(f"{self.compacted_path}/upto=*/_SUCCESS")
+        fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        folders = [status.getPath().getParent() for status in fs.globStatus(hpath) or []]
+        return {int(f.getName().split("=")[1].split("-")[0]): f.toString() for f in folders}
+
     def compactions(self) -> list[int]:
         """Batch numbers up to which the table has been compacted."""
-        return self._numbers(self.compacted_path, "upto")
+        return sorted(self._finished())
 
     def write(self, df: DataFrame, batch: int) -> None:
         """Write ``df`` as batch ``batch``, replacing any earlier attempt at that batch."""
@@ -87,17 +100,19 @@ class KeyedTable:
         return self.spark.read.schema(self._with_batch_schema()).parquet(self.batches_path)
 
     def _rows_since_compaction(self, upto: int | None = None) -> DataFrame:
-        """The newest compaction (as batch ``N``) plus the batches after it (up to ``upto``)."""
-        done = [c for c in self.compactions() if upto is None or c <= upto]
-        rows = self.history()
-        if upto is not None:
-            rows = rows.where(F.col(BATCH_COL) <= F.lit(upto))
-        if not done:
+        """The newest finished compaction (as batch ``N``), or the base table, and only the batches
+        after it, up to ``upto``."""
+        finished = {n: path for n, path in self._finished().items() if upto is None or n < upto}
+        start = max(finished, default=-1)
+        later = [n for n in self.batches() if n > start and (upto is None or n <= upto)]
+        rows = self.spark.createDataFrame([], self._with_batch_schema())
+        if later:
+            paths = [f"{self.batches_path}/{BATCH_COL}={n}" for n in later]
+            rows = self.spark.read.schema(self._with_batch_schema()).option("basePath", self.batches_path).parquet(*paths)
+        before = finished.get(start, self.base)
+        if not before:
             return rows
-        base = done[-1]
-        compacted = self.spark.read.schema(self.schema).parquet(f"{self.compacted_path}/upto={base}")
-        later = rows.where(F.col(BATCH_COL) > F.lit(base))
-        return compacted.withColumn(BATCH_COL, F.lit(base).cast("int")).unionByName(later)
+        return self._conform(self.spark.read.parquet(before)).withColumn(BATCH_COL, F.lit(start)).unionByName(rows)
 
     @staticmethod
     def _resolve(rows: DataFrame, key: tuple[str, ...], order_by: tuple[str, ...], schema: T.StructType) -> DataFrame:
@@ -126,7 +141,7 @@ class KeyedTable:
             raise ValueError("nothing to compact")
         upto = written[-1] if upto is None else upto
         resolved = self._resolve(self._rows_since_compaction(upto), self.key, self.order_by, self.schema)
-        resolved.write.mode("overwrite").parquet(f"{self.compacted_path}/upto={upto}")
+        resolved.write.parquet(f"{self.compacted_path}/upto={upto}-{uuid.uuid4().hex[:12]}")
         return upto
 
 

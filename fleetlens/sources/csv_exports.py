@@ -14,6 +14,8 @@ holding any bad line is refused as a whole by :func:`csv_scan`.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -22,8 +24,10 @@ from fleetlens.schema import NUMERIC_FIELDS, TEXT_FIELDS
 
 FIELD_COUNT = 10
 # One field per match, each after its comma (the line is read with a comma in front, so no
-# match is empty): a quoted field (commas and doubled quotes inside) or plain text.
-FIELD_PATTERN = r',("(?:[^"]|"")*"|[^,]*)'
+# match is empty): a quoted part (commas and doubled quotes inside) and the text after it, or
+# plain text.  Nothing is given back once matched, so a field of any length is one pass.
+QUOTED = r'"([^"]*+(?:""[^"]*+)*+)"'
+FIELD_PATTERN = f',({QUOTED}[^,]*+|[^,]*+)'
 
 READING_COLUMNS = ("file_name", "line_no") + TEXT_FIELDS + NUMERIC_FIELDS
 
@@ -42,8 +46,10 @@ def split_fields(line: Column) -> Column:
 
 
 def _unquote(f: Column) -> Column:
-    inner = F.regexp_extract(f, r'^"((?:[^"]|"")*)"$', 1)
-    return F.when(f.rlike(r'^"(?:[^"]|"")*"$'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(f)
+    inner = F.regexp_extract(f, f"^{QUOTED}", 1)
+    after = F.substring(f, F.length(inner) + 3, F.length(f))
+    plain = F.concat(F.replace(inner, F.lit('""'), F.lit('"')), after)
+    return F.when(f.rlike(f"^{QUOTED}"), plain).otherwise(f)
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -102,17 +108,25 @@ def csv_scan_permissive(lines: DataFrame) -> DataFrame:
     return parse_lines(lines).select(*READING_COLUMNS, "bad")
 
 
-def lines_of_text_files(files: DataFrame) -> DataFrame:
+def lines_of_text_files(files: DataFrame, folder: str | None = None) -> DataFrame:
     """Number the lines of text files read with the ``text`` source.
 
+    ``file_name`` is the path below ``folder``, so equal names in different sub-folders stay apart;
+    without ``folder`` it is the bare name.
+
     ``files`` must come straight from ``spark.read.text`` / ``readStream.text`` (row order
     within each input split intact).  Each split is a byte range of one file; a line
     belongs to the split it starts in.  The line number is the count of lines in earlier
     splits of the same file plus the position inside the split, so a file of any size
     is numbered without gathering it into one task.
     """
+    name = F.col("_metadata.file_name")
+    if folder:
+        root = re.sub(r"^[a-z][a-z0-9+.-]*:/*", "/", folder).rstrip("/") + "/"
+        path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+        name = F.substring(path, F.instr(path, root) + len(root), F.length(path))
     tagged = files.select(
-        F.col("_metadata.file_name").alias("file_name"),
+        name.alias("file_name"),
         F.col("_metadata.file_block_start").alias("block_start"),
         F.monotonically_increasing_id().alias("__row"),
         F.col("value").alias("line"),
@@ -133,4 +147,4 @@ def lines_of_text_files(files: DataFrame) -> DataFrame:
 
 def read_export_folder(spark: SparkSession, path: str) -> DataFrame:
     """Batch read of a folder of CSV exports as numbered lines."""
-    return lines_of_text_files(spark.read.text(path))
+    return lines_of_text_files(spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(path), path)

@@ -3,7 +3,7 @@
 A record is identified by ``(partition, offset)``.  A live Kafka read never repeats one,
 but an archive or a replayed copy of the topic can hold the same record twice, so jobs
 collapse copies with :func:`one_per_record` (batch) or :func:`one_per_record_stream`
-(streaming, with a bounded horizon).  Decode first and collapse afterwards: the shuffle
+(streaming).  Decode first and collapse afterwards: the shuffle
 then carries the few decoded columns instead of whole message bytes.
 """
 
@@ -92,20 +92,11 @@ def one_per_record(df: DataFrame) -> DataFrame:
     return df.groupBy(*keys).agg(*[F.first(c).alias(c) for c in fixed]).select(*df.columns)
 
 
-def one_per_record_stream(df: DataFrame, horizon: str | None, time_col: str = "ingest_ts") -> DataFrame:
-    """Collapse copies of the same record in a stream.
+def one_per_record_stream(df: DataFrame) -> DataFrame:
+    """Collapse copies of the same record in a replayed stream.
 
-    With a ``horizon`` (e.g. ``"10 minutes"``) the state for a record is kept only until
-    the largest record time seen passes it by the horizon, so state stays bounded; a copy
-    arriving later than that would pass.  The horizon is placed on a separate column, so
-    window aggregations downstream keep their own (or no) watermark.  With ``None`` every
-    key is remembered for the life of the query.
+    Every record key is remembered for the life of the query, so a record of any age that was not
+    seen before passes, however far the newest one is ahead.  A live Kafka read never repeats a
+    record and needs none of this state.
     """
-    if horizon is None:
-        return df.dropDuplicates(list(RECORD_KEY))
-    return (
-        df.withColumn("__seen_ts", F.col(time_col))
-        .withWatermark("__seen_ts", horizon)
-        .dropDuplicatesWithinWatermark(list(RECORD_KEY))
-        .drop("__seen_ts")
-    )
+    return df.dropDuplicates(list(RECORD_KEY))

@@ -8,7 +8,9 @@ from one topic into their tables.
 
 Publisher: CSV exports arriving in a folder go to the topic, one message per data line.
 
-Run with ``python -m fleetlens.streaming.apps region|vehicle|publish ...`` (see ``--help``).
+Compaction: rewrites the keyed tables for faster reads, beside running consumers.
+
+Run with ``python -m fleetlens.streaming.apps region|vehicle|publish|compact ...`` (see ``--help``).
 """
 
 from __future__ import annotations
@@ -29,10 +31,6 @@ from fleetlens.streaming.common import StreamSettings, await_all
 from fleetlens.streaming.publish import kafka_sender, publish_stream
 
 
-# Result tables of the long-running consumers are compacted after this many batches.
-COMPACT_EVERY = 100
-
-
 @dataclass(frozen=True)
 class AppPaths:
     """Where an app keeps its tables and checkpoints (a shared folder)."""
@@ -60,17 +58,22 @@ def parse_box(args: list[str]) -> Box:
 
 
 def start_region_consumer(
-    envelope: DataFrame, box: Box, paths: AppPaths, trigger: dict | None = None, show: bool = False
+    envelope: DataFrame, box: Box, paths: AppPaths, trigger: dict | None = None, show: bool = False, replayed: bool = True
 ) -> list[StreamingQuery]:
-    """Start both region analyses on one topic stream (one read of the topic per query)."""
+    """Start both region analyses on one topic stream (one read of the topic per query).
+
+    ``replayed`` streams may repeat records; a live Kafka read does not.
+    """
     spark = envelope.sparkSession
     stats = rs.region_speed_stream(
         envelope, box, rs.region_table(spark, paths.table("region_stats")),
-        StreamSettings(paths.checkpoint("region_stats"), trigger, "region_stats", show, COMPACT_EVERY),
+        StreamSettings(paths.checkpoint("region_stats"), trigger, "region_stats", show),
+        replayed=replayed,
     )
     top = rs.top_locations_stream(
         envelope, rs.top_locations_table(spark, paths.table("top_locations")),
-        StreamSettings(paths.checkpoint("top_locations"), trigger, "top_locations", show, COMPACT_EVERY),
+        StreamSettings(paths.checkpoint("top_locations"), trigger, "top_locations", show),
+        replayed=replayed,
     )
     return [stats, top]
 
@@ -84,19 +87,29 @@ def start_vehicle_consumer(
         envelope,
         vs.emitted_stats_table(spark, paths.table("vehicle_windows")),
         vs.vehicle_table(spark, paths.table("vehicle_stats")),
-        StreamSettings(paths.checkpoint("vehicle_stats"), trigger, "vehicle_stats", show, COMPACT_EVERY),
+        StreamSettings(paths.checkpoint("vehicle_stats"), trigger, "vehicle_stats", show),
         delay=delay,
     )
     top = vs.vehicle_top_locations_stream(
         envelope,
         vs.emitted_text_table(spark, paths.table("vehicle_top_windows")),
         vs.text_set_table(spark, paths.table("vehicle_top_texts")),
-        StreamSettings(paths.checkpoint("vehicle_top"), trigger, "vehicle_top", show, COMPACT_EVERY),
+        StreamSettings(paths.checkpoint("vehicle_top"), trigger, "vehicle_top", show),
         delay=delay,
     )
     return [stats, top]
 
 
+def compact_tables(spark: SparkSession, paths: AppPaths) -> None:
+    """Compact the tables whose rows are replaced; run it now and then beside the consumers.
+
+    The others only gain rows, so rewriting them would save no reads.
+    """
+    for table in (rs.region_table(spark, paths.table("region_stats")), vs.vehicle_table(spark, paths.table("vehicle_stats"))):
+        if table.batches():
+            table.compact()
+
+
 def _source(spark: SparkSession, ns: argparse.Namespace) -> DataFrame:
     if ns.bootstrap_servers:
         return kafka_stream(spark, ns.bootstrap_servers, ns.topic, ns.starting_offsets)
@@ -105,7 +118,7 @@ def _source(spark: SparkSession, ns: argparse.Namespace) -> DataFrame:
 
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="fleetlens.streaming.apps")
-    parser.add_argument("app", choices=["region", "vehicle", "publish"])
+    parser.add_argument("app", choices=["region", "vehicle", "publish", "compact"])
     parser.add_argument("box", nargs="*", help="region: min_lat max_lat min_lon max_lon")
     parser.add_argument("--bootstrap-servers")
     parser.add_argument("--topic", default=DEFAULT_TOPIC)
@@ -126,6 +139,9 @@ def main(argv: list[str] | None = None) -> int:
         )
         await_all([q])
         return 0
+    if ns.app == "compact":
+        compact_tables(SparkSession.builder.appName("fleetlens-compact").getOrCreate(), AppPaths(ns.root.rstrip("/")))
+        return 0
     if not ns.bootstrap_servers and not ns.topic_folder:
         parser.error("give --bootstrap-servers or --topic-folder")
     box = parse_box(ns.box) if ns.app == "region" else None
@@ -133,7 +149,7 @@ def main(argv: list[str] | None = None) -> int:
     envelope = _source(spark, ns)
     paths = AppPaths(ns.root.rstrip("/"))
     if ns.app == "region":
-        queries = start_region_consumer(envelope, box, paths, show=ns.show)
+        queries = start_region_consumer(envelope, box, paths, show=ns.show, replayed=not ns.bootstrap_servers)
     else:
         queries = start_vehicle_consumer(envelope, paths, delay=ns.delay, show=ns.show)
     await_all(queries)

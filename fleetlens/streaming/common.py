@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import time
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -15,9 +16,6 @@ from fleetlens.functions.decode import decode_lenient, decode_strict, strict_fla
 from fleetlens.schema import TOPIC_ENVELOPE
 from fleetlens.sources.topic import one_per_record_stream, topic_records
 
-# Horizon for collapsing copies of a record (equal partition and offset) in a stream.
-DEFAULT_DUPLICATE_HORIZON = "10 minutes"
-
 # Record time of the end-of-input marker: far beyond any real reading.
 END_MARKER_TIME = dt.datetime(9999, 1, 1)
 
@@ -39,14 +37,16 @@ class StreamSettings:
                 table.compact(batch_id)
 
 
-def lenient_stream(envelope: DataFrame, duplicate_horizon: str | None = DEFAULT_DUPLICATE_HORIZON) -> DataFrame:
-    """Leniently decoded readings of a topic stream, copies of a record collapsed."""
-    return one_per_record_stream(decode_lenient(topic_records(envelope)), duplicate_horizon)
+def lenient_stream(envelope: DataFrame, replayed: bool = True) -> DataFrame:
+    """Leniently decoded readings of a topic stream; a ``replayed`` one may repeat records."""
+    readings = decode_lenient(topic_records(envelope))
+    return one_per_record_stream(readings) if replayed else readings
 
 
-def strict_stream(envelope: DataFrame, duplicate_horizon: str | None = DEFAULT_DUPLICATE_HORIZON) -> DataFrame:
-    """Strictly decoded readings (values read as text) of a topic stream."""
-    return one_per_record_stream(decode_strict(topic_records(envelope)), duplicate_horizon)
+def strict_stream(envelope: DataFrame, replayed: bool = True) -> DataFrame:
+    """Strictly decoded readings of a topic stream; a ``replayed`` one may repeat records."""
+    readings = decode_strict(topic_records(envelope))
+    return one_per_record_stream(readings) if replayed else readings
 
 
 def watermarked_strict_stream(envelope: DataFrame, delay: str) -> DataFrame:
@@ -138,14 +138,14 @@ def dropped_rows_report(spark: SparkSession, queries: list[StreamingQuery]) -> D
 
 
 def await_all(queries: list[StreamingQuery]) -> None:
-    """Wait for every query; if one fails, stop the others and raise its error."""
-    try:
-        for q in queries:
-            q.awaitTermination()
-    finally:
+    """Wait until every query has ended; as soon as one fails, stop the others and raise its error."""
+    while True:
         failed = [q for q in queries if q.exception() is not None]
         if failed:
             for q in queries:
                 if q.isActive:
                     q.stop()
             raise RuntimeError(f"stream {failed[0].name or failed[0].id} failed: {failed[0].exception()}")
+        if not any(q.isActive for q in queries):
+            return
+        time.sleep(0.5)

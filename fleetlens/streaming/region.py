@@ -15,7 +15,6 @@ from fleetlens.schema import REGION_STATS, TOP_LOCATIONS
 from fleetlens.sinks.console import show_batch
 from fleetlens.sinks.keyed_table import KeyedTable
 from fleetlens.streaming.common import (
-    DEFAULT_DUPLICATE_HORIZON,
     StreamSettings,
     lenient_stream,
     start,
@@ -62,14 +61,14 @@ def region_speed_stream(
     box: Box,
     table: KeyedTable,
     settings: StreamSettings,
-    duplicate_horizon: str | None = DEFAULT_DUPLICATE_HORIZON,
+    replayed: bool = True,
 ) -> StreamingQuery:
     """Per-window area statistics, each batch's changed windows upserted into ``table``.
 
     No watermark on the windows: a late record still updates its window, and the table
     keeps the newest figures per window.  Output mode ``update``.
     """
-    stats = region.region_speed_windows(lenient_stream(envelope, duplicate_horizon), box)
+    stats = region.region_speed_windows(lenient_stream(envelope, replayed), box)
     changed = stats.select(*flatten_window(), "mean_speed", "min_speed", "max_speed", "count_speed")
     return start(changed, "update", _writer(table, settings), settings)
 
@@ -89,7 +88,7 @@ def top_locations_stream(
     table: KeyedTable,
     settings: StreamSettings,
     n: int = locations.TOP_PAIRS,
-    duplicate_horizon: str | None = DEFAULT_DUPLICATE_HORIZON,
+    replayed: bool = True,
 ) -> StreamingQuery:
     """The whole top ``n`` (window, cell) pairs since start, re-emitted after every batch.
 
@@ -97,7 +96,7 @@ def top_locations_stream(
     ``table`` as its own batch, so rows that leave the top are kept.  The state grows with
     the distinct (window, cell) pairs; :func:`top_locations_bounded_stream` bounds it.
     """
-    counts = locations.location_counts(lenient_stream(envelope, duplicate_horizon))
+    counts = locations.location_counts(lenient_stream(envelope, replayed))
     flat = counts.select(*flatten_window(), "latitude", "longitude", "freq")
     top = flat.orderBy(*locations.pair_order()).limit(n)
     return start(top, "complete", _writer(table, settings), settings)

@@ -15,7 +15,6 @@ from fleetlens.sinks.keyed_table import KeyedTable
 from fleetlens.sources.topic import topic_records
 from fleetlens.functions.decode import strict_flagged
 from fleetlens.streaming.common import (
-    DEFAULT_DUPLICATE_HORIZON,
     StreamSettings,
     start,
     strict_stream,
@@ -84,11 +83,11 @@ def vehicle_speed_update_stream(
     table: KeyedTable,
     settings: StreamSettings,
     window: str = "10 seconds",
-    duplicate_horizon: str | None = DEFAULT_DUPLICATE_HORIZON,
+    replayed: bool = True,
 ) -> StreamingQuery:
     """Live per-vehicle statistics: each batch re-emits the (window, id) rows it changed,
     late records included (no watermark on the windows), upserted on start, end, id."""
-    stats = vehicle.vehicle_speed_windows(strict_stream(envelope, duplicate_horizon), window=window)
+    stats = vehicle.vehicle_speed_windows(strict_stream(envelope, replayed), window=window)
     rows = stats.select(*flatten_window(), *vehicle.VEHICLE_COLUMNS[2:])
     return start(rows, "update", _fan_out([table], settings), settings)
 
