@@ -8,13 +8,12 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 BASE = 0x9E3779B97F4A7C15
 VALUES = np.random.default_rng(2024).integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)
 
@@ -31,19 +30,18 @@ NOT_SPACE = ~byte_class((0x20, 0x20), (0x09, 0x0D))
 NOT_NEWLINE = ~byte_class((0x0A, 0x0A))
 
 
-@lru_cache(maxsize=4)
-def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
-    def run(factor: int) -> np.ndarray:
-        steps = np.full(size, factor, np.uint64)
-        steps[0] = 1
-        return np.multiply.accumulate(steps)
+_POWERS: list[np.ndarray] = []
 
-    return run(BASE), run(pow(BASE, -1, 2**64))
 
-
-def powers(size: int) -> tuple[np.ndarray, np.ndarray]:
-    """BASE**i and BASE**-i modulo 2**64 for i below ``size``, at least."""
-    return _powers(1 << max(16, (size + 1).bit_length()))
+def powers(size: int) -> list[np.ndarray]:
+    """BASE**i and BASE**-i modulo 2**64 for i below ``size``, at least; one table per worker."""
+    if not _POWERS or len(_POWERS[0]) < size:
+        _POWERS.clear()
+        for factor in (BASE, pow(BASE, -1, 2**64)):
+            steps = np.full(1 << max(20, size.bit_length()), factor, np.uint64)
+            steps[0] = 1
+            _POWERS.append(np.multiply.accumulate(steps, out=steps))
+    return _POWERS
 
 
 def mixed(values: np.ndarray) -> np.ndarray:
