@@ -129,7 +129,10 @@ def repeated_windows(texts: DataFrame, length: int) -> DataFrame:
     single = places.groupBy(*segment).agg(F.count("*").alias("copies"), F.first("windows").alias("windows"))
     each = single.select(*segment, "copies", F.posexplode("windows").alias("at", "window"))
     repeated = each.groupBy("anchor", "window").agg(F.sum("copies").alias("n")).where("n > 1").drop("n")
-    marks = each.join(repeated, ["anchor", "window"]).groupBy(*segment).agg(F.collect_list("at").alias("ats"))
+    # All windows of a segment with copies repeat; only those of single segments have to be looked up.
+    copied = single.where("copies > 1").select(*segment, F.sequence(F.lit(0), F.size("windows") - 1).alias("ats"))
+    alone = each.where("copies = 1").select(*segment, "at", "window").join(repeated, ["anchor", "window"])
+    marks = copied.union(alone.groupBy(*segment).agg(F.collect_list("at").alias("ats")))
     return (
         places.select("text_a", "text_b", "start", *segment).distinct()
         .join(marks, segment)
