@@ -100,7 +100,12 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = 20, scale: int =
         ),
         "vectors",
     )
-    blocks = lambda df: df.repartitionByRange("size", "length", "row").sortWithinPartitions("size", "length").mapInArrow(packed, BLOCK)
+
+    def blocks(df: DataFrame) -> DataFrame:
+        by_length = df.repartitionByRange("size", "length", "row").sortWithinPartitions("size", "length")
+        # Every block of queries meets every bucket, so neither side is cut finer than that.
+        return by_length.coalesce(max(1, -(-df.count() // BUCKET))).mapInArrow(packed, BLOCK)
+
     seeds = rows.orderBy(F.desc("length"), "row").limit(BUCKET).select("size", "row", "vector").toArrow().to_pylist()
     shared = spark.sparkContext.broadcast(seeds)  # BUCKET rows at any size of the table
 
