@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
-from fleetlens.llm.tables import written
+from fleetlens.llm.tables import written_by
 from fleetlens.llm.words import slices
 
 #: The split pattern that belongs to the vocabulary files.
@@ -148,7 +148,7 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], key: str = "doc_id") -> Dat
     spark = docs.sparkSession
     parts = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     shared = spark.sparkContext.broadcast(ranks)
-    chunks = written(chunked(docs, key, parts), "word-chunks")
+    chunks = written_by(chunked(docs, key, parts), "word-chunks", "chunk")
 
     def encode_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, known = encoding(shared.value), {}

@@ -3,26 +3,45 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetlens.session import checkpoint_root, scratch_path
 
 
+def shared_path(spark: SparkSession, name: str) -> str:
+    """A fresh path in the shared checkpoint folder; a session that names none gets a local one."""
+    try:
+        checkpoint_root(spark)
+    except RuntimeError:
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="corpus-"))
+    return scratch_path(spark, name)
+
+
 def written(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once to the shared checkpoint folder and return it read back.
 
     Later steps then read files that every executor can reach, so losing an executor repeats no
-    earlier work.  A session that names no shared folder gets a fresh local one.
+    earlier work.
     """
-    spark = df.sparkSession
-    try:
-        checkpoint_root(spark)
-    except RuntimeError:
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="corpus-"))
-    path = scratch_path(spark, name)
+    path = shared_path(df.sparkSession, name)
     df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def written_by(df: DataFrame, name: str, key: str) -> DataFrame:
+    """Like :func:`written`, in one bucket of ``key`` for each shuffle partition.
+
+    Grouping or joining the result on ``key`` then needs no shuffle of its rows.
+    """
+    spark = df.sparkSession
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    entry = f"{name}_{uuid.uuid4().hex}".replace("-", "_")
+    df.write.bucketBy(buckets, key).saveAsTable(entry, format="parquet", path=shared_path(spark, name))
+    stored = spark.table(entry)
+    spark.sql(f"DROP TABLE {entry}")  # forgets the name; the files stay, as they do for any table with a path
+    return stored
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
