@@ -29,7 +29,7 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 #: Python counts \x1c to \x1f as white space, the vocabulary's pattern does not.
 WORD = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|\s+")
 SPACE_AFTER_SPACE = re.compile(r"\s ")
-CHUNK_WORDS, CHUNK_DISTINCT = 8_000_000, 1_000_000
+CHUNK_WORDS, CHUNK_DISTINCT = 3_000_000, 500_000
 LEVEL = 3
 
 
@@ -178,12 +178,14 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], key: str = "doc_id") -> Dat
         numbers = np.concatenate(none + [np.cumsum(expand(x), dtype=np.int64) for x in words["numbers"].to_pylist()]).astype(np.int64)
         counts = np.concatenate(none + [expand(x) for x in words["counts"].to_pylist()])
         ids = np.concatenate(none + [expand(x) for x in words["ids"].to_pylist()])
-        start, count = np.zeros(len(numbers), np.int64), np.zeros(len(numbers), np.int64)
+        start, count = np.zeros(len(numbers), np.int32), np.zeros(len(numbers), np.int32)
         count[numbers], start[numbers] = counts, np.cumsum(counts, dtype=np.int64) - counts
         position = expand(texts["numbers"][0].as_py())
         size = count[position]
-        total = np.concatenate([[0], np.cumsum(size)])
-        out = ids[np.repeat(start[position] - total[:-1], size) + np.arange(total[-1])]
+        total = np.concatenate([[0], np.cumsum(size, dtype=np.int64)])
+        source = np.repeat((start[position] - total[:-1]).astype(np.int32), size)
+        source += np.arange(total[-1], dtype=np.int32)
+        out = ids[source].view(np.int32)
         bounds = total[np.concatenate([[0], np.cumsum(texts["counts"][0].as_py(), dtype=np.int64)])]
         return pa.table({key: texts["keys"].combine_chunks()[0].values, "ids": pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(out, pa.int32()))})
 
