@@ -159,10 +159,10 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], key: str = "doc_id") -> Dat
                 words = [text[low:high] for low, high in zip([0, *ends], ends)]
                 for word in words:
                     if word not in known:
-                        known[word] = encoder.encode_ordinary(word)
+                        known[word] = np.array(encoder.encode_ordinary(word), "<u4").tobytes()
                 found = [known[word] for word in words]
-                counts.append(squeeze(np.fromiter(map(len, found), np.uint32, len(found))))
-                ids.append(squeeze(np.array([i for own in found for i in own], np.uint32)))
+                counts.append(squeeze(np.fromiter(map(len, found), np.uint32, len(found)) // 4))
+                ids.append(squeeze(np.frombuffer(b"".join(found), "<u4")))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("chunk"), batch.column("numbers"), pa.array(counts, pa.binary()), pa.array(ids, pa.binary())],
                 names=["chunk", "numbers", "counts", "ids"],
