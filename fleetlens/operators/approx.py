@@ -35,8 +35,8 @@ def misra_gries(k: int, n: int = TOP_PAIRS):
         for pdf in batches:
             if pdf.empty:
                 continue
-            # A null longitude becomes +inf (never produced by decoding) so it can be a key.
-            pdf = pdf.assign(longitude=pdf["longitude"].fillna(math.inf))
+            # A null coordinate becomes +inf (never produced by decoding) so it can be a key.
+            pdf = pdf.fillna({"latitude": math.inf, "longitude": math.inf})
             batch = pdf.groupby(pair, sort=False).size().astype("int64")
             summary = batch if summary is None else summary.add(batch, fill_value=0).astype("int64")
             if len(summary) > k:
@@ -52,7 +52,8 @@ def misra_gries(k: int, n: int = TOP_PAIRS):
         if summary is not None and len(summary):
             out = summary.rename("freq").reset_index()
             out.columns = pair + ["freq"]
-            out["longitude"] = out["longitude"].where(out["longitude"] != math.inf, None)
+            for name in ("latitude", "longitude"):
+                out[name] = out[name].where(out[name] != math.inf, None)
             yield out
 
     return summarize
@@ -74,7 +75,7 @@ def top_locations_approx(
     estimates are tighter, with memory still fixed (about a megabyte per task).
     """
     k = max(counters or int(math.ceil(10.0 / epsilon)), int(math.ceil(1.0 / epsilon)), n)
-    capped = speed_cap(readings, max_speed).where(F.col("latitude").isNotNull())
+    capped = speed_cap(readings, max_speed)
     pairs = capped.select(
         tumbling(time_col, window).alias("w"),
         snap_half_up(F.col("latitude"), decimals).alias("latitude"),

@@ -116,17 +116,6 @@ def render_ranked(ranked: DataFrame) -> DataFrame:
     return grouped.select("start", "end", "id", top_list_text(F.col("items")).alias("latitude_longitude_count"))
 
 
-def top_cells_in_group(cell_counts: DataFrame, group: list[Column | str], n: int = TOP_CELLS) -> DataFrame:
-    """Top ``n`` cells per group as an ``items`` array, by aggregation (usable on streams,
-    where ranking windows are not).
-
-    Collects one small struct per cell of the group (a vehicle's or a window's cells are
-    bounded by the grid), sorts by (-freq, latitude, longitude) and keeps the first ``n``.
-    """
-    keyed = F.struct((-F.col("freq")).alias("neg_freq"), "latitude", "longitude", "freq")
-    return cell_counts.groupBy(*group).agg(F.slice(F.array_sort(F.collect_list(keyed)), 1, n).alias("items"))
-
-
 def vehicle_top_locations_text(
     readings: DataFrame, time_col: str | Column = "ingest_ts", window: str = "30 seconds", n: int = TOP_CELLS
 ) -> DataFrame:

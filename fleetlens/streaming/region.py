@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -9,8 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fleetlens.functions.geo import Box
 from fleetlens.operators import locations, region
-from fleetlens.operators.vehicle import top_cells_in_group
-from fleetlens.operators.windows import flatten_window, tumbling
+from fleetlens.operators.windows import flatten_window
 from fleetlens.schema import REGION_STATS, TOP_LOCATIONS
 from fleetlens.sinks.console import show_batch
 from fleetlens.sinks.keyed_table import KeyedTable
@@ -43,8 +44,11 @@ def top_locations_table(spark, path: str) -> KeyedTable:
     return KeyedTable(spark, path, TOP_LOCATIONS, ("start", "end", "latitude", "longitude"))
 
 
-def _writer(table: KeyedTable, settings: StreamSettings):
+def _writer(
+    table: KeyedTable, settings: StreamSettings, prepare: Callable[[DataFrame], DataFrame] = lambda batch: batch
+):
     def on_batch(batch: DataFrame, batch_id: int) -> None:
+        batch = prepare(batch)
         if settings.show:
             batch = batch.persist()
             show_batch(batch, batch_id)
@@ -123,21 +127,10 @@ def top_locations_bounded_stream(
 ) -> StreamingQuery:
     """Bounded-state busiest locations: each closed window's top ``n`` appended once.
 
-    Two chained aggregations in ``append`` mode: cell counts per window, then the top
-    ``n`` cells of each closed window (the same window, regrouped on its event time).
-    Closed windows free their state.  The overall top ``n`` is read from the appended
+    A window's cell counts leave the state in ``append`` mode when it closes, all in one batch,
+    which ranks them and keeps the top ``n``.  The overall top ``n`` is read from the appended
     table with :func:`fleetlens.operators.locations.top_of_window_tops`.
     """
     readings = watermarked_lenient_stream(envelope, delay)
-    counts = locations.location_counts(readings)
-    same_window = tumbling(F.window_time("window"), "10 seconds").alias("window")
-    tops = top_cells_in_group(counts, [same_window], n)
-    ranked = tops.select(*flatten_window(), F.posexplode("items").alias("pos", "item")).select(
-        "start",
-        "end",
-        (F.col("pos") + 1).cast("long").alias("rank"),
-        F.col("item.latitude").alias("latitude"),
-        F.col("item.longitude").alias("longitude"),
-        F.col("item.freq").alias("freq"),
-    )
-    return start(ranked, "append", _writer(table, settings), settings)
+    freq = locations.location_freq(readings)
+    return start(freq, "append", _writer(table, settings, lambda b: locations.top_locations_per_window(b, n)), settings)

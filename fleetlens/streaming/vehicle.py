@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetlens.operators import vehicle
-from fleetlens.operators.windows import flatten_window, tumbling
+from fleetlens.operators.windows import flatten_window
 from fleetlens.schema import VEHICLE_STATS, VEHICLE_TOP_TEXT
 from fleetlens.sinks.console import show_batch
 from fleetlens.sinks.keyed_table import KeyedTable
@@ -46,9 +48,11 @@ def text_set_table(spark, path: str) -> KeyedTable:
     return KeyedTable(spark, path, TEXT_SET_SCHEMA, ("latitude_longitude_count",))
 
 
-def _fan_out(tables: list[KeyedTable], settings: StreamSettings):
+def _fan_out(
+    tables: list[KeyedTable], settings: StreamSettings, prepare: Callable[[DataFrame], DataFrame] = lambda batch: batch
+):
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        batch = prepare(batch).persist()
         if settings.show:
             show_batch(batch, batch_id)
         for t in tables:
@@ -92,12 +96,9 @@ def vehicle_speed_update_stream(
     return start(rows, "update", _fan_out([table], settings), settings)
 
 
-def _top_cells_text(cell_counts: DataFrame, n: int, window: str) -> DataFrame:
-    same_window = tumbling(F.window_time("window"), window).alias("window")
-    tops = vehicle.top_cells_in_group(cell_counts, [same_window, "id"], n)
-    return tops.select(
-        *flatten_window(), "id", vehicle.top_list_text(F.col("items")).alias("latitude_longitude_count")
-    )
+def _top_texts(n: int) -> Callable[[DataFrame], DataFrame]:
+    """Ranks the cell counts of closed windows; a window's counts all arrive in one batch."""
+    return lambda counts: vehicle.render_ranked(vehicle.rank_vehicle_cells(counts, n))
 
 
 def vehicle_top_locations_stream(
@@ -111,14 +112,13 @@ def vehicle_top_locations_stream(
 ) -> StreamingQuery:
     """Each vehicle's top ``n`` cells per window, emitted once per closed window as text.
 
-    Chained aggregations in ``append`` mode: counts per (window, id, cell), then per
-    (window, id) the first ``n`` cells by (-freq, latitude, longitude).  Texts go to the
-    emitted table and to the one-column text set.
+    Counts per (window, id, cell) leave the state in ``append`` mode when their window closes; the
+    batch that receives them keeps the first ``n`` cells of each (window, id) by (-freq, latitude,
+    longitude).  Texts go to the emitted table and to the one-column text set.
     """
     readings = watermarked_strict_stream(envelope, delay)
-    counts = vehicle.vehicle_cell_counts(readings, window=window)
-    rows = _top_cells_text(counts, n, window)
-    return start(rows, "append", _fan_out([emitted, texts], settings), settings)
+    counts = vehicle.vehicle_cell_freq(readings, window=window)
+    return start(counts, "append", _fan_out([emitted, texts], settings, _top_texts(n)), settings)
 
 
 def arrival_time() -> Column:
@@ -142,17 +142,16 @@ def processing_time_streams(
     only moves forward; a watermark ``delay`` on it frees each window's state once the
     clock passes its end by the delay, and copies of a record arriving within the delay
     count once.  Statistics run in ``update`` mode (every batch upserts the windows it
-    touched, so a window is visible while it is open); top cells need two chained
-    aggregations and run in ``append`` mode, one text per closed window.
+    touched, so a window is visible while it is open); top cells run in ``append`` mode,
+    one text per closed window.
     """
     timed = topic_records(envelope).withColumn("arrival_ts", arrival_time()).withWatermark("arrival_ts", delay)
     flagged = strict_flagged(timed, flag="__ok").dropDuplicatesWithinWatermark(["partition", "offset"])
     stamped = flagged.where(F.col("__ok")).drop("__ok")
     stats = vehicle.vehicle_speed_windows(stamped, time_col="arrival_ts")
     stats_rows = stats.select(*flatten_window(), *vehicle.VEHICLE_COLUMNS[2:])
-    counts = vehicle.vehicle_cell_counts(stamped, time_col="arrival_ts")
-    text_rows = _top_cells_text(counts, n, "30 seconds")
+    counts = vehicle.vehicle_cell_freq(stamped, time_col="arrival_ts")
     return [
         start(stats_rows, "update", _fan_out([stats_table], stats_settings), stats_settings),
-        start(text_rows, "append", _fan_out([text_table], text_settings), text_settings),
+        start(counts, "append", _fan_out([text_table], text_settings, _top_texts(n)), text_settings),
     ]
