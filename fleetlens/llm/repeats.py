@@ -24,8 +24,8 @@ from fleetlens.llm.tables import written
 from fleetlens.llm.words import NOT_SPACE, mixed, pieces, powers, runs, slices, texts_of
 
 ANCHOR_WORDS = 8
-#: The table of repeated anchors has 2**FILTER_BITS bits (16 MB) at any corpus size.  When it fills up,
-#: more windows are compared, and the result stays the same.
+#: The tables of repeated anchors and of texts with repeats have 2**FILTER_BITS bits (16 MB) at any corpus
+#: size.  When they fill up, more windows are compared and more texts joined; the result stays the same.
 FILTER_BITS = 27
 NONE = np.uint64(2**64 - 1)
 
@@ -68,6 +68,18 @@ class Windows:
         return np.unique(self.grams[serves], return_counts=True)
 
 
+def word_of(key: str) -> Column:
+    """Which word of a table of 2**FILTER_BITS bits has the bit of a hash."""
+    return F.expr(f"shiftright({key} & {(1 << FILTER_BITS) - 1}, 6)")
+
+
+def bits_of(hashes: DataFrame, key: str) -> DataFrame:
+    """``word, bits``: the words of that table with a bit set, at most 2**(FILTER_BITS - 6) rows."""
+    return hashes.groupBy(word_of(key).alias("word")).agg(
+        F.expr(f"bit_or(shiftleft(1L, cast({key} & 63 as int)))").alias("bits")
+    )
+
+
 def repeated_anchors(texts: DataFrame, length: int) -> np.ndarray:
     """Bits set for the anchors that occur in more than one place of the corpus."""
 
@@ -78,10 +90,7 @@ def repeated_anchors(texts: DataFrame, length: int) -> np.ndarray:
 
     places = texts.select("text").mapInArrow(run, "anchor long, places long")
     repeated = places.groupBy("anchor").agg(F.sum("places").alias("places")).where("places > 1")
-    words = repeated.groupBy(F.expr(f"shiftright(anchor & {(1 << FILTER_BITS) - 1}, 6)").alias("word")).agg(
-        F.expr("bit_or(shiftleft(1L, cast(anchor & 63 as int)))").alias("bits")
-    )
-    table, found = np.zeros(1 << (FILTER_BITS - 6), np.uint64), words.toArrow()
+    table, found = np.zeros(1 << (FILTER_BITS - 6), np.uint64), bits_of(repeated, "anchor").toArrow()
     table[found["word"].to_numpy()] = found["bits"].to_numpy().view(np.uint64)
     return table
 
@@ -124,7 +133,7 @@ def candidate_segments(texts: DataFrame, length: int, anchors: Broadcast) -> Dat
 def repeated_windows(texts: DataFrame, length: int) -> DataFrame:
     """``text_a, text_b, starts``: for each different text, the first words of its repeated windows."""
     anchors = texts.sparkSession.sparkContext.broadcast(repeated_anchors(texts, length))
-    places = written(candidate_segments(texts, length, anchors), "segments")
+    places = candidate_segments(texts, length, anchors)
     segment = ["anchor", "segment"]
     single = places.groupBy(*segment).agg(F.count("*").alias("copies"), F.first("windows").alias("windows"))
     each = single.select(*segment, "copies", F.posexplode("windows").alias("at", "window"))
@@ -153,8 +162,13 @@ def remove_repeats(docs: DataFrame, length: int = 35, keep_spacing: bool = True)
     docs = docs.drop("n_words", "n_removed")
     result = StructType([*docs.schema.fields, StructField("n_words", LongType()), StructField("n_removed", LongType())])
     arrow = to_arrow_schema(result)
-    spans = repeated_windows(docs, length).toDF("__a", "__b", "__starts")
-    joined = docs.select("*", *text_keys("__a", "__b")).join(spans, ["__a", "__b"], "left").select(*docs.columns, "__starts")
+    spans = written(repeated_windows(docs, length).toDF("__a", "__b", "__starts"), "repeats")
+    # Only texts that may have repeats are shuffled to meet them.
+    bits = F.broadcast(bits_of(spans, "__a").toDF("__word", "__bits"))
+    keyed = docs.select("*", *text_keys("__a", "__b")).join(bits, word_of("__a") == F.col("__word"), "left")
+    found = F.expr("coalesce(shiftright(__bits, cast(__a & 63 as int)) & 1, 0) = 1")
+    shared = keyed.where(found).join(spans, ["__a", "__b"], "left").select(*docs.columns, "__starts")
+    joined = shared.union(keyed.where(~found).select(*docs.columns, F.lit(None).cast("array<int>")))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
