@@ -30,6 +30,8 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 WORD = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|\s+")
 SPACE_AFTER_SPACE = re.compile(r"\s ")
 CHUNK_WORDS, CHUNK_DISTINCT = 3_000_000, 500_000
+#: Texts are put together in slices of about this many words; a longer text stays whole.
+SLICE_WORDS = 250_000
 LEVEL = 3
 
 
@@ -180,14 +182,20 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], key: str = "doc_id") -> Dat
         ids = np.concatenate(none + [expand(x) for x in words["ids"].to_pylist()])
         start, count = np.zeros(len(numbers), np.int32), np.zeros(len(numbers), np.int32)
         count[numbers], start[numbers] = counts, np.cumsum(counts, dtype=np.int64) - counts
-        position = expand(texts["numbers"][0].as_py())
-        size = count[position]
-        total = np.concatenate([[0], np.cumsum(size, dtype=np.int64)])
-        source = np.repeat((start[position] - total[:-1]).astype(np.int32), size)
-        source += np.arange(total[-1], dtype=np.int32)
-        out = ids[source].view(np.int32)
-        bounds = total[np.concatenate([[0], np.cumsum(texts["counts"][0].as_py(), dtype=np.int64)])]
-        return pa.table({key: texts["keys"].combine_chunks()[0].values, "ids": pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(out, pa.int32()))})
+        positions, keys = expand(texts["numbers"][0].as_py()), texts["keys"].combine_chunks()[0].values
+        ends = np.concatenate([[0], np.cumsum(texts["counts"][0].as_py(), dtype=np.int64)])
+        cuts = [0, *(np.flatnonzero(np.diff(ends[1:] // SLICE_WORDS)) + 1).tolist(), len(keys)]
+        done = []
+        for low, high in zip(cuts, cuts[1:]):
+            position = positions[ends[low] : ends[high]]
+            size = count[position]
+            total = np.concatenate([[0], np.cumsum(size, dtype=np.int64)])
+            source = np.repeat((start[position] - total[:-1]).astype(np.int32), size)
+            source += np.arange(total[-1], dtype=np.int32)
+            bounds = total[ends[low : high + 1] - ends[low]]
+            lists = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids[source].view(np.int32)))
+            done.append(pa.table({key: keys[low:high], "ids": lists}))
+        return pa.concat_tables(done)
 
     result = StructType([docs.select(key).schema[0], StructField("ids", ArrayType(IntegerType()))])
     texts = chunks.where("part < 0").select("chunk", "keys", "counts", "numbers")
@@ -205,7 +213,7 @@ def decode(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     result = StructType([*encoded.select(*columns).schema.fields]).add("decoded", "binary")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches, "ids"):
             lists = batch.column("ids")
             counts = lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
             taken = table.take(lists.flatten()).fill_null(b"")
