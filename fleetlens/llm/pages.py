@@ -8,65 +8,136 @@ the host: runs of words that stand on several pages are boilerplate, and blocks
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections import Counter
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Elements whose text never belongs to the main text.
-SKIPPED = set(
-    "script style noscript template head title nav footer aside form button select textarea svg iframe object"
-    " canvas menu dialog".split()
-)
-#: Class, id and role words of elements that hold something else than the main text.
+#: Elements whose text is never shown as text.
+SKIPPED = set("script style noscript template head title button select textarea svg iframe object canvas".split())
+#: Elements, and class, id and role words, that stand beside the main text.
+ASIDE = set("nav footer aside menu dialog".split())
 HINTS = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|banner|cookies?|consent|notice|popup|modal|nav|navbar|navigation|menu|breadcrumbs?"
-    r"|sidebar|footer|header|comments?|disqus|replies|related|share|sharing|social|newsletter|subscribe|promo|widget)(?:$|[\s_-])",
+    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|banner|cookies?|consent|notice|popup|modal|breadcrumbs?"
+    r"|comments?|disqus|replies|related|share|sharing|social|newsletter|subscribe|promo)(?:$|[\s_-])",
     re.IGNORECASE,
 )
-BLOCKS = set(
-    "address article blockquote body center dd details div dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 header hr"
+#: Words that name a part of the layout, or a wrapper of the whole page that has or lacks it ("no-sidebar").
+LAYOUT = re.compile(r"(?:^|[\s_-])(?:nav|navbar|navigation|menu|sidebar|footer|header|widget)(?:$|[\s_-])", re.IGNORECASE)
+HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
+BLOCKS = HEADINGS | SKIPPED | ASIDE | set(
+    "address article blockquote body center dd details div dl dt fieldset figcaption figure form header hr"
     " html li main ol p pre section summary table tbody td tfoot th thead tr ul".split()
-) | SKIPPED
+)
+#: Elements that an end tag, or a start tag that ends others, does not reach out of.
+CELLS = set("table td th caption object template".split())
+#: Start tags that end an open element whose end tag was left out: which, and where the search for it stops.
+ROWS = set("tr tbody thead tfoot".split())
+ENDS = {
+    "li": ({"li"}, CELLS | {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, CELLS | {"dl"}), "dd": ({"dt", "dd"}, CELLS | {"dl"}),
+    "td": ({"td", "th"}, {"table"}), "th": ({"td", "th"}, {"table"}), "tr": ({"tr"}, {"table"}),
+    **{tag: (ROWS - {"tr"}, {"table"}) for tag in ROWS - {"tr"}},
+}
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
 #: A run of this many words on two pages or more is boilerplate; so are whole shorter blocks.
 RUN = 8
 SHARD_PAGES = 512
 
 
+class Element(NamedTuple):
+    tag: str
+    hidden: bool
+    beside: tuple[int, ...]  # the open elements that seem to stand beside the main text
+    articles: tuple[int, ...]
+
+
 class Blocks(HTMLParser):
     """Text blocks of a page, each with whether a declared article holds it."""
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
-        self.blocks: list[tuple[str, bool]] = []
-        self.open: list[tuple[str, bool, bool]] = []  # tag, skipped, in an article
-        self.text: list[str] = []
+        self.open = [Element("", False, (), ())]
+        self.text: list[tuple[str, tuple[int, ...]]] = []
+        self.found: list[tuple[list[tuple[str, tuple[int, ...]]], bool]] = []
+        self.layout: list[bool] = []  # of each element beside the text: a form or part of the layout
+        self.articles: list[tuple[bool, tuple[int, ...]]] = []  # <article> rather than <main>, elements around it
+        self.article_words: list[int] = []
         self.feed(html)
         self.close()
         self.end_block()
+        skipped = self.skipped()
+        texts = [(" ".join("".join(t for t, beside in parts if skipped.isdisjoint(beside)).split()), a) for parts, a in self.found]
+        self.blocks = [(text, article) for text, article in texts if text]
+
+    def skipped(self) -> set[int]:
+        """The elements that do stand beside the main text, rather than around it."""
+        parts = [(len(text.split()), beside) for texts, _ in self.found for text, beside in texts]
+
+        def largest(without: set[int]) -> tuple[int, tuple[int, ...]]:
+            """Words of the largest article, and the elements around it."""
+            known = [(own, words, around) for (own, around), words in zip(self.articles, self.article_words) if words and without.isdisjoint(around)]
+            return max(known, default=(False, 0, ()))[1:]
+
+        def sizes(without: set[int]) -> tuple[int, Counter[int]]:
+            words: Counter[int] = Counter()
+            for n, beside in parts:
+                if without.isdisjoint(beside):
+                    words.update(dict.fromkeys((-1, *beside), n))
+            return words[-1], words
+
+        (_, around), (total, words) = largest(set()), sizes(set())
+        skipped = {i for i, layout in enumerate(self.layout) if not layout and not (i in around and 2 * words[i] > total)}
+        if any(self.layout):
+            (article, around), (total, words) = largest(skipped), sizes(skipped)
+            skipped |= {
+                i for i, layout in enumerate(self.layout)
+                if layout and i not in around and not (2 * words[i] > total and words[i] > 2 * article)
+            }
+        return skipped
 
     def end_block(self) -> None:
-        text = " ".join("".join(self.text).split())
-        if text:
-            self.blocks.append((text, bool(self.open) and self.open[-1][2]))
+        if self.text:
+            self.found.append((self.text, bool(self.open[-1].articles)))
         self.text = []
 
+    def end(self, tags: set[str], within: set[str]) -> None:
+        """End the innermost open element of ``tags``, and all in it, unless one of ``within`` holds it off."""
+        for i in range(len(self.open) - 1, 0, -1):
+            if self.open[i].tag in tags:
+                del self.open[i:]
+                break
+            if self.open[i].tag in within:
+                break
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCKS:
             self.end_block()
+            if tag not in SKIPPED:
+                self.end({"p"}, CELLS)
+            if tag in ENDS:
+                self.end(*ENDS[tag])
+            if tag in HEADINGS and self.open[-1].tag in HEADINGS:
+                self.open.pop()
         elif tag == "br":
-            self.text.append(" ")
+            self.text.append((" ", self.open[-1].beside))
         if tag in VOID:
             return
-        skipped, article = self.open[-1][1:] if self.open else (False, False)
-        hints = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role"))
-        hinted = tag not in ("html", "body", "article", "main") and HINTS.search(hints) is not None
-        hidden = any(k == "hidden" for k, _ in attrs)
-        self.open.append((tag, skipped or tag in SKIPPED or hinted or hidden or tag == "header" and not article, article or tag in ("article", "main")))
+        _, hidden, beside, articles = self.open[-1]
+        declared = tag in ("article", "main")
+        hints = "" if declared or tag in ("html", "body") else " ".join(v or "" for k, v in attrs if k in ("class", "id", "role"))
+        aside = tag in ASIDE or tag == "header" and not articles or HINTS.search(hints) is not None
+        if aside or tag == "form" or LAYOUT.search(hints):
+            beside += (len(self.layout),)
+            self.layout.append(not aside)
+        if declared:
+            articles += (len(self.articles),)
+            self.articles.append((tag == "article", beside))
+            self.article_words.append(0)
+        self.open.append(Element(tag, hidden or tag in SKIPPED or any(k == "hidden" for k, _ in attrs), beside, articles))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -74,14 +145,14 @@ class Blocks(HTMLParser):
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCKS:
             self.end_block()
-        for i in range(len(self.open) - 1, -1, -1):
-            if self.open[i][0] == tag:
-                del self.open[i:]
-                break
+        self.end({tag}, {"table"} if tag in CELLS | ROWS else CELLS if tag in BLOCKS else BLOCKS)
 
     def handle_data(self, data: str) -> None:
-        if not (self.open and self.open[-1][1]):
-            self.text.append(data)
+        top = self.open[-1]
+        if not top.hidden:
+            self.text.append((data, top.beside))
+            for article in top.articles:
+                self.article_words[article] += len(data.split())
 
 
 def repeated_runs(tokens: np.ndarray, page: np.ndarray, length: int) -> np.ndarray:

@@ -81,3 +81,17 @@ def test_pipeline_keeps_the_document_columns_until_it_packs(spark):
         assert docs.columns == columns
     packed = corpus_pipeline.STAGES[-1][1](spark, docs, "")
     assert {"doc_id", "ids", "sequence_id", "offset"} <= set(packed.columns) and packed.count() > 0
+
+
+def test_wrappers_and_omitted_end_tags_do_not_hide_the_text():
+    story = "<p>The whole story of the page stands in these words</p>"
+    text = "The whole story of the page stands in these words"
+
+    def found(body):
+        return [text for text, _ in pages.Blocks(page(body)).blocks]
+
+    assert found(f"<form><div class=sidebar>Links</div>{story}</form>") == [text]
+    assert found(f"<div class='no-sidebar'><article>{story}</article></div><div class=sidebar>Links</div>") == [text]
+    assert found(f"<div class='with-sidebar'>{story}</div><div class=related><article>Other</article></div>") == [text]
+    assert found(f"<p class=share>Share{story}<ul><li class=ad>Buy<li>one</ul>") == [text, "one"]
+    assert found(f"<table><tr><td class=menu>Home<td>{story}</table>") == [text]
