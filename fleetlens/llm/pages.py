@@ -43,8 +43,10 @@ ENDS = {
     **{tag: (ROWS - {"tr"}, {"table"}) for tag in ROWS - {"tr"}},
 }
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
-#: A run of this many words on two pages or more is boilerplate; so are whole shorter blocks.
+#: A run of this many words on two different pages or more is boilerplate.
 RUN = 8
+#: A whole shorter block is boilerplate on this many different pages, if they are half of the host's or more.
+SHORT_PAGES = 3
 SHARD_PAGES = 512
 
 
@@ -182,8 +184,9 @@ def repeated_runs(tokens: np.ndarray, page: np.ndarray, length: int) -> np.ndarr
 
 
 def main_texts(pages: list[str | None]) -> list[str]:
-    """The main text of each of some pages of one host."""
-    parsed = [Blocks(html or "").blocks for html in pages]
+    """The main text of each of some pages of one host; pages of equal blocks count as one."""
+    contents = [tuple(Blocks(html or "").blocks) for html in pages]
+    parsed = list(dict.fromkeys(contents))
     loose = [(p, text) for p, blocks in enumerate(parsed) if not any(a for _, a in blocks) for text, _ in blocks]
     kept = [[text for text, article in blocks if article] for blocks in parsed]
     if loose:
@@ -199,9 +202,10 @@ def main_texts(pages: list[str | None]) -> list[str]:
         for p, text in loose:
             on.setdefault(text, set()).add(p)
         for (p, text), low, high in zip(loose, bounds, bounds[1:]):
-            if not (covered[low:high].all() or high - low < RUN and len(on[text]) > 1):
+            if not (covered[low:high].all() or high - low < RUN and len(on[text]) >= max(SHORT_PAGES, len(parsed) / 2)):
                 kept[p].append(text)
-    return ["\n\n".join(texts) for texts in kept]
+    texts = {content: "\n\n".join(own) for content, own in zip(parsed, kept)}
+    return [texts[content] for content in contents]
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

@@ -95,3 +95,15 @@ def test_wrappers_and_omitted_end_tags_do_not_hide_the_text():
     assert found(f"<div class='with-sidebar'>{story}</div><div class=related><article>Other</article></div>") == [text]
     assert found(f"<p class=share>Share{story}<ul><li class=ad>Buy<li>one</ul>") == [text, "one"]
     assert found(f"<table><tr><td class=menu>Home<td>{story}</table>") == [text]
+
+
+def main_texts(spark, rows):
+    found = pages.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    return {r["page_id"]: r["text"] for r in found.collect()}
+
+
+def test_copies_of_a_page_are_one_page(spark):
+    words = " ".join(f"w{i}" for i in range(20))
+    rows = [(1, "http://a.org/a", page(f"<p>{words}</p><h2>Overview</h2>")), (2, "http://a.org/a?utm_source=feed", page(f"<p>{words}</p><h2>Overview</h2><script>2</script>"))]
+    rows.append((3, "http://a.org/b", page("<h2>Overview</h2><p>another text</p>")))
+    assert main_texts(spark, rows) == {1: f"{words}\n\nOverview", 2: f"{words}\n\nOverview", 3: "Overview\n\nanother text"}
