@@ -1,14 +1,16 @@
 """Main text of web pages, told from boilerplate by markup and by what a host's pages repeat.
 
 Pages are cut into text blocks.  Blocks in menus, footers, forms and the like go, and blocks in a declared
-article stay.  What pages declare as neither is judged by a suffix array over the words of many pages of
-the host: runs of words that stand on several pages are boilerplate, and blocks they cover go.
+article stay.  What pages declare as neither is compared over all pages of the host: runs of words that
+stand on several pages are boilerplate, and blocks they cover go.
 """
 
 from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Iterator
+from hashlib import blake2b
 from html.parser import HTMLParser
 from typing import NamedTuple
 
@@ -17,6 +19,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetlens.llm.repeats import Windows, bit_table, bits_of, may_be_in, word_of
+from fleetlens.llm.tables import written
+from fleetlens.llm.words import mixed, slices
+
 #: Elements whose text is never shown as text.
 SKIPPED = set("script style noscript template head title button select textarea svg iframe object canvas".split())
 #: Elements, and class, id and role words, that stand beside the main text.
@@ -47,7 +53,10 @@ VOID = set("area base br col embed hr img input link meta source track wbr".spli
 RUN = 8
 #: A whole shorter block is boilerplate on this many different pages, if they are half of the host's or more.
 SHORT_PAGES = 3
-SHARD_PAGES = 512
+#: Runs are looked up by the least hash among their runs of this many words.
+ANCHOR_WORDS = 4
+#: Kinds of hashes: of runs, of short blocks, and of hosts, one for each page.
+RUNS, SHORT, PAGES = range(3)
 
 
 class Element(NamedTuple):
@@ -183,47 +192,104 @@ def repeated_runs(tokens: np.ndarray, page: np.ndarray, length: int) -> np.ndarr
     return np.cumsum(change[:-1]) > 0
 
 
-def main_texts(pages: list[str | None]) -> list[str]:
-    """The main text of each of some pages of one host; pages of equal blocks count as one."""
-    contents = [tuple(Blocks(html or "").blocks) for html in pages]
-    parsed = list(dict.fromkeys(contents))
-    loose = [(p, text) for p, blocks in enumerate(parsed) if not any(a for _, a in blocks) for text, _ in blocks]
-    kept = [[text for text, article in blocks if article] for blocks in parsed]
-    if loose:
-        words: dict[str, int] = {}
-        tokens, page, bounds = [], [], [0]
-        for p, text in loose:
-            own = [words.setdefault(w, len(words)) for w in text.split()]
-            tokens += own
-            page += [p] * len(own)
-            bounds.append(len(tokens))
-        covered = repeated_runs(np.array(tokens), np.array(page), RUN)
-        on: dict[str, set[int]] = {}
-        for p, text in loose:
-            on.setdefault(text, set()).add(p)
-        for (p, text), low, high in zip(loose, bounds, bounds[1:]):
-            if not (covered[low:high].all() or high - low < RUN and len(on[text]) >= max(SHORT_PAGES, len(parsed) / 2)):
-                kept[p].append(text)
-    texts = {content: "\n\n".join(own) for content, own in zip(parsed, kept)}
-    return [texts[content] for content in contents]
+def hashed(text: str) -> int:
+    return int.from_bytes(blake2b(text.encode(), digest_size=8).digest(), "little")
+
+
+class Contents:
+    """The blocks of some pages, and hashes of what may be boilerplate, which differ between hosts."""
+
+    def __init__(self, batch: pa.RecordBatch):
+        self.blocks = [Blocks(html or "").blocks for html in batch.column("html").to_pylist()]
+        self.host = batch.column("host").to_numpy().view(np.uint64)
+        judged = [[] if any(article for _, article in blocks) else blocks for blocks in self.blocks]
+        windows = Windows(pa.array([" ".join(text for text, _ in blocks) for blocks in judged], pa.string()), RUN, ANCHOR_WORDS)
+        self.bounds = np.searchsorted(windows.words.row, np.arange(batch.num_rows + 1))
+        self.start, self.row = windows.start, windows.words.row[windows.start]
+        self.anchor, self.run = mixed(windows.anchor ^ self.host[self.row]), mixed(windows.hash ^ self.host[self.row])
+        short = [(i, hashed(text)) for i, blocks in enumerate(judged) for text, _ in blocks if text.count(" ") < RUN - 1]
+        self.short_row = np.array([i for i, _ in short], np.int64)
+        self.short = mixed(np.array([h for _, h in short], np.uint64) ^ self.host[self.short_row])
+
+    def pages(self) -> np.ndarray:
+        """A hash of each page's blocks, equal for copies."""
+        return np.array([hashed("\n".join(f"{article:d}{text}" for text, article in blocks)) for blocks in self.blocks], np.uint64)
+
+    def main_text(self, i: int, repeated: np.ndarray) -> str:
+        """The text of page ``i`` without the blocks that the ``repeated`` runs and short blocks cover."""
+        if any(article for _, article in self.blocks[i]):
+            return "\n\n".join(text for text, article in self.blocks[i] if article)
+        low, high = np.searchsorted(self.row, [i, i + 1])
+        first = self.start[low:high][np.isin(self.run[low:high], repeated)] - self.bounds[i]
+        size = self.bounds[i + 1] - self.bounds[i] + 1
+        covered = np.cumsum(np.bincount(first, minlength=size) - np.bincount(first + RUN, minlength=size)) > 0
+        short, at, kept = iter(np.isin(self.short[self.short_row == i], repeated)), 0, []
+        for text, _ in self.blocks[i]:
+            words = text.count(" ") + 1
+            alone = words < RUN and next(short)
+            if not (alone or covered[at : at + words].all()):
+                kept.append(text)
+            at += words
+        return "\n\n".join(kept)
+
+
+def repeated_on_hosts(hosted: DataFrame) -> DataFrame:
+    """``page, repeated``: hashes of the boilerplate runs and short blocks of each page that has any."""
+
+    def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "html"):
+            found = Contents(batch)
+            new = np.flatnonzero((np.diff(found.anchor, prepend=np.uint64(0)) != 0) | (np.diff(found.row, prepend=-1) != 0))
+            keys, rows = np.append(found.anchor[new], found.short), np.append(found.row[new], found.short_row)
+            # Half of the hash is enough to tell apart the pages that share an anchor.
+            content = found.pages().view(np.int64).astype(np.int32)[rows]
+            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(content)], names=["anchor", "content"])
+
+    pages = hosted.select("html", "host").mapInArrow(anchors, "anchor long, content int").groupBy("anchor")
+    several = pages.agg(F.min("content").alias("low"), F.max("content").alias("high")).where("low < high")
+    table = hosted.sparkSession.sparkContext.broadcast(bit_table(several, "anchor"))
+
+    def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "html"):
+            found = Contents(batch)
+            run, short = may_be_in(table.value, found.anchor), may_be_in(table.value, found.short)
+            every = np.arange(batch.num_rows)
+            rows = np.concatenate([found.row[run], found.short_row[short], every])
+            keys = np.concatenate([found.run[run], found.short[short], found.host])
+            kind = np.repeat(np.array([RUNS, SHORT, PAGES], np.int8), [len(run), len(short), len(every)])
+            arrays = [keys.view(np.int64), kind, found.host.view(np.int64)[rows], found.pages().view(np.int64)[rows]]
+            yield pa.RecordBatch.from_arrays([*map(pa.array, arrays), batch.column("page").take(pa.array(rows))], names=["key", "kind", "host", "content", "page"])
+
+    found = hosted.select("html", "host", "page").mapInArrow(candidates, "key long, kind byte, host long, content long, page long")
+    places = written(found, "page-runs")
+    counts = places.select("key", "kind", "host", "content").distinct().groupBy("key", "kind", "host").agg(F.count("*").alias("n"))
+    totals = counts.where(F.col("kind") == PAGES).select("host", F.col("n").alias("total"))
+    short = counts.where((F.col("kind") == SHORT) & (F.col("n") >= SHORT_PAGES)).join(totals, "host").where("2 * n >= total")
+    repeated = counts.where((F.col("kind") == RUNS) & (F.col("n") > 1)).select("key").union(short.select("key"))
+    return places.where(F.col("kind") != PAGES).select("key", "page").distinct().join(repeated, "key").groupBy("page").agg(F.collect_list("key").alias("repeated"))
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """``page_id, url, text`` for every row of ``pages`` (``page_id, url, html``).
 
-    A host's pages are spread by hash over shards of about SHARD_PAGES, so a host of any size takes many
-    tasks, each holding pages enough to show what the host repeats.  A null or empty page gives an empty
-    text; pages without a host are judged together; repeated rows stay, and do not make a text
-    boilerplate when the page declares its article.
+    What a host repeats is counted over all its different pages, so a host of any size takes many tasks,
+    and copies of a page all get the same text.  A null or empty page gives an empty text; pages without a
+    host are judged together; repeated rows stay.
     """
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/:?#]*)", 1)), F.lit(""))
-    hosted = pages.select("page_id", "url", "html", host.alias("host"))
-    shards = hosted.groupBy("host").agg(F.ceil(F.count("*") / SHARD_PAGES).alias("shards"))
-    sharded = hosted.join(shards, "host").withColumn("shard", F.pmod(F.xxhash64("page_id", "url"), F.col("shards")))
+    hosted = pages.select("page_id", "url", "html", F.xxhash64(host).alias("host")).withColumn("page", F.xxhash64("host", "html"))
+    repeated = written(repeated_on_hosts(hosted), "page-repeats")
+    # Only pages that may have repeats are shuffled to meet them.
+    bits = F.broadcast(bits_of(repeated, "page").toDF("word", "bits"))
+    keyed = hosted.join(bits, word_of("page") == F.col("word"), "left")
+    some = F.expr("coalesce(shiftright(bits, cast(page & 63 as int)) & 1, 0) = 1")
+    joined = keyed.where(some).join(repeated, "page", "left").select(*hosted.columns, "repeated")
+    joined = joined.union(keyed.where(~some).select(*hosted.columns, F.lit(None).cast("array<long>")))
 
-    def run(shard: pa.Table) -> pa.Table:
-        texts = main_texts(shard["html"].to_pylist())
-        return pa.table({"page_id": shard["page_id"], "url": shard["url"], "text": pa.array(texts, pa.string())})
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "html"):
+            found = Contents(batch)
+            texts = [found.main_text(i, np.array(keys or [], np.int64).view(np.uint64)) for i, keys in enumerate(batch.column("repeated").to_pylist())]
+            yield pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string())], names=["page_id", "url", "text"])
 
-    result = pages.select("page_id", "url").schema.add("text", "string")
-    return sharded.select("page_id", "url", "html", "host", "shard").groupBy("host", "shard").applyInArrow(run, result)
+    return joined.mapInArrow(run, pages.select("page_id", "url").schema.add("text", "string"))

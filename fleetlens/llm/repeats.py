@@ -47,12 +47,12 @@ def sliding(values: np.ndarray, width: int, best: np.ufunc) -> np.ndarray:
 class Windows:
     """The windows of the texts of a column, with their anchors."""
 
-    def __init__(self, column: pa.Array, length: int):
+    def __init__(self, column: pa.Array, length: int, anchor_words: int = ANCHOR_WORDS):
         self.words = pieces(texts_of(column), NOT_SPACE)
         self.start, self.hash = self.words.runs(length)
-        width, count = length - ANCHOR_WORDS + 1, len(self.words)
+        width, count = length - anchor_words + 1, len(self.words)
         self.grams = np.full(count, NONE)
-        first, hashes = runs(self.words.hash, self.words.row, ANCHOR_WORDS)
+        first, hashes = runs(self.words.hash, self.words.row, anchor_words)
         self.grams[first] = hashes
         least = sliding(self.grams, width, np.minimum) if len(self.start) else self.grams[:0]
         self.anchor = least[self.start]
@@ -80,6 +80,19 @@ def bits_of(hashes: DataFrame, key: str) -> DataFrame:
     )
 
 
+def bit_table(hashes: DataFrame, key: str) -> np.ndarray:
+    """That table as an array."""
+    table, found = np.zeros(1 << (FILTER_BITS - 6), np.uint64), bits_of(hashes, key).toArrow()
+    table[found["word"].to_numpy()] = found["bits"].to_numpy().view(np.uint64)
+    return table
+
+
+def may_be_in(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Places of the hashes whose bit is set."""
+    bit = hashes & np.uint64((1 << FILTER_BITS) - 1)
+    return np.flatnonzero(table[bit >> np.uint64(6)] >> (bit & np.uint64(63)) & np.uint64(1))
+
+
 def repeated_anchors(texts: DataFrame, length: int) -> np.ndarray:
     """Bits set for the anchors that occur in more than one place of the corpus."""
 
@@ -89,10 +102,7 @@ def repeated_anchors(texts: DataFrame, length: int) -> np.ndarray:
             yield pa.RecordBatch.from_arrays([pa.array(anchor.view(np.int64)), pa.array(count)], names=["anchor", "places"])
 
     places = texts.select("text").mapInArrow(run, "anchor long, places long")
-    repeated = places.groupBy("anchor").agg(F.sum("places").alias("places")).where("places > 1")
-    table, found = np.zeros(1 << (FILTER_BITS - 6), np.uint64), bits_of(repeated, "anchor").toArrow()
-    table[found["word"].to_numpy()] = found["bits"].to_numpy().view(np.uint64)
-    return table
+    return bit_table(places.groupBy("anchor").agg(F.sum("places").alias("places")).where("places > 1"), "anchor")
 
 
 def candidate_segments(texts: DataFrame, length: int, anchors: Broadcast) -> DataFrame:
@@ -103,8 +113,7 @@ def candidate_segments(texts: DataFrame, length: int, anchors: Broadcast) -> Dat
         table = anchors.value
         for batch in slices(batches):
             found = Windows(batch.column("text"), length)
-            bit = found.anchor & np.uint64((1 << FILTER_BITS) - 1)
-            hit = np.flatnonzero(table[bit >> np.uint64(6)] >> (bit & np.uint64(63)) & np.uint64(1))
+            hit = may_be_in(table, found.anchor)
             if not len(hit):
                 continue
             start, anchor = found.start[hit], found.anchor[hit]

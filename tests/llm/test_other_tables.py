@@ -107,3 +107,9 @@ def test_copies_of_a_page_are_one_page(spark):
     rows = [(1, "http://a.org/a", page(f"<p>{words}</p><h2>Overview</h2>")), (2, "http://a.org/a?utm_source=feed", page(f"<p>{words}</p><h2>Overview</h2><script>2</script>"))]
     rows.append((3, "http://a.org/b", page("<h2>Overview</h2><p>another text</p>")))
     assert main_texts(spark, rows) == {1: f"{words}\n\nOverview", 2: f"{words}\n\nOverview", 3: "Overview\n\nanother text"}
+
+
+def test_boilerplate_on_two_pages_of_a_large_host_goes(spark):
+    notice = "<p>this notice of ten words stands on two pages only</p>"
+    rows = [(i, f"http://a.org/{i}", page(f"<p>text {i} of its own</p>{notice if i in (7, 1900) else ''}")) for i in range(2000)]
+    assert main_texts(spark, rows) == {i: f"text {i} of its own" for i in range(2000)}
