@@ -1,8 +1,8 @@
 """Main text of web pages, told from boilerplate by markup and by what a host's pages repeat.
 
-Pages are cut into text blocks.  Blocks in menus, footers, forms and the like go, and blocks in a declared
-article stay.  What pages declare as neither is compared over all pages of the host: runs of words that
-stand on several pages are boilerplate, and blocks they cover go.
+Pages are cut into text blocks.  Blocks in menus, footers, forms and the like go.  The others are compared
+over all pages of the host: runs of words that stand on several pages are boilerplate, and blocks they
+cover go.  A declared article speaks for its blocks, so these go only when more pages share them.
 """
 
 from __future__ import annotations
@@ -53,6 +53,8 @@ VOID = set("area base br col embed hr img input link meta source track wbr".spli
 RUN = 8
 #: A whole shorter block is boilerplate on this many different pages, if they are half of the host's or more.
 SHORT_PAGES = 3
+#: In a declared article a run is boilerplate from this many different pages on, as articles quote each other.
+ARTICLE_PAGES = 5
 #: Runs are looked up by the least hash among their runs of this many words.
 ANCHOR_WORDS = 4
 #: Kinds of hashes: of runs, of short blocks, and of hosts, one for each page.
@@ -202,12 +204,11 @@ class Contents:
     def __init__(self, batch: pa.RecordBatch):
         self.blocks = [Blocks(html or "").blocks for html in batch.column("html").to_pylist()]
         self.host = batch.column("host").to_numpy().view(np.uint64)
-        judged = [[] if any(article for _, article in blocks) else blocks for blocks in self.blocks]
-        windows = Windows(pa.array([" ".join(text for text, _ in blocks) for blocks in judged], pa.string()), RUN, ANCHOR_WORDS)
+        windows = Windows(pa.array([" ".join(text for text, _ in blocks) for blocks in self.blocks], pa.string()), RUN, ANCHOR_WORDS)
         self.bounds = np.searchsorted(windows.words.row, np.arange(batch.num_rows + 1))
         self.start, self.row = windows.start, windows.words.row[windows.start]
         self.anchor, self.run = mixed(windows.anchor ^ self.host[self.row]), mixed(windows.hash ^ self.host[self.row])
-        short = [(i, hashed(text)) for i, blocks in enumerate(judged) for text, _ in blocks if text.count(" ") < RUN - 1]
+        short = [(i, hashed(text)) for i, blocks in enumerate(self.blocks) for text, article in blocks if not article and text.count(" ") < RUN - 1]
         self.short_row = np.array([i for i, _ in short], np.int64)
         self.short = mixed(np.array([h for _, h in short], np.uint64) ^ self.host[self.short_row])
 
@@ -215,26 +216,33 @@ class Contents:
         """A hash of each page's blocks, equal for copies."""
         return np.array([hashed("\n".join(f"{article:d}{text}" for text, article in blocks)) for blocks in self.blocks], np.uint64)
 
-    def main_text(self, i: int, repeated: np.ndarray) -> str:
-        """The text of page ``i`` without the blocks that the ``repeated`` runs and short blocks cover."""
-        if any(article for _, article in self.blocks[i]):
-            return "\n\n".join(text for text, article in self.blocks[i] if article)
+    def main_text(self, i: int, repeated: np.ndarray, common: np.ndarray) -> str:
+        """The text of page ``i`` without the blocks that ``repeated`` hashes cover, or ``common`` ones in an article."""
+        if not len(repeated):
+            return "\n\n".join(text for text, _ in self.blocks[i])
         low, high = np.searchsorted(self.row, [i, i + 1])
-        first = self.start[low:high][np.isin(self.run[low:high], repeated)] - self.bounds[i]
         size = self.bounds[i + 1] - self.bounds[i] + 1
-        covered = np.cumsum(np.bincount(first, minlength=size) - np.bincount(first + RUN, minlength=size)) > 0
+
+        def covered(by: np.ndarray) -> np.ndarray:
+            first = self.start[low:high][np.isin(self.run[low:high], by)] - self.bounds[i]
+            return np.cumsum(np.bincount(first, minlength=size) - np.bincount(first + RUN, minlength=size)) > 0
+
+        outside, inside = covered(repeated), covered(common)
         short, at, kept = iter(np.isin(self.short[self.short_row == i], repeated)), 0, []
-        for text, _ in self.blocks[i]:
+        for text, article in self.blocks[i]:
             words = text.count(" ") + 1
-            alone = words < RUN and next(short)
-            if not (alone or covered[at : at + words].all()):
+            alone = not article and words < RUN and next(short)
+            if not (alone or (inside if article else outside)[at : at + words].all()):
                 kept.append(text)
             at += words
         return "\n\n".join(kept)
 
 
 def repeated_on_hosts(hosted: DataFrame) -> DataFrame:
-    """``page, repeated``: hashes of the boilerplate runs and short blocks of each page that has any."""
+    """``page, repeated, common``: hashes of the repeated runs and short blocks of each page that has any.
+
+    ``common`` are the runs that count as boilerplate in articles too.
+    """
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "html"):
@@ -265,8 +273,10 @@ def repeated_on_hosts(hosted: DataFrame) -> DataFrame:
     counts = places.select("key", "kind", "host", "content").distinct().groupBy("key", "kind", "host").agg(F.count("*").alias("n"))
     totals = counts.where(F.col("kind") == PAGES).select("host", F.col("n").alias("total"))
     short = counts.where((F.col("kind") == SHORT) & (F.col("n") >= SHORT_PAGES)).join(totals, "host").where("2 * n >= total")
-    repeated = counts.where((F.col("kind") == RUNS) & (F.col("n") > 1)).select("key").union(short.select("key"))
-    return places.where(F.col("kind") != PAGES).select("key", "page").distinct().join(repeated, "key").groupBy("page").agg(F.collect_list("key").alias("repeated"))
+    repeated = counts.where((F.col("kind") == RUNS) & (F.col("n") > 1)).select("key", F.expr(f"n >= {ARTICLE_PAGES}").alias("often")).union(short.select("key", F.lit(False)))
+    return places.where(F.col("kind") != PAGES).select("key", "page").distinct().join(repeated, "key").groupBy("page").agg(
+        F.collect_list("key").alias("repeated"), F.collect_list(F.when(F.col("often"), F.col("key"))).alias("common")
+    )
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -283,13 +293,15 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     bits = F.broadcast(bits_of(repeated, "page").toDF("word", "bits"))
     keyed = hosted.join(bits, word_of("page") == F.col("word"), "left")
     some = F.expr("coalesce(shiftright(bits, cast(page & 63 as int)) & 1, 0) = 1")
-    joined = keyed.where(some).join(repeated, "page", "left").select(*hosted.columns, "repeated")
-    joined = joined.union(keyed.where(~some).select(*hosted.columns, F.lit(None).cast("array<long>")))
+    joined = keyed.where(some).join(repeated, "page", "left").select(*hosted.columns, "repeated", "common")
+    none = F.lit(None).cast("array<long>")
+    joined = joined.union(keyed.where(~some).select(*hosted.columns, none, none))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "html"):
             found = Contents(batch)
-            texts = [found.main_text(i, np.array(keys or [], np.int64).view(np.uint64)) for i, keys in enumerate(batch.column("repeated").to_pylist())]
+            lists = [[np.array(keys or [], np.int64).view(np.uint64) for keys in batch.column(name).to_pylist()] for name in ("repeated", "common")]
+            texts = [found.main_text(i, *keys) for i, keys in enumerate(zip(*lists))]
             yield pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string())], names=["page_id", "url", "text"])
 
     return joined.mapInArrow(run, pages.select("page_id", "url").schema.add("text", "string"))

@@ -113,3 +113,10 @@ def test_boilerplate_on_two_pages_of_a_large_host_goes(spark):
     notice = "<p>this notice of ten words stands on two pages only</p>"
     rows = [(i, f"http://a.org/{i}", page(f"<p>text {i} of its own</p>{notice if i in (7, 1900) else ''}")) for i in range(2000)]
     assert main_texts(spark, rows) == {i: f"text {i} of its own" for i in range(2000)}
+
+
+def test_an_article_is_evidence_for_its_own_blocks_only(spark):
+    notice = "<p>this closing notice of nine words ends every article</p>"
+    rows = [(i, f"http://a.org/{i}", page(f"<article><p>text {i} of its own</p>{notice}</article>")) for i in range(6)]
+    rows.append((6, "http://a.org/6", page("<div>the story itself</div><article>another story</article>")))
+    assert main_texts(spark, rows) == {i: f"text {i} of its own" for i in range(6)} | {6: "the story itself\n\nanother story"}
