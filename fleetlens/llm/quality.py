@@ -19,15 +19,20 @@ from pyspark.sql.types import BooleanType, LongType, StringType, StructField, St
 from fleetlens.llm.words import NOT_NEWLINE, NOT_SPACE, Texts, again, byte_class, mixed, pieces, slices, texts_of, with_columns
 
 SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
-MARKS = SYMBOLS | np.isin(np.arange(256), list(b"!=~^_\\{}[]"))
+#: Marks that shout; those of program text, such as = and brackets, say nothing about a line.
+MARKS = np.isin(np.arange(256), list(b"!#*$%"))
+#: A line is crowded with this many marks, if it has this many words and no more words than marks.
+CROWD_MARKS, CROWD_WORDS = 4, 3
 SEPARATORS = np.isin(np.arange(256), list(b"|"))
 LETTERS = byte_class((0x30, 0x39), (0x41, 0x5A), (0x61, 0x7A), (0x80, 0xFF))
 
-#: Notices that sites put around an article; they fail a line of at most BOILERPLATE_WORDS words.
+#: Notices that sites put around an article; they fail a line of at most BOILERPLATE_WORDS words if they
+#: make up more than half of it.
 BOILERPLATE = re.compile(
-    rb"all rights reserved|accept (all )?cookies|uses cookies|cookie policy|privacy policy|terms of (use|service)"
-    rb"|enable javascript|subscribe to our|sign up for our|skip to (main )?content|share (this|on)|back to top"
-    rb"|click here to|read more|lorem ipsum",
+    rb"(?<![\w\x80-\xff])(?:all rights reserved|accept (?:all )?cookies|(?:(?:this|our) (?:web)?site )?uses cookies"
+    rb"|(?:(?:read|see) )?(?:our )?(?:cookie policy|privacy policy|terms of (?:use|service))"
+    rb"|(?:please )?enable javascript|subscribe to our(?: newsletter)?|sign up for our(?: newsletter)?|skip to (?:main )?content"
+    rb"|share (?:this (?:article|page|post|story)(?: on)?|this on|this|on)|back to top|click here to|read more|lorem ipsum)(?![\w\x80-\xff])",
     re.IGNORECASE,
 )
 BOILERPLATE_WORDS = 12
@@ -41,13 +46,14 @@ RESULTS = StructType(
 
 def line_failures(texts: Texts, lines, words_in, marks_in, separators_in, letters_in) -> np.ndarray:
     """Flags for the lines that break a rule; a line without any word never fails."""
-    crowded = marks_in * 10 >= 3 * words_in
+    crowded = (marks_in >= CROWD_MARKS) & (words_in >= CROWD_WORDS) & (marks_in >= words_in)
     navigation = separators_in * 4 >= words_in
     wordless = letters_in == 0
     failed = (words_in > 0) & (crowded | wordless) | (separators_in >= 2) & navigation
     data = texts.data
     for i in np.flatnonzero((words_in > 0) & (words_in <= BOILERPLATE_WORDS) & ~failed):
-        failed[i] = BOILERPLATE.search(data[lines.start[i] : lines.end[i]].tobytes()) is not None
+        notices = BOILERPLATE.findall(data[lines.start[i] : lines.end[i]].tobytes())
+        failed[i] = 2 * sum(len(notice.split()) for notice in notices) > words_in[i]
     return failed
 
 

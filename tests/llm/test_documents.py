@@ -5,6 +5,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -167,3 +168,10 @@ def test_empty_tables(spark, docs):
         simhash.near_duplicates(none), packing.pack(none, os.path.join(VOCABULARY, "word_bpe_49k.json")), quality.apply_line_rules(none),
     ):
         assert result.count() == 0
+
+
+def test_ordinary_lines_pass_and_notices_fail():
+    good = ["Come here!", "# Introduction", "x = y", "if (a[i] != b) { c[i] = d_1; }", "They share this house.", "And oftheshare onstor."]
+    bad = ["All rights reserved.", "This site uses cookies.", "Share on Facebook", "BUY!! THIS!! NOW!!", "Home | News | Sport"]
+    found = quality.measure(pa.array(["\n".join(good + bad)]), 0, 1.0)
+    assert found["clean_text"][0].split("\n") == [*good, ""]
