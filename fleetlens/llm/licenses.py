@@ -36,8 +36,11 @@ NOTICES = {
     "licensed under cc by sa 4 0": "cc-by-sa",
     "this is free and unencumbered software released into the public domain": "unlicense",
 }
-#: A notice may lose or gain this many words, and needs this share of its word pairs.
-MAX_SHIFT, MIN_SHARE = 3, 0.75
+#: Words that tell a license from others with a like notice.
+NAMES = set("apache mit gnu mozilla nc sa 2".split())
+#: A notice may gain this many words, and lose one of each WORDS_A_LOSS up to as many, but none of NAMES; with
+#: this share of its word pairs it may lose any.
+MAX_SHIFT, WORDS_A_LOSS, MIN_SHARE = 3, 5, 0.75
 
 
 def words_of(column: pa.Array):
@@ -86,7 +89,8 @@ def notice_spans(docs: DataFrame, key: str = "doc_id") -> DataFrame:
     # The templates are a fixed table of about a hundred rows.
     hits = pairs.join(F.broadcast(templates), "pair").select(*text, "place", F.col("at").cast("long").alias("at")).distinct()
     diagonals = hits.groupBy(*text, (F.col("at") - F.col("place")).alias("diagonal")).agg(
-        F.count("*").alias("votes"), F.min("at").alias("first"), F.max("at").alias("last")
+        F.count("*").alias("votes"), F.min("at").alias("first"), F.max("at").alias("last"),
+        F.expr("bit_or(shiftleft(3L, cast(place as int)))").alias("words"),  # a bit for each word of the notice
     )
     order = Window.partitionBy(*text).orderBy("diagonal")
     shift = F.when(F.col("template") < len(PHRASES), 0).otherwise(MAX_SHIFT)
@@ -95,11 +99,16 @@ def notice_spans(docs: DataFrame, key: str = "doc_id") -> DataFrame:
         diagonals.withColumn("new", apart.cast("int"))
         .withColumn("group", F.sum("new").over(order.rowsBetween(Window.unboundedPreceding, 0)))
         .groupBy(*text, "group")
-        .agg(F.sum("votes").alias("votes"), F.min("first").alias("first"), (F.max("last") + 1).alias("last"))
+        .agg(F.sum("votes").alias("votes"), F.min("first").alias("first"), (F.max("last") + 1).alias("last"), F.bit_or("words").alias("words"))
     )
     share = F.least(F.col("votes") / F.col("pairs"), F.lit(1.0))
     whole = (F.col("template") < len(PHRASES)) & (F.col("votes") == F.col("pairs"))
-    near = (F.col("template") >= len(PHRASES)) & (share >= MIN_SHARE) & (F.col("last") - F.col("first") <= F.col("pairs") + MAX_SHIFT)
+    size = F.col("pairs") + 1
+    named = [sum(1 << i for i, word in enumerate(text.split()) if word in NAMES) for text in [*PHRASES, *NOTICES]]
+    names = F.get(F.array(*[F.lit(bits).cast("long") for bits in named]), F.col("template").cast("int"))
+    lost = size - F.bit_count("words")
+    few = (lost <= F.least(F.floor(size / WORDS_A_LOSS), F.lit(MAX_SHIFT))) & (F.col("words").bitwiseAND(names) == names)
+    near = (F.col("template") >= len(PHRASES)) & (few | (share >= MIN_SHARE)) & (F.col("last") - F.col("first") <= F.col("pairs") + MAX_SHIFT)
     return merged.where(whole | near).select("__a", "__b", "template", "first", "last", share.alias("share"))
 
 

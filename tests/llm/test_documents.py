@@ -175,3 +175,12 @@ def test_ordinary_lines_pass_and_notices_fail():
     bad = ["All rights reserved.", "This site uses cookies.", "Share on Facebook", "BUY!! THIS!! NOW!!", "Home | News | Sport"]
     found = quality.measure(pa.array(["\n".join(good + bad)]), 0, 1.0)
     assert found["clean_text"][0].split("\n") == [*good, ""]
+
+
+def test_short_notices_may_lose_a_word_but_not_their_name(spark):
+    texts = {
+        "Released under MIT License": ["mit"], "Licensed under the Apache License 2.0": ["apache-2.0"], "Released under the GPL license": [],
+        "Licensed under CC BY-SA 4.0": ["cc-by", "cc-by-sa"], "It was released under the bridge": [],
+    }
+    found = licenses.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r["doc_id"]: sorted(s["label"] for s in r["spans"]) for r in found} == dict(enumerate(texts.values()))
