@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.llm import bpe, chat, licenses, packing, pages, personal, quality, repeats, search, simhash
+from fleetlens.llm import (
+    bpe, chat, clusters, licenses, neighbours, packing, pages, personal, quality, repair, repeats, search, simhash,
+)
 from fleetlens.llm.tables import table
 
 
@@ -110,3 +115,50 @@ def largest_products(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Main text of every page and its length."""
     return pages.extract_main_text(table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def line_digests(lines: DataFrame) -> DataFrame:
+    """``conv_id, repaired_sha256``: a digest of each conversation's lines, joined by line feeds.
+
+    ``lines`` has ``conv_id, piece, number, line``; they are read in order and never put together.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own, digest = None, None
+        for batch in batches:
+            done = []
+            for key, line in zip(batch.column("conv_id").to_pylist(), batch.column("line").to_pylist()):
+                if digest is None or key != own:
+                    if digest is not None:
+                        done.append((own, digest.hexdigest()))
+                    own, digest = key, hashlib.sha256(line.encode())
+                else:
+                    digest.update(b"\n" + line.encode())
+            if done:
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*done)], names=["conv_id", "repaired_sha256"])
+        if digest is not None:
+            yield pa.RecordBatch.from_arrays([pa.array([own], pa.int64()), pa.array([digest.hexdigest()])], names=["conv_id", "repaired_sha256"])
+
+    ordered = lines.repartition("conv_id").sortWithinPartitions("conv_id", "piece", "number").select("conv_id", "line")
+    return ordered.mapInArrow(run, "conv_id long, repaired_sha256 string")
+
+
+def repaired_chats(turns: DataFrame) -> DataFrame:
+    """Faults, cheapest edits and digest of the repaired turns of every conversation."""
+    report, repaired = repair.repair_conversations(turns)
+    lines = repaired.select("conv_id", "piece", "number", F.concat_ws(":", "role", "text").alias("line"))
+    digests = line_digests(lines).withColumnRenamed("conv_id", "own")
+    joined = report.join(digests, F.col("conv_id").eqNullSafe(F.col("own")), "left").drop("own")
+    return joined.withColumn("repaired_sha256", F.coalesce("repaired_sha256", F.sha2(F.lit(""), 256)))
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Cluster of every vector of 64 components after ten rounds around eight centroids."""
+    found = clusters.cluster_vectors(table(spark, folder, "embeddings"), k=8, size=64)
+    digest = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256)
+    return found.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", digest.alias("centroid_sha256"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors found for every twentieth vector."""
+    return neighbours.nearest_neighbours(table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
