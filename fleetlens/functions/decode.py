@@ -13,10 +13,12 @@ Both take rows carrying ``value`` (binary or string) and keep the other columns.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.functions.numbers import decimal_text_to_double
+from fleetlens.functions.numbers import DECIMAL_PATTERN, decimal_text_to_double
 from fleetlens.schema import NUMERIC_FIELDS, READING_FIELDS, TEXT_FIELDS
 
 
@@ -25,53 +27,55 @@ def utf8_text(value: Column) -> Column:
     return F.make_valid_utf8(value.cast("string"))
 
 
-def decode_lenient(records: DataFrame, value_col: str = "value") -> DataFrame:
-    """Every record with the ten reading fields; unreadable fields (or messages) give nulls.
+# Follows the message when it is parsed, and is read only if the message was one whole JSON value.
+END_KEY = "end of message"
+# Only what the JSON standard allows.
+JSON_ONLY = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def with_fields(records: DataFrame, value_col: str, kind: str) -> DataFrame:
+    """``records`` with ``__fields``: the ten reading fields of each message as ``kind``, in one struct.
 
-    ``json_tuple`` reads the ten keys in one pass over each message (texts as written,
-    other values as their JSON text; a message that is not a JSON object gives nulls).
-    Being a generator, it also keeps later filters from being copied into the scan,
-    where they would parse the message once per field.
+    Null unless the message is a JSON object and nothing else.  The last value counts where a key is repeated.
+    The parse sits in a one-element ``explode`` (a generator), so filters on the decoded fields stay above
+    it instead of being copied into the scan, where each would parse the message again.
     """
-    text = utf8_text(F.col(value_col))
+    fields = ", ".join(f"`{name}`: {kind}" for name in READING_FIELDS)
+    message = F.concat(F.lit('{"m":'), utf8_text(F.col(value_col)), F.lit(f',"{END_KEY}":1}}'))
+    parsed = F.from_json(message, f"m struct<{fields}>, `{END_KEY}` string", JSON_ONLY)
+    return records.select("*", F.explode(F.array(parsed)).alias("__parsed")).select(
+        *records.columns, F.when(F.col("__parsed")[END_KEY].isNotNull(), F.col("__parsed.m")).alias("__fields")
+    )
+
+
+def decode_lenient(records: DataFrame, value_col: str = "value") -> DataFrame:
+    """Every record with the ten reading fields; unreadable fields (or messages) give nulls."""
     keep = [c for c in records.columns if c != value_col]
-    raw = [f"__f{i}" for i in range(len(READING_FIELDS))]
-    split = records.select(*keep, F.json_tuple(text, *READING_FIELDS).alias(*raw))
-    fields = dict(zip(READING_FIELDS, raw))
-    return split.select(
+    fields = F.col("__fields")
+    return with_fields(records, value_col, "string").select(
         *keep,
-        *[F.col(fields[name]).alias(name) for name in TEXT_FIELDS],
-        *[decimal_text_to_double(F.col(fields[name])).alias(name) for name in NUMERIC_FIELDS],
+        *[fields[name].alias(name) for name in TEXT_FIELDS],
+        *[decimal_text_to_double(fields[name]).alias(name) for name in NUMERIC_FIELDS],
     )
 
 
-def _strict_parse(records: DataFrame, value_col: str) -> DataFrame:
-    """Records with the parsed message (``__json``, a variant) and ``__valid``.
-
-    The parse sits in a one-element ``explode`` (a generator), so filters on the decoded
-    fields stay above it instead of being copied into the scan with a second parse.
-    """
-    parsed = F.try_parse_json(utf8_text(F.col(value_col)))
-    with_json = records.select("*", F.explode(F.array(parsed)).alias("__json"))
-    node = F.col("__json")
-    valid = F.lit(True)
-    for name in READING_FIELDS:
-        valid = valid & F.try_variant_get(node, f"$.{name}", "variant").isNotNull()
-    return with_json.withColumn("__valid", F.coalesce(valid, F.lit(False)))
+def _complete(fields: Column) -> Column:
+    """Whether a message holds all ten keys, null values included."""
+    return F.coalesce(reduce(lambda a, b: a & b, [fields[name].isNotNull() for name in READING_FIELDS]), F.lit(False))
 
 
-def _strict_text(parsed: Column, name: str, text: Column) -> Column:
-    as_text = F.try_variant_get(parsed, f"$.{name}", "string")
+def _strict_text(field: Column, name: str, message: Column) -> Column:
+    as_text = F.try_variant_get(field, "$", "string")
     # The value's type is looked at (a costlier step) only when the text could come from
     # an object or array (it starts with a bracket) or from a number (it starts with a
     # digit or minus sign), since a string may look like either.
     maybe_nested = as_text.startswith("{") | as_text.startswith("[")
     maybe_number = as_text.rlike(r"^-?[0-9]")
-    kind = F.schema_of_variant(F.try_variant_get(parsed, f"$.{name}", "variant"))
+    kind = F.schema_of_variant(field)
     nested = kind.startswith("OBJECT") | kind.startswith("ARRAY")
     # A number is written as in the message (100.0 stays 100.0; the variant would drop the
     # fraction digits), read again from the message text only in this rare case.
-    number_text = F.get_json_object(text, f"$.{name}")
+    number_text = F.get_json_object(message, f"$.{name}")
     return (
         F.when(maybe_nested & nested, F.lit(""))
         .when(maybe_number & (kind != F.lit("STRING")), number_text)
@@ -80,41 +84,32 @@ def _strict_text(parsed: Column, name: str, text: Column) -> Column:
     )
 
 
-# Special values a text may hold for the strict decoder: only these spellings (with an
-# optional sign) are numbers; other spellings such as "inf" or "nan" give 0.0.
+# Besides decimal numbers, a text may hold these special values in these spellings.
 STRICT_SPECIAL = r"^\s*[+-]?(?:NaN|Infinity)\s*$"
-ANY_SPECIAL = r"^\s*[+-]?(?i:nan|inf|infinity)\s*$"
 
 
-def _strict_number(parsed: Column, name: str) -> list[Column]:
-    """The coerced value, and the text beside it only where the value is NaN or infinite
-    (the only values a special spelling can give); see :func:`_settle_special`."""
-    value = F.coalesce(F.try_variant_get(parsed, f"$.{name}", "double"), F.lit(0.0))
-    special = F.isnan(value) | (F.abs(value) == F.lit(float("inf")))
-    as_text = F.try_variant_get(parsed, f"$.{name}", "string")
-    return [value.alias(name), F.when(special, as_text).alias(f"__text_{name}")]
-
-
-def _settle_special(name: str) -> Column:
-    """0.0 where a NaN or infinity came from a spelling other than NaN / Infinity."""
-    text = F.col(f"__text_{name}")
-    other = text.isNotNull() & text.rlike(ANY_SPECIAL) & ~text.rlike(STRICT_SPECIAL)
-    return F.when(other, F.lit(0.0)).otherwise(F.col(name)).alias(name)
+def _strict_number(field: Column, name: str) -> Column:
+    as_text = F.try_variant_get(field, "$", "string")
+    true = (as_text == "true") & (F.schema_of_variant(field) == "BOOLEAN")
+    value = (
+        F.when(as_text.rlike(DECIMAL_PATTERN), as_text.try_cast("double"))
+        .when(true, F.lit(1.0))
+        .when(as_text.rlike(STRICT_SPECIAL), as_text.try_cast("double"))
+    )
+    return F.coalesce(value, F.lit(0.0)).alias(name)
 
 
 def strict_flagged(records: DataFrame, value_col: str = "value", flag: str = "strict_ok") -> DataFrame:
     """Every record with its strictly decoded fields and a ``flag`` column telling whether
     the message holds all ten reading keys (the fields of unflagged rows mean nothing)."""
     keep = [c for c in records.columns if c != value_col]
-    parsed = F.col("__json")
-    text = utf8_text(F.col(value_col))
-    first = _strict_parse(records, value_col).select(
+    fields, message = F.col("__fields"), utf8_text(F.col(value_col))
+    return with_fields(records, value_col, "variant").select(
         *keep,
-        *[_strict_text(parsed, name, text) for name in TEXT_FIELDS],
-        *[c for name in NUMERIC_FIELDS for c in _strict_number(parsed, name)],
-        F.col("__valid").alias(flag),
+        *[_strict_text(fields[name], name, message) for name in TEXT_FIELDS],
+        *[_strict_number(fields[name], name) for name in NUMERIC_FIELDS],
+        _complete(fields).alias(flag),
     )
-    return first.select(*keep, *TEXT_FIELDS, *[_settle_special(name) for name in NUMERIC_FIELDS], flag)
 
 
 def decode_strict(records: DataFrame, value_col: str = "value") -> DataFrame:
@@ -126,7 +121,7 @@ def strict_rejects(records: DataFrame, value_col: str = "value") -> DataFrame:
     """The records :func:`decode_strict` drops, with the message as UTF-8 text."""
     keep = [c for c in records.columns if c != value_col]
     return (
-        _strict_parse(records, value_col)
-        .where(~F.col("__valid"))
+        with_fields(records, value_col, "variant")
+        .where(~_complete(F.col("__fields")))
         .select(*keep, utf8_text(F.col(value_col)).alias(value_col))
     )

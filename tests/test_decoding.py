@@ -42,8 +42,13 @@ CASES = {
     "id_padded": variant(id="a "),
     "type_object": variant(type={"k": 1}),
     "lat_quoted": variant(latitude="41.5"),
+    "speed_suffix": variant(speed_kmh="42d"),
+    "speed_hexadecimal": variant(speed_kmh="0x1p3"),
+    "speed_true_text": variant(speed_kmh="true"),
 }
-BROKEN = {"not_json": "not json", "array": "[1]", "empty": "", "null": "null", "cut": '{"timestamp": "2024'}
+BROKEN = {"not_json": "not json", "array": "[1]", "empty": "", "null": "null", "cut": '{"timestamp": "2024',
+          "trailing_text": json.dumps(BASE) + " x", "two_objects": json.dumps(BASE) * 2, "extra_brace": json.dumps(BASE) + "}",
+          "single_quotes": str(BASE), "bare_nan": json.dumps(variant(speed_kmh=float("nan")))}
 
 
 @pytest.fixture(scope="module")
@@ -68,7 +73,8 @@ def test_lenient(records):
     speed = {n: got[n].speed_kmh for n in names}
     assert speed["plain"] == speed["extra_key"] == 9.5
     assert speed["speed_quoted"] == speed["speed_padded"] == 12.5
-    for n in ["speed_word", "speed_null", "speed_true", "speed_nan_text", "speed_decimal_comma", "speed_missing"]:
+    for n in ["speed_word", "speed_null", "speed_true", "speed_nan_text", "speed_decimal_comma", "speed_missing",
+              "speed_suffix", "speed_hexadecimal", "speed_true_text"]:
         assert speed[n] is None, n
     assert got["odometer_missing"].speed_kmh == 9.5 and got["odometer_missing"].odometer is None
     assert got["id_null"].id is None
@@ -89,6 +95,7 @@ def test_strict(records):
     assert speed["plain"] == speed["extra_key"] == 9.5
     assert speed["speed_quoted"] == speed["speed_padded"] == 12.5
     assert speed["speed_word"] == speed["speed_null"] == speed["speed_decimal_comma"] == 0.0
+    assert speed["speed_suffix"] == speed["speed_hexadecimal"] == speed["speed_true_text"] == 0.0
     assert speed["speed_true"] == 1.0
     assert speed["speed_nan_text"] != speed["speed_nan_text"]
     assert got["id_null"].id == "null"
@@ -140,3 +147,10 @@ def test_utf8_text_replaces_like_python(spark):
     df = spark.createDataFrame([(i, bytearray(b)) for i, b in enumerate(samples)], "i long, b binary")
     got = {r.i: r.s for r in df.select("i", utf8_text(F.col("b")).alias("s")).collect()}
     assert all(got[i] == b.decode("utf-8", "replace") for i, b in enumerate(samples))
+
+
+def test_the_last_value_of_a_repeated_key_counts(spark):
+    text = json.dumps(BASE)[:-1] + ', "id": "b", "speed_kmh": 3, "diag": {"k": 1, "k": 2}}'
+    df = topic_records(frame(spark, [record(text, 0, 0)]))
+    for decoded in (decode_lenient(df), decode_strict(df)):
+        assert [(r.id, r.speed_kmh) for r in decoded.collect()] == [("b", 3.0)]
