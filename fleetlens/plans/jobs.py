@@ -10,12 +10,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.functions.decode import strict_rejects as _strict_rejects
 from fleetlens.functions.encode import json_encode as _json_encode
 from fleetlens.functions.geo import Box, snap_half_ceiling as _half_ceiling, snap_half_up as _half_up
-from fleetlens.operators import locations, region, vehicle
+from fleetlens.operators import history, locations, movement, quality, region, traffic, vehicle
 from fleetlens.operators.filters import bbox_filter as _bbox, speed_cap as _cap
 from fleetlens.plans import inputs
+from fleetlens.plans.publish import publish_exports
+from fleetlens.session import scratch_path
+from fleetlens.sinks.kafka import Topic
+from fleetlens.sinks.quarantine import name_refused_files, quarantine_bad_lines, quarantine_strict_rejects
 from fleetlens.sources import csv_exports
 from fleetlens.sources.topic import one_per_record, topic_records, topic_text_records
 
@@ -51,8 +54,9 @@ def decode_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
     return inputs.strict_readings(spark, tables_dir)
 
 
-def strict_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return one_per_record(_strict_rejects(topic_records(inputs.messages(spark, tables_dir))))
+def strict_rejects(spark: SparkSession, tables_dir: str, quarantine: str | None = None) -> DataFrame:
+    """Write the records that the strict decoder drops to a quarantine table, and read it."""
+    return quarantine_strict_rejects(topic_records(inputs.messages(spark, tables_dir)), quarantine)
 
 
 # ---- filters and cells ---------------------------------------------------------------
@@ -182,12 +186,15 @@ def top_locations_per_window(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---- CSV exports ---------------------------------------------------------------------
 
 
-def csv_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return csv_exports.csv_scan(inputs.reading_lines(spark, tables_dir))
+def csv_scan(spark: SparkSession, tables_dir: str, refused: str | None = None) -> DataFrame:
+    """Readings of the exports without a bad line; the others are named in a table at ``refused``."""
+    lines = inputs.reading_lines(spark, tables_dir)
+    return csv_exports.csv_scan(lines, name_refused_files(lines, refused))
 
 
-def csv_bad_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return csv_exports.csv_bad_lines(inputs.reading_lines(spark, tables_dir))
+def csv_bad_lines(spark: SparkSession, tables_dir: str, quarantine: str | None = None) -> DataFrame:
+    """Write the lines that stop their export from loading to a quarantine table, and read it."""
+    return quarantine_bad_lines(inputs.reading_lines(spark, tables_dir), quarantine)
 
 
 def csv_scan_permissive(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -200,13 +207,14 @@ def json_encode(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _json_encode(readings, clock, keep=("file_name", "line_no"))
 
 
-def readings_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The messages a publish run sends (fixed send clock); no broker is contacted."""
-    from fleetlens.plans.publish import readings_publish as _publish
+def readings_publish(spark: SparkSession, tables_dir: str, topic: Topic | None = None, report: str | None = None) -> DataFrame:
+    """Publish the exports with a fixed send clock and return what was sent.
 
+    Without a ``topic`` the messages go to files; failed exports are named in a table at ``report``.
+    """
     clock = F.timestamp_seconds(F.lit(FIXED_SEND_CLOCK))
-    messages, _failed = _publish(inputs.reading_lines(spark, tables_dir), clock=clock)
-    return messages
+    topic = topic or Topic("parquet", {"path": scratch_path(spark, "published")})
+    return publish_exports(inputs.reading_lines(spark, tables_dir), topic, clock, report)
 
 
 def top_locations_approx(spark: SparkSession, tables_dir: str, epsilon: float = 0.001) -> DataFrame:
@@ -217,13 +225,57 @@ def top_locations_approx(spark: SparkSession, tables_dir: str, epsilon: float =
 
 def speed_cap_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Readings the speed cap drops, with the reason (unknown speed or over the cap)."""
-    from fleetlens.operators.quality import speed_cap_rejects as _rejects
+    return quality.speed_cap_rejects(inputs.lenient_readings(spark, tables_dir, ("ingest_ts", "id", "speed_kmh")))
 
-    return _rejects(inputs.lenient_readings(spark, tables_dir, ("ingest_ts", "id", "speed_kmh")))
+
+UNIT_POSITION = ("ingest_ts", "id", "latitude", "longitude", "speed_kmh")
 
 
 def unit_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per unit and hour: readings, cells, readings without a fix or with implausible speed."""
-    from fleetlens.operators.quality import unit_activity as _activity
+    return quality.unit_activity(inputs.lenient_readings(spark, tables_dir, UNIT_POSITION))
+
+
+def fleet_activity_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per unit and hour: readings, distinct cells and the share of faulty readings."""
+    return quality.fleet_activity_summary(inputs.lenient_readings(spark, tables_dir, UNIT_POSITION))
+
+
+def late_record_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per topic partition, how far records lag the latest earlier record time."""
+    records = topic_records(inputs.messages(spark, tables_dir)).select("partition", "offset", "ingest_ts")
+    return quality.late_record_profile(one_per_record(records))
+
+
+# ---- movement and traffic ------------------------------------------------------------
+
+
+def vehicle_trips(spark: SparkSession, tables_dir: str, gap: int = movement.TRIP_GAP_SECONDS) -> DataFrame:
+    """Each unit's trips, split where it was silent for more than ``gap`` seconds."""
+    return movement.vehicle_trips(inputs.lenient_readings(spark, tables_dir, ("timestamp", "id", "odometer")), gap)
+
+
+def area_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every visit of a unit to a watch area.  Copies of a record add nothing here, so they stay."""
+    return movement.area_visits(inputs.lenient_records(spark, tables_dir), inputs.table(spark, tables_dir, "watch_areas"))
+
+
+def latest_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each unit was last seen."""
+    return movement.latest_positions(inputs.lenient_records(spark, tables_dir))
+
+
+def congestion_map(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Median speed per cell and quarter of an hour against the cell's free-flow speed."""
+    return traffic.congestion_map(capped_readings(spark, tables_dir, POSITION_SPEED))
+
+
+def reading_history(spark: SparkSession, tables_dir: str, path: str | None = None, refused: str | None = None) -> DataFrame:
+    """Write every distinct reading of the topic archive and the exports to the table at ``path``, and read it.
 
-    return _activity(inputs.lenient_readings(spark, tables_dir, ("ingest_ts", "id", "latitude", "longitude", "speed_kmh")))
+    Exports with a bad line are left out and named in a table at ``refused``.
+    """
+    readings = history.reading_history(inputs.lenient_readings(spark, tables_dir), csv_scan(spark, tables_dir, refused))
+    path = path or scratch_path(spark, "reading-history")
+    readings.write.parquet(path)
+    return spark.read.schema(readings.schema).parquet(path)

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.functions.encode import message_json
-from fleetlens.sinks.kafka import publish
+from fleetlens.sinks.kafka import Topic, publish
+from fleetlens.sinks.quarantine import write_quarantine
 from fleetlens.sources import csv_exports
 
 
@@ -27,20 +28,12 @@ def publishable_messages(lines: DataFrame, clock: Column | None = None) -> tuple
     return messages, failed
 
 
-def readings_publish(
-    lines: DataFrame,
-    bootstrap_servers: str | None = None,
-    topic: str = "vehicle_positions",
-    clock: Column | None = None,
-    options: dict[str, str] | None = None,
-) -> tuple[DataFrame, DataFrame]:
+def publish_exports(lines: DataFrame, topic: Topic, clock: Column | None = None, report: str | None = None) -> DataFrame:
     """Publish each good line as one unkeyed JSON message stamped with its send time.
 
-    With ``bootstrap_servers`` the messages are written to Kafka; either way the
-    published rows and the failed-file report are returned.
+    Returns the published messages.  Exports that stop at a bad line are named in a new table at ``report``.
     """
     messages, failed = publishable_messages(lines, clock)
-    if bootstrap_servers:
-        messages = messages.persist()
-        publish(messages, bootstrap_servers, topic, options)
-    return messages, failed
+    write_quarantine(failed, report, "failed-exports", "errorifexists")
+    publish(messages, topic)
+    return messages

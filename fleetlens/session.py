@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -30,11 +32,13 @@ def builder(app_name: str = "fleetlens", master: str | None = None) -> SparkSess
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir`` (or the context's checkpoint dir).
 
-    Stream checkpoints and keyed tables that a job creates for itself live below it, so
-    they survive the loss of any executor.  Raises when the session names no such folder.
+    Stream checkpoints and tables that a job creates for itself live below it, so they survive the
+    loss of any executor.  A session that names none gets a local folder if it runs in one process;
+    on a cluster, where executors could not see that, this raises.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not root and re.fullmatch(r"local(\[[^\]]*\])?", spark.sparkContext.master):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="fleetlens-"))
         root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(

@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
-def show_batch(df: DataFrame, batch_id: int, rows: int = 20, enabled: bool = True) -> None:
-    """Print a batch's rows (call it on a persisted batch so it is not recomputed)."""
-    if enabled:
-        print(f"-- batch {batch_id}")
-        df.show(rows, truncate=False)
+def show_batch(df: DataFrame, batch_id: int) -> None:
+    """Print all rows of a batch, one line each (call it on a persisted batch so it is not recomputed).
+
+    Rows come to the driver one partition at a time.
+    """
+    print(f"-- batch {batch_id}: {', '.join(df.columns)}")
+    for row in df.toLocalIterator():
+        print("\t".join(str(value) for value in row))

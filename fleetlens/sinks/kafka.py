@@ -2,10 +2,25 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass, field
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+@dataclass(frozen=True)
+class Topic:
+    """Where messages go: a Spark data source by format and options, Kafka in production."""
+
+    format: str = "kafka"
+    options: dict[str, str] = field(default_factory=dict)
+
+
+def kafka_topic(bootstrap_servers: str, topic: str, options: dict[str, str] | None = None) -> Topic:
+    """A topic of a Kafka cluster (needs the Spark Kafka connector)."""
+    return Topic("kafka", {"kafka.bootstrap.servers": bootstrap_servers, "topic": topic} | (options or {}))
+
+
 def kafka_frame(messages: DataFrame, value_col: str = "value") -> DataFrame:
     """The shape a Kafka sink takes: a null key (unkeyed messages) and the value bytes."""
     return messages.select(
@@ -13,21 +28,11 @@ def kafka_frame(messages: DataFrame, value_col: str = "value") -> DataFrame:
     )
 
 
-def publish(messages: DataFrame, bootstrap_servers: str, topic: str, options: dict[str, str] | None = None) -> None:
-    """Write message texts to ``topic`` without a key (needs the Spark Kafka connector).
+def publish(messages: DataFrame, topic: Topic) -> None:
+    """Write message texts to ``topic`` without a key.
 
-    Rows with ``file_name, line_no`` are sent file by file, each in one task, so that a file's
-    lines go out in order.
+    ``messages`` has ``file_name, line_no, value``.  Each file is sent by one task, so that its lines go out
+    in order.
     """
-    ordered = messages
-    if {"file_name", "line_no"} <= set(messages.columns):
-        ordered = messages.repartition("file_name").sortWithinPartitions("file_name", "line_no")
-    writer = (
-        kafka_frame(ordered)
-        .write.format("kafka")
-        .option("kafka.bootstrap.servers", bootstrap_servers)
-        .option("topic", topic)
-    )
-    for key, value in (options or {}).items():
-        writer = writer.option(key, value)
-    writer.save()
+    ordered = messages.repartition("file_name").sortWithinPartitions("file_name", "line_no")
+    kafka_frame(ordered).write.format(topic.format).options(**topic.options).mode("append").save()

@@ -2,7 +2,8 @@
 
 Each write lands in ``batches/batch=N`` and overwrites that folder, so a replayed stream
 batch (same N) leaves the table unchanged.  Reading resolves every key to the row of its
-latest write: greatest batch, then the greatest ``order_by`` values within a batch.  That
+latest write: greatest batch, then the greatest ``order_by`` values within a batch (with ``order_first``,
+the greatest ``order_by`` values of all batches).  That
 gives upsert semantics (a new row replaces the old row of its key, never adds to it)
 without a table format that supports MERGE.
 
@@ -37,6 +38,7 @@ class KeyedTable:
     key: tuple[str, ...]
     order_by: tuple[str, ...] = field(default_factory=tuple)
     base: str | None = None
+    order_first: bool = False
 
     @property
     def batches_path(self) -> str:
@@ -114,15 +116,14 @@ class KeyedTable:
             return rows
         return self._conform(self.spark.read.parquet(before)).withColumn(BATCH_COL, F.lit(start)).unionByName(rows)
 
-    @staticmethod
-    def _resolve(rows: DataFrame, key: tuple[str, ...], order_by: tuple[str, ...], schema: T.StructType) -> DataFrame:
-        value_cols = [f.name for f in schema.fields if f.name not in key]
+    def _resolve(self, rows: DataFrame) -> DataFrame:
+        value_cols = [f.name for f in self.schema.fields if f.name not in self.key]
         if not value_cols:
-            return rows.select(*key).distinct()
-        rank = F.struct(F.col(BATCH_COL), *[F.col(c) for c in order_by])
-        latest = rows.groupBy(*key).agg(F.max_by(F.struct(*value_cols), rank).alias("__v"))
-        return latest.select(*key, *[F.col(f"__v.{c}").alias(c) for c in value_cols]).select(
-            *[f.name for f in schema.fields]
+            return rows.select(*self.key).distinct()
+        order = [*self.order_by, BATCH_COL] if self.order_first else [BATCH_COL, *self.order_by]
+        latest = rows.groupBy(*self.key).agg(F.max_by(F.struct(*value_cols), F.struct(*order)).alias("__v"))
+        return latest.select(*self.key, *[F.col(f"__v.{c}").alias(c) for c in value_cols]).select(
+            *[f.name for f in self.schema.fields]
         )
 
     def read(self) -> DataFrame:
@@ -131,7 +132,7 @@ class KeyedTable:
         A grouped ``max_by`` is a partial-then-final aggregate, so a key rewritten in many
         batches is reduced inside each task before the shuffle.
         """
-        return self._resolve(self._rows_since_compaction(), self.key, self.order_by, self.schema)
+        return self._resolve(self._rows_since_compaction())
 
     def compact(self, upto: int | None = None) -> int:
         """Write the table as resolved up to batch ``upto`` (default: the latest) and return
@@ -140,7 +141,7 @@ class KeyedTable:
         if not written:
             raise ValueError("nothing to compact")
         upto = written[-1] if upto is None else upto
-        resolved = self._resolve(self._rows_since_compaction(upto), self.key, self.order_by, self.schema)
+        resolved = self._resolve(self._rows_since_compaction(upto))
         resolved.write.parquet(f"{self.compacted_path}/upto={upto}-{uuid.uuid4().hex[:12]}")
         return upto
 

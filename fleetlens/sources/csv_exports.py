@@ -86,16 +86,16 @@ def refused_files(parsed: DataFrame) -> DataFrame:
     )
 
 
-def csv_scan(lines: DataFrame) -> DataFrame:
+def csv_scan(lines: DataFrame, refused: DataFrame | None = None) -> DataFrame:
     """Typed readings of every data line of the files that hold no bad line.
 
-    Files holding a bad line give no rows; :func:`refused_files` names them.  The anti
+    ``refused`` names the files that give no rows (default: :func:`refused_files` of these lines).  The anti
     join's right side has one row per refused file; adaptive execution broadcasts it when
     it is small and falls back to a (skew-split) shuffle join when it is not.
     """
     parsed = parse_lines(lines)
-    good = parsed.join(refused_files(parsed).select("file_name"), "file_name", "left_anti")
-    return good.select(*READING_COLUMNS)
+    names = (refused if refused is not None else refused_files(parsed)).select("file_name")
+    return parsed.join(names, "file_name", "left_anti").select(*READING_COLUMNS)
 
 
 def csv_bad_lines(lines: DataFrame) -> DataFrame:

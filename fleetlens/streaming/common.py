@@ -14,6 +14,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fleetlens.functions.decode import decode_lenient, decode_strict, strict_flagged
 from fleetlens.schema import TOPIC_ENVELOPE
+from fleetlens.sinks.console import show_batch
+from fleetlens.sinks.keyed_table import KeyedTable
+from fleetlens.sinks.store import ResultStore
 from fleetlens.sources.topic import one_per_record_stream, topic_records
 
 # Record time of the end-of-input marker: far beyond any real reading.
@@ -30,11 +33,33 @@ class StreamSettings:
     show: bool = False
     compact_every: int | None = None  # compact the result tables after every N batches
 
-    def after_write(self, tables, batch_id: int) -> None:
-        """Compact ``tables`` up to ``batch_id`` when a compaction is due."""
+    def after_write(self, stores: list[ResultStore], batch_id: int) -> None:
+        """Compact the keyed tables among ``stores`` up to ``batch_id`` when a compaction is due."""
         if self.compact_every and (batch_id + 1) % self.compact_every == 0:
-            for table in tables:
-                table.compact(batch_id)
+            for store in stores:
+                if isinstance(store, KeyedTable):
+                    store.compact(batch_id)
+
+
+def store_writer(
+    stores: list[ResultStore], settings: StreamSettings, prepare: Callable[[DataFrame], DataFrame] = lambda batch: batch
+) -> Callable[[DataFrame, int], None]:
+    """Writes each prepared batch to all ``stores``, and shows it if the settings say so."""
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        batch = prepare(batch)
+        several = settings.show or len(stores) > 1
+        if several:
+            batch = batch.persist()
+        if settings.show:
+            show_batch(batch, batch_id)
+        for store in stores:
+            store.write(batch, batch_id)
+        if several:
+            batch.unpersist()
+        settings.after_write(stores, batch_id)
+
+    return on_batch
 
 
 def lenient_stream(envelope: DataFrame, replayed: bool = True) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fleetlens.schema import NUMERIC_FIELDS, TEXT_FIELDS
 from fleetlens.sinks.keyed_table import KeyedTable
+from fleetlens.sinks.store import ResultStore
 from fleetlens.sources import csv_exports
 from fleetlens.streaming.common import StreamSettings, start
 
@@ -45,8 +46,8 @@ def export_file_stream(spark: SparkSession, folder: str, max_files_per_trigger:
 def csv_folder_stream(
     spark: SparkSession,
     folder: str,
-    readings: KeyedTable,
-    refused: KeyedTable,
+    readings: ResultStore,
+    refused: ResultStore,
     settings: StreamSettings,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:

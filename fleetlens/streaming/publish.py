@@ -9,17 +9,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetlens.plans.publish import publishable_messages
-from fleetlens.sinks.kafka import publish
+from fleetlens.sinks.kafka import Topic, publish
+from fleetlens.sinks.store import ResultStore
 from fleetlens.sources import csv_exports
 from fleetlens.streaming.common import StreamSettings, start
 from fleetlens.streaming.csv_folder import export_file_stream
 
 
-def kafka_sender(bootstrap_servers: str, topic: str, options: dict[str, str] | None = None):
-    """A sender writing each batch's messages to Kafka, unkeyed."""
+def topic_sender(topic: Topic, report: ResultStore):
+    """A sender writing each batch's messages to ``topic`` and its failed exports to ``report``."""
 
     def send(messages: DataFrame, failed: DataFrame, batch_id: int) -> None:
-        publish(messages, bootstrap_servers, topic, options)
+        publish(messages, topic)
+        report.write(failed, batch_id)
 
     return send
 
@@ -34,7 +36,7 @@ def publish_stream(
     """Each arriving export becomes one JSON message per data line, stamped with the time
     its micro-batch runs; a file stops at its first bad line and is reported as failed.
 
-    ``send(messages, failed, batch_id)`` delivers a batch (:func:`kafka_sender`, or any
+    ``send(messages, failed, batch_id)`` delivers a batch (:func:`topic_sender`, or any
     writer).  The file source's checkpoint makes each file go out once across restarts;
     a replayed batch resends its messages, so the topic sees at-least-once delivery.
     """

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -13,12 +11,13 @@ from fleetlens.functions.geo import Box
 from fleetlens.operators import locations, region
 from fleetlens.operators.windows import flatten_window
 from fleetlens.schema import REGION_STATS, TOP_LOCATIONS
-from fleetlens.sinks.console import show_batch
 from fleetlens.sinks.keyed_table import KeyedTable
+from fleetlens.sinks.store import ResultStore, newest_per_key
 from fleetlens.streaming.common import (
     StreamSettings,
     lenient_stream,
     start,
+    store_writer,
     watermarked_lenient_stream,
 )
 
@@ -44,26 +43,15 @@ def top_locations_table(spark, path: str) -> KeyedTable:
     return KeyedTable(spark, path, TOP_LOCATIONS, ("start", "end", "latitude", "longitude"))
 
 
-def _writer(
-    table: KeyedTable, settings: StreamSettings, prepare: Callable[[DataFrame], DataFrame] = lambda batch: batch
-):
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = prepare(batch)
-        if settings.show:
-            batch = batch.persist()
-            show_batch(batch, batch_id)
-        table.write(batch, batch_id)
-        if settings.show:
-            batch.unpersist()
-        settings.after_write([table], batch_id)
-
-    return on_batch
+def fullest_windows(stored: DataFrame) -> DataFrame:
+    """The current row of each window in a store that keeps every row: counts only grow, so the fullest."""
+    return newest_per_key(stored, ("start", "end"), ("count_speed",))
 
 
 def region_speed_stream(
     envelope: DataFrame,
     box: Box,
-    table: KeyedTable,
+    table: ResultStore,
     settings: StreamSettings,
     replayed: bool = True,
 ) -> StreamingQuery:
@@ -74,22 +62,22 @@ def region_speed_stream(
     """
     stats = region.region_speed_windows(lenient_stream(envelope, replayed), box)
     changed = stats.select(*flatten_window(), "mean_speed", "min_speed", "max_speed", "count_speed")
-    return start(changed, "update", _writer(table, settings), settings)
+    return start(changed, "update", store_writer([table], settings), settings)
 
 
 def region_speed_watermarked(
-    envelope: DataFrame, box: Box, table: KeyedTable, settings: StreamSettings, delay: str = "2 minutes"
+    envelope: DataFrame, box: Box, table: ResultStore, settings: StreamSettings, delay: str = "2 minutes"
 ) -> StreamingQuery:
     """Area statistics with a watermark: windows older than ``delay`` are final, their state
     freed, and records arriving later than that are ignored (and counted by Spark)."""
     stats = region.region_speed_windows(watermarked_lenient_stream(envelope, delay), box)
     changed = stats.select(*flatten_window(), "mean_speed", "min_speed", "max_speed", "count_speed")
-    return start(changed, "update", _writer(table, settings), settings)
+    return start(changed, "update", store_writer([table], settings), settings)
 
 
 def top_locations_stream(
     envelope: DataFrame,
-    table: KeyedTable,
+    table: ResultStore,
     settings: StreamSettings,
     n: int = locations.TOP_PAIRS,
     replayed: bool = True,
@@ -103,7 +91,7 @@ def top_locations_stream(
     counts = locations.location_counts(lenient_stream(envelope, replayed))
     flat = counts.select(*flatten_window(), "latitude", "longitude", "freq")
     top = flat.orderBy(*locations.pair_order()).limit(n)
-    return start(top, "complete", _writer(table, settings), settings)
+    return start(top, "complete", store_writer([table], settings), settings)
 
 
 def latest_snapshot(table: KeyedTable) -> DataFrame:
@@ -120,7 +108,7 @@ def window_tops_table(spark, path: str) -> KeyedTable:
 
 def top_locations_bounded_stream(
     envelope: DataFrame,
-    table: KeyedTable,
+    table: ResultStore,
     settings: StreamSettings,
     delay: str = "3 minutes",
     n: int = locations.TOP_PAIRS,
@@ -133,4 +121,4 @@ def top_locations_bounded_stream(
     """
     readings = watermarked_lenient_stream(envelope, delay)
     freq = locations.location_freq(readings)
-    return start(freq, "append", _writer(table, settings, lambda b: locations.top_locations_per_window(b, n)), settings)
+    return start(freq, "append", store_writer([table], settings, lambda b: locations.top_locations_per_window(b, n)), settings)

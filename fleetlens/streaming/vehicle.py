@@ -12,13 +12,14 @@ from pyspark.sql.streaming import StreamingQuery
 from fleetlens.operators import vehicle
 from fleetlens.operators.windows import flatten_window
 from fleetlens.schema import VEHICLE_STATS, VEHICLE_TOP_TEXT
-from fleetlens.sinks.console import show_batch
 from fleetlens.sinks.keyed_table import KeyedTable
+from fleetlens.sinks.store import ResultStore
 from fleetlens.sources.topic import topic_records
 from fleetlens.functions.decode import strict_flagged
 from fleetlens.streaming.common import (
     StreamSettings,
     start,
+    store_writer,
     strict_stream,
     watermarked_strict_stream,
 )
@@ -48,25 +49,10 @@ def text_set_table(spark, path: str) -> KeyedTable:
     return KeyedTable(spark, path, TEXT_SET_SCHEMA, ("latitude_longitude_count",))
 
 
-def _fan_out(
-    tables: list[KeyedTable], settings: StreamSettings, prepare: Callable[[DataFrame], DataFrame] = lambda batch: batch
-):
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = prepare(batch).persist()
-        if settings.show:
-            show_batch(batch, batch_id)
-        for t in tables:
-            t.write(batch, batch_id)
-        batch.unpersist()
-        settings.after_write(tables, batch_id)
-
-    return on_batch
-
-
 def vehicle_speed_stream(
     envelope: DataFrame,
-    emitted: KeyedTable,
-    per_vehicle: KeyedTable,
+    emitted: ResultStore,
+    per_vehicle: ResultStore,
     settings: StreamSettings,
     delay: str = "3 minutes",
     window: str = "10 seconds",
@@ -79,12 +65,12 @@ def vehicle_speed_stream(
     """
     stats = vehicle.vehicle_speed_windows(watermarked_strict_stream(envelope, delay), window=window)
     rows = stats.select(*flatten_window(), *vehicle.VEHICLE_COLUMNS[2:])
-    return start(rows, "append", _fan_out([emitted, per_vehicle], settings), settings)
+    return start(rows, "append", store_writer([emitted, per_vehicle], settings), settings)
 
 
 def vehicle_speed_update_stream(
     envelope: DataFrame,
-    table: KeyedTable,
+    table: ResultStore,
     settings: StreamSettings,
     window: str = "10 seconds",
     replayed: bool = True,
@@ -93,7 +79,7 @@ def vehicle_speed_update_stream(
     late records included (no watermark on the windows), upserted on start, end, id."""
     stats = vehicle.vehicle_speed_windows(strict_stream(envelope, replayed), window=window)
     rows = stats.select(*flatten_window(), *vehicle.VEHICLE_COLUMNS[2:])
-    return start(rows, "update", _fan_out([table], settings), settings)
+    return start(rows, "update", store_writer([table], settings), settings)
 
 
 def _top_texts(n: int) -> Callable[[DataFrame], DataFrame]:
@@ -103,8 +89,8 @@ def _top_texts(n: int) -> Callable[[DataFrame], DataFrame]:
 
 def vehicle_top_locations_stream(
     envelope: DataFrame,
-    emitted: KeyedTable,
-    texts: KeyedTable,
+    emitted: ResultStore,
+    texts: ResultStore,
     settings: StreamSettings,
     delay: str = "3 minutes",
     window: str = "30 seconds",
@@ -118,7 +104,7 @@ def vehicle_top_locations_stream(
     """
     readings = watermarked_strict_stream(envelope, delay)
     counts = vehicle.vehicle_cell_freq(readings, window=window)
-    return start(counts, "append", _fan_out([emitted, texts], settings, _top_texts(n)), settings)
+    return start(counts, "append", store_writer([emitted, texts], settings, _top_texts(n)), settings)
 
 
 def arrival_time() -> Column:
@@ -128,8 +114,8 @@ def arrival_time() -> Column:
 
 def processing_time_streams(
     envelope: DataFrame,
-    stats_table: KeyedTable,
-    text_table: KeyedTable,
+    stats_table: ResultStore,
+    text_table: ResultStore,
     stats_settings: StreamSettings,
     text_settings: StreamSettings,
     n: int = vehicle.TOP_CELLS,
@@ -152,6 +138,6 @@ def processing_time_streams(
     stats_rows = stats.select(*flatten_window(), *vehicle.VEHICLE_COLUMNS[2:])
     counts = vehicle.vehicle_cell_freq(stamped, time_col="arrival_ts")
     return [
-        start(stats_rows, "update", _fan_out([stats_table], stats_settings), stats_settings),
-        start(counts, "append", _fan_out([text_table], text_settings, _top_texts(n)), text_settings),
+        start(stats_rows, "update", store_writer([stats_table], stats_settings), stats_settings),
+        start(counts, "append", store_writer([text_table], text_settings, _top_texts(n)), text_settings),
     ]
