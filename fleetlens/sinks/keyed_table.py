@@ -104,7 +104,7 @@ class KeyedTable:
     def _rows_since_compaction(self, upto: int | None = None) -> DataFrame:
         """The newest finished compaction (as batch ``N``), or the base table, and only the batches
         after it, up to ``upto``."""
-        finished = {n: path for n, path in self._finished().items() if upto is None or n < upto}
+        finished = {n: path for n, path in self._finished().items() if upto is None or n <= upto}
         start = max(finished, default=-1)
         later = [n for n in self.batches() if n > start and (upto is None or n <= upto)]
         rows = self.spark.createDataFrame([], self._with_batch_schema())
@@ -126,13 +126,19 @@ class KeyedTable:
             *[f.name for f in self.schema.fields]
         )
 
-    def read(self) -> DataFrame:
-        """The table: one row per key, that of the latest write.
+    def written_in(self, batch: int) -> DataFrame:
+        """The rows that one batch wrote; none if there is no such batch."""
+        if batch not in self.batches():
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(f"{self.batches_path}/{BATCH_COL}={batch}")
+
+    def read(self, upto: int | None = None) -> DataFrame:
+        """The table: one row per key, that of the latest write (up to batch ``upto``).
 
         A grouped ``max_by`` is a partial-then-final aggregate, so a key rewritten in many
         batches is reduced inside each task before the shuffle.
         """
-        return self._resolve(self._rows_since_compaction())
+        return self._resolve(self._rows_since_compaction(upto))
 
     def compact(self, upto: int | None = None) -> int:
         """Write the table as resolved up to batch ``upto`` (default: the latest) and return

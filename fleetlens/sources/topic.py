@@ -2,8 +2,7 @@
 
 A record is identified by ``(partition, offset)``.  A live Kafka read never repeats one,
 but an archive or a replayed copy of the topic can hold the same record twice, so jobs
-collapse copies with :func:`one_per_record` (batch) or :func:`one_per_record_stream`
-(streaming).  Decode first and collapse afterwards: the shuffle
+collapse copies with :func:`one_per_record`; streams use :mod:`fleetlens.streaming.merged`.  Decode first and collapse afterwards: the shuffle
 then carries the few decoded columns instead of whole message bytes.
 """
 
@@ -90,13 +89,3 @@ def one_per_record(df: DataFrame) -> DataFrame:
     if not fixed:
         return df.distinct()
     return df.groupBy(*keys).agg(*[F.first(c).alias(c) for c in fixed]).select(*df.columns)
-
-
-def one_per_record_stream(df: DataFrame) -> DataFrame:
-    """Collapse copies of the same record in a replayed stream.
-
-    Every record key is remembered for the life of the query, so a record of any age that was not
-    seen before passes, however far the newest one is ahead.  A live Kafka read never repeats a
-    record and needs none of this state.
-    """
-    return df.dropDuplicates(list(RECORD_KEY))

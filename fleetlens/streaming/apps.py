@@ -35,6 +35,7 @@ from fleetlens.streaming import region as rs
 from fleetlens.streaming import vehicle as vs
 from fleetlens.streaming.common import StreamSettings, await_all
 from fleetlens.streaming.csv_folder import refused_table
+from fleetlens.streaming.merged import busiest_pairs, merged_stream, region_speeds
 from fleetlens.streaming.positions import live_positions_stream, positions_table
 from fleetlens.streaming.publish import publish_stream, topic_sender
 
@@ -82,22 +83,23 @@ def parse_box(args: list[str]) -> Box:
 def start_region_consumer(
     envelope: DataFrame, box: Box, paths: AppPaths, trigger: dict | None = None, show: bool = False, replayed: bool = True
 ) -> list[StreamingQuery]:
-    """Start both region analyses on one topic stream (one read of the topic per query).
+    """Start both region analyses on one topic stream.
 
-    ``replayed`` streams may repeat records; a live Kafka read does not.
+    A live Kafka read takes one query for each.  A ``replayed`` topic may repeat records; there one query
+    reads and decodes each record once for both.
     """
     spark = envelope.sparkSession
-    stats = rs.region_speed_stream(
-        envelope, box, paths.store("region_stats", rs.region_table, spark),
-        StreamSettings(paths.checkpoint("region_stats"), trigger, "region_stats", show),
-        replayed=replayed,
-    )
-    top = rs.top_locations_stream(
-        envelope, paths.store("top_locations", rs.top_locations_table, spark),
-        StreamSettings(paths.checkpoint("top_locations"), trigger, "top_locations", show),
-        replayed=replayed,
-    )
-    return [stats, top]
+    stats_store = paths.store("region_stats", rs.region_table, spark)
+    top_store = paths.store("top_locations", rs.top_locations_table, spark)
+    if replayed:
+        settings = StreamSettings(paths.checkpoint("region"), trigger, "region", show)
+        return [merged_stream(envelope, [region_speeds(spark, box, stats_store, settings), busiest_pairs(spark, top_store, settings)], settings)]
+    stats = StreamSettings(paths.checkpoint("region_stats"), trigger, "region_stats", show)
+    top = StreamSettings(paths.checkpoint("top_locations"), trigger, "top_locations", show)
+    return [
+        rs.region_speed_stream(envelope, box, stats_store, stats, replayed=False),
+        rs.top_locations_stream(envelope, top_store, top, replayed=False),
+    ]
 
 
 def start_vehicle_consumer(

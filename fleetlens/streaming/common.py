@@ -12,12 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fleetlens.functions.decode import decode_lenient, decode_strict, strict_flagged
+from fleetlens.functions.decode import decode_lenient, strict_flagged
 from fleetlens.schema import TOPIC_ENVELOPE
 from fleetlens.sinks.console import show_batch
 from fleetlens.sinks.keyed_table import KeyedTable
 from fleetlens.sinks.store import ResultStore
-from fleetlens.sources.topic import one_per_record_stream, topic_records
+from fleetlens.sources.topic import topic_records
 
 # Record time of the end-of-input marker: far beyond any real reading.
 END_MARKER_TIME = dt.datetime(9999, 1, 1)
@@ -62,18 +62,6 @@ def store_writer(
     return on_batch
 
 
-def lenient_stream(envelope: DataFrame, replayed: bool = True) -> DataFrame:
-    """Leniently decoded readings of a topic stream; a ``replayed`` one may repeat records."""
-    readings = decode_lenient(topic_records(envelope))
-    return one_per_record_stream(readings) if replayed else readings
-
-
-def strict_stream(envelope: DataFrame, replayed: bool = True) -> DataFrame:
-    """Strictly decoded readings of a topic stream; a ``replayed`` one may repeat records."""
-    readings = decode_strict(topic_records(envelope))
-    return one_per_record_stream(readings) if replayed else readings
-
-
 def watermarked_strict_stream(envelope: DataFrame, delay: str) -> DataFrame:
     """Strict readings with a watermark ``delay`` on ``ingest_ts``.
 

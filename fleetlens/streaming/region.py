@@ -7,19 +7,21 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from fleetlens.functions.decode import decode_lenient
 from fleetlens.functions.geo import Box
 from fleetlens.operators import locations, region
 from fleetlens.operators.windows import flatten_window
 from fleetlens.schema import REGION_STATS, TOP_LOCATIONS
 from fleetlens.sinks.keyed_table import KeyedTable
 from fleetlens.sinks.store import ResultStore, newest_per_key
+from fleetlens.sources.topic import topic_records
 from fleetlens.streaming.common import (
     StreamSettings,
-    lenient_stream,
     start,
     store_writer,
     watermarked_lenient_stream,
 )
+from fleetlens.streaming.merged import busiest_pairs, merged_stream, region_speeds
 
 WINDOW_TOPS = T.StructType(
     [
@@ -58,9 +60,12 @@ def region_speed_stream(
     """Per-window area statistics, each batch's changed windows upserted into ``table``.
 
     No watermark on the windows: a late record still updates its window, and the table
-    keeps the newest figures per window.  Output mode ``update``.
+    keeps the newest figures per window.  Output mode ``update``.  A ``replayed`` topic may repeat
+    records; it is merged batch by batch (:mod:`fleetlens.streaming.merged`).
     """
-    stats = region.region_speed_windows(lenient_stream(envelope, replayed), box)
+    if replayed:
+        return merged_stream(envelope, [region_speeds(envelope.sparkSession, box, table, settings)], settings)
+    stats = region.region_speed_windows(decode_lenient(topic_records(envelope)), box)
     changed = stats.select(*flatten_window(), "mean_speed", "min_speed", "max_speed", "count_speed")
     return start(changed, "update", store_writer([table], settings), settings)
 
@@ -86,9 +91,12 @@ def top_locations_stream(
 
     Output mode ``complete`` keeps every (window, cell) count; each snapshot is written to
     ``table`` as its own batch, so rows that leave the top are kept.  The state grows with
-    the distinct (window, cell) pairs; :func:`top_locations_bounded_stream` bounds it.
+    the distinct (window, cell) pairs; :func:`top_locations_bounded_stream` bounds it.  A ``replayed`` topic may
+    repeat records; it is merged batch by batch.
     """
-    counts = locations.location_counts(lenient_stream(envelope, replayed))
+    if replayed:
+        return merged_stream(envelope, [busiest_pairs(envelope.sparkSession, table, settings, n)], settings)
+    counts = locations.location_counts(decode_lenient(topic_records(envelope)))
     flat = counts.select(*flatten_window(), "latitude", "longitude", "freq")
     top = flat.orderBy(*locations.pair_order()).limit(n)
     return start(top, "complete", store_writer([table], settings), settings)

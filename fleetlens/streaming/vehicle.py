@@ -15,14 +15,14 @@ from fleetlens.schema import VEHICLE_STATS, VEHICLE_TOP_TEXT
 from fleetlens.sinks.keyed_table import KeyedTable
 from fleetlens.sinks.store import ResultStore
 from fleetlens.sources.topic import topic_records
-from fleetlens.functions.decode import strict_flagged
+from fleetlens.functions.decode import decode_strict, strict_flagged
 from fleetlens.streaming.common import (
     StreamSettings,
     start,
     store_writer,
-    strict_stream,
     watermarked_strict_stream,
 )
+from fleetlens.streaming.merged import merged_stream, unit_speeds, vehicle_speeds
 
 VEHICLE_TABLE_SCHEMA = T.StructType(
     [f for f in VEHICLE_STATS.fields if f.name == "id"] + [f for f in VEHICLE_STATS.fields if f.name != "id"]
@@ -72,12 +72,13 @@ def vehicle_speed_update_stream(
     envelope: DataFrame,
     table: ResultStore,
     settings: StreamSettings,
-    window: str = "10 seconds",
     replayed: bool = True,
 ) -> StreamingQuery:
     """Live per-vehicle statistics: each batch re-emits the (window, id) rows it changed,
     late records included (no watermark on the windows), upserted on start, end, id."""
-    stats = vehicle.vehicle_speed_windows(strict_stream(envelope, replayed), window=window)
+    if replayed:
+        return merged_stream(envelope, [vehicle_speeds(envelope.sparkSession, table, settings)], settings, unit_speeds)
+    stats = vehicle.vehicle_speed_windows(decode_strict(topic_records(envelope)))
     rows = stats.select(*flatten_window(), *vehicle.VEHICLE_COLUMNS[2:])
     return start(rows, "update", store_writer([table], settings), settings)
 

@@ -187,4 +187,4 @@ def test_keyed_table_compaction_keeps_the_table(spark, scratch):
     after = {r.start: r.count_speed for r in table.read().collect()}
     assert after[at(0)] == 99 and after[at(10)] == 7 and after[at(30)] == 7
     assert table.compact(1) == 1 and sorted(table.read().collect()) == sorted(
-        table._resolve(table.history(), table.key, table.order_by, table.schema).collect())
+        table._resolve(table.history()).collect())

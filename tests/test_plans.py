@@ -1,5 +1,7 @@
 """Physical plans: no Python in the hot path, pruned scans, bounded rankings, no pair joins."""
 
+import re
+
 import pytest
 
 from fleetlens.plans import jobs
@@ -44,7 +46,7 @@ def test_record_copies_collapse_with_a_hash_aggregate(spark):
 
 
 def test_each_message_is_parsed_once(spark):
-    lenient = plan(jobs.region_speed_stats(spark, tables("sf0.001")))
-    assert lenient.count("json_tuple") == 1 and "from_json" not in lenient
-    strict = plan(jobs.vehicle_speed_stats(spark, tables("sf0.001")))
-    assert strict.count("parseJson") == 1
+    for job in (jobs.region_speed_stats, jobs.vehicle_speed_stats):
+        text = plan(job(spark, tables("sf0.001")))
+        assert text.count("from_json") == text.count("explode(array(from_json") > 0
+        assert len(re.findall(r"\n\(\d+\) Generate|Generate explode", text)) == 1 and "json_tuple" not in text
