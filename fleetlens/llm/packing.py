@@ -81,7 +81,7 @@ def tokenised_pieces(docs: DataFrame, tokenizer_file: str, size: int, end_id: in
         StructField("piece", IntegerType()), StructField("start", LongType()), StructField("length", LongType()),
         StructField("ids", BinaryType()), StructField("task", LongType()), StructField("number", LongType()),
     ]
-    docs = docs.select([c for c in docs.columns if c not in {f.name for f in result}])
+    docs = docs.drop(*[f.name for f in result])
     kept = [f for f in docs.schema.fields if f.name != "text"]
     schema = StructType(kept + result)
     arrow = to_arrow_schema(schema)
@@ -233,9 +233,9 @@ def pack(docs: DataFrame, tokenizer_file: str, size: int = 2048, end_id: int = 0
     counts = {r["length"]: r["n"] for r in per_task.groupBy("length").agg(F.sum("count").alias("n")).collect()}
     places = best_plan(counts, size).arrays()
     earlier = Window.partitionBy("length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
-    firsts = per_task.select("length", "task", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("first"))
-    numbered = pieces.join(firsts, ["length", "task"]).withColumn("number", F.col("number") + F.col("first"))
-    numbered = numbered.select(*[c for c in pieces.columns if c != "task"])
+    firsts = per_task.select("length", "task", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("__first"))
+    numbered = pieces.join(firsts, ["length", "task"]).withColumn("number", F.col("number") + F.col("__first"))
+    numbered = numbered.drop("task", "__first")
     schema = StructType([f for f in numbered.schema.fields if f.name != "number"] + [StructField("sequence_id", LongType()), StructField("offset", LongType())])
     arrow = to_arrow_schema(schema)
 

@@ -16,6 +16,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetlens.llm.tables import others_aside
+
 
 @dataclass(frozen=True)
 class Kind:
@@ -43,7 +45,8 @@ KINDS = [
         "ip", r"[0-9]\.[0-9]", r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
         r"^(?!0|127\.|22[4-9]\.|2[3-5][0-9]\.)", "ip|host|server|address|login|client",
     ),
-    Kind("card", r"[0-9][ -]?[0-9]", r"[0-9]++(?:[ -][0-9]++)*+(?<=[0-9][ -]?[0-9])", r"^[3-6]", "card|visa|amex|credit|pay|karte|carte|tarjeta"),
+    # Whole runs of digits with at most one space or dash between them, from 15 digits on.
+    Kind("card", r"[0-9](?:[ -]?[0-9]){14}", r"(?<![0-9])(?<![0-9][ -])[0-9](?:[ -]?[0-9]){14,}+", r"^[3-6]", "card|visa|amex|credit|pay|karte|carte|tarjeta"),
     Kind("phone", r"\+[0-9]", r"\+[0-9][ ().0-9-]+[0-9]", r"^\+(1|7|2[0-9]|3[0-9]|4[0-9]|5[0-9]|6[0-9]|8[0-9]|9[0-9])", "phone|tel|call|mobile|fax|whatsapp"),
     Kind("iban", r"[A-Z]{2}[0-9]{2}", r"\b[A-Z]{2}[0-9]{2}(?: ?[0-9A-Z]{4}){3,7}(?: ?[0-9A-Z]{1,3})?\b", r"^(DE|FR|ES|GB|IT|NL|AT|CH|BE)", "iban|account|konto|compte|cuenta", False),
     Kind("secret", r"(?i)[0-9a-f]{32}", r"(?i)(?<![0-9a-z])[0-9a-f]{32,64}(?![0-9a-z])", r"[0-9].*[a-fA-F]|[a-fA-F].*[0-9]", "token|secret|key|password|passwd|auth", False),
@@ -108,7 +111,6 @@ def voted(kind: Kind, order: int, text: Column) -> Column:
             (code + order * (1 << VOTERS)).alias("code"), (formed & F.lit(kind.base)).alias("sure"),
         )
 
-    # A lone number of a few digits is no candidate; without this every figure in a text would vote.
     spans = proposed(kind, text)
     if kind.name == "card":
         spans = F.filter(spans, lambda s: F.length(digits(s["match"])).between(15, 19))
@@ -198,5 +200,5 @@ def redact(docs: DataFrame) -> DataFrame:
 
     start = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
     whole = F.aggregate(spans, start, cut, lambda d: F.concat(d["text"], F.substring(text, d["at"] + 1, F.length(text))))
-    found = find_personal_data(docs)
-    return found.withColumn("text", F.when(F.size("personal") > 0, whole).otherwise(text)).drop("personal")
+    redacted = F.when(F.size("personal") > 0, whole).otherwise(text)
+    return others_aside(docs, lambda docs: find_personal_data(docs).withColumn("text", redacted), ("text",))

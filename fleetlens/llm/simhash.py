@@ -18,7 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import LongType, StructField, StructType
 
 from fleetlens.llm.graph import components
-from fleetlens.llm.tables import written
+from fleetlens.llm.tables import others_aside, written
 from fleetlens.llm.words import slices, with_columns
 
 LANES = np.uint64(0x0101010101010101)
@@ -168,9 +168,12 @@ def near_duplicates(docs: DataFrame, length: int = 4, radius: int = 4, id_column
 
 def one_of_each_group(docs: DataFrame, length: int = 4, radius: int = 4, id_column: str = "doc_id") -> DataFrame:
     """``docs`` with one document of each near-duplicate group: that of the smallest id (nulls last)."""
-    columns = docs.columns
-    prints = written(with_fingerprint(docs, length), "fingerprinted")
-    groups = near_groups(prints.select("simhash"), radius)
-    rooted = prints.join(groups, "simhash", "left").withColumn("__group", F.coalesce("root", "simhash"))
-    order = Window.partitionBy("__group").orderBy(F.col(id_column).asc_nulls_last(), F.xxhash64("text"))
-    return rooted.withColumn("__place", F.row_number().over(order)).where("__place = 1").select(*columns)
+
+    def change(docs: DataFrame) -> DataFrame:
+        prints = written(with_fingerprint(docs, length), "fingerprinted")
+        groups = near_groups(prints.select("simhash"), radius)
+        rooted = prints.join(groups, "simhash", "left").withColumn("__group", F.coalesce("root", "simhash"))
+        order = Window.partitionBy("__group").orderBy(F.col(id_column).asc_nulls_last(), F.xxhash64("text"))
+        return rooted.withColumn("__place", F.row_number().over(order)).where("__place = 1")
+
+    return others_aside(docs, change, (id_column, "text"))

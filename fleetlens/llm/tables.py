@@ -2,21 +2,20 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from fleetlens.session import checkpoint_root, scratch_path
+from fleetlens.session import scratch_path
 
 
-def shared_path(spark: SparkSession, name: str) -> str:
-    """A fresh path in the shared checkpoint folder; a session that names none gets a local one."""
-    try:
-        checkpoint_root(spark)
-    except RuntimeError:
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="corpus-"))
-    return scratch_path(spark, name)
+def others_aside(docs: DataFrame, change: Callable[[DataFrame], DataFrame], own: tuple[str, ...] = ("doc_id", "text")) -> DataFrame:
+    """``change`` applied to the columns ``own`` of ``docs``; all others come back unchanged, whatever their names."""
+    others = [c for c in docs.columns if c not in own]
+    packed = docs.select(*own, F.struct(*[docs[f"`{c}`"] for c in others]).alias("__others")) if others else docs
+    return change(packed).select(*[F.col(c) if c in own else F.col("__others").getField(c).alias(c) for c in docs.columns])
 
 
 def written(df: DataFrame, name: str) -> DataFrame:
@@ -25,7 +24,7 @@ def written(df: DataFrame, name: str) -> DataFrame:
     Later steps then read files that every executor can reach, so losing an executor repeats no
     earlier work.
     """
-    path = shared_path(df.sparkSession, name)
+    path = scratch_path(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
@@ -38,7 +37,7 @@ def written_by(df: DataFrame, name: str, key: str) -> DataFrame:
     spark = df.sparkSession
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     entry = f"{name}_{uuid.uuid4().hex}".replace("-", "_")
-    df.write.bucketBy(buckets, key).saveAsTable(entry, format="parquet", path=shared_path(spark, name))
+    df.write.bucketBy(buckets, key).saveAsTable(entry, format="parquet", path=scratch_path(spark, name))
     stored = spark.table(entry)
     spark.sql(f"DROP TABLE {entry}")  # forgets the name; the files stay, as they do for any table with a path
     return stored

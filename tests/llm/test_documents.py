@@ -1,6 +1,7 @@
 """Document jobs against plain Python versions, over odd rows."""
 
 import os
+import time
 import zlib
 from collections import Counter
 
@@ -77,6 +78,13 @@ def test_personal_data_includes_every_base_span(docs):
     assert found == Counter((i, plain.personal(t or "")) for i, t in ROWS)
 
 
+def test_a_text_full_of_numbers_is_quick(spark):
+    text = "12345, " * 300_000 + "4111 1111 1111 1111"
+    began = time.time()
+    spans = personal.find_personal_data(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()["personal"]
+    assert [(s["start"], s["end"]) for s in spans] == [(2_100_000, 2_100_019)] and time.time() - began < 60
+
+
 def test_redaction_leaves_the_rest_of_the_text(spark):
     df = spark.createDataFrame([(1, "é me@site.org, 10.0.0.1 end"), (2, "nothing here"), (3, None)], "doc_id long, text string")
     assert rows(personal.redact(df)) == Counter([(1, "é [EMAIL], [IP] end"), (2, "nothing here"), (3, None)])

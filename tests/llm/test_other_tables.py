@@ -74,11 +74,18 @@ def test_repeated_runs_equal_a_plain_search():
 
 
 def test_pipeline_keeps_the_document_columns_until_it_packs(spark):
-    docs = spark.createDataFrame([(i, t, "en", "s", 7) for i, t in plain.odd_documents()], "doc_id long, text string, lang string, source string, n_chars long")
+    """The extra columns are named like those that the stages use inside."""
+    clashing = """root personal kept n_words clean_text simhash base_failed near s spans first last task number ids start length piece
+        sequence_id offset __a __group __starts component_id least mask key""".split()
+    docs = spark.createDataFrame([(i, t, "en", 7) for i, t in plain.odd_documents()], "doc_id long, text string, lang string, n_chars long")
+    docs = docs.select("*", *[F.concat(F.lit(c), F.coalesce("doc_id", F.lit(-1))).alias(c) for c in clashing])
     columns = docs.columns
     for _, stage in corpus_pipeline.STAGES[:-1]:
         docs = stage(spark, docs, "")
         assert docs.columns == columns
+    for row in docs.collect():
+        own = -1 if row["doc_id"] is None else row["doc_id"]
+        assert [row[c] for c in clashing] == [f"{c}{own}" for c in clashing] and row["n_chars"] == len(row["text"])
     packed = corpus_pipeline.STAGES[-1][1](spark, docs, "")
     assert {"doc_id", "ids", "sequence_id", "offset"} <= set(packed.columns) and packed.count() > 0
 
