@@ -13,20 +13,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.llm import packing, personal, quality, repeats, simhash
-from fleetlens.llm.tables import table, written
+from fleetlens.llm.tables import others_aside, table, written
 
 
-def counted(docs: DataFrame, like: DataFrame) -> DataFrame:
-    """``docs`` in the columns of ``like``, with ``n_chars`` following the text where there is one."""
-    if "n_chars" in docs.columns:
-        docs = docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return docs.select(*like.columns)
+def counted(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``n_chars`` following the text where there is one."""
+    if "n_chars" not in docs.columns:
+        return docs
+    return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop failing lines, and documents that fail or lose too much."""
-    scored = quality.apply_line_rules(docs).where("kept")
-    return counted(scored.withColumn("text", F.col("clean_text")), docs)
+
+    def cleaned(docs: DataFrame) -> DataFrame:
+        return quality.apply_line_rules(docs).where("kept").withColumn("text", F.col("clean_text"))
+
+    return counted(others_aside(docs, cleaned))
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,12 +39,12 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages of 35 words or more that occur elsewhere too."""
-    return counted(repeats.remove_repeats(docs, length=35), docs)
+    return counted(others_aside(docs, lambda docs: repeats.remove_repeats(docs, length=35)))
 
 
 def personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by its kind."""
-    return counted(personal.redact(docs), docs)
+    return counted(personal.redact(docs))
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
