@@ -1,8 +1,8 @@
 """Main text of web pages, told from boilerplate by markup and by what a host's pages repeat.
 
 Pages are cut into text blocks.  Blocks in menus, footers, forms and the like go.  The others are compared
-over all pages of the host: runs of words that stand on several pages are boilerplate, and blocks they
-cover go.  A declared article speaks for its blocks, so these go only when more pages share them.
+over all pages of the host: blocks that stand on several different pages are boilerplate and go.  A
+declared article speaks for its blocks, so these go only when more pages share them.
 """
 
 from __future__ import annotations
@@ -14,14 +14,14 @@ from hashlib import blake2b
 from html.parser import HTMLParser
 from typing import NamedTuple
 
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from fleetlens.llm.repeats import Windows, bit_table, bits_of, may_be_in, word_of
 from fleetlens.llm.tables import written
-from fleetlens.llm.words import mixed, slices
+from fleetlens.llm.words import slices
 
 #: Elements whose text is never shown as text.
 SKIPPED = set("script style noscript template head title button select textarea svg iframe object canvas".split())
@@ -49,16 +49,14 @@ ENDS = {
     **{tag: (ROWS - {"tr"}, {"table"}) for tag in ROWS - {"tr"}},
 }
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
-#: A run of this many words on two different pages or more is boilerplate.
-RUN = 8
-#: A whole shorter block is boilerplate on this many different pages, if they are half of the host's or more.
+#: A block of this many words on two different pages or more is boilerplate.
+LONG = 8
+#: A shorter block is boilerplate on this many different pages, if they are half of the host's or more.
 SHORT_PAGES = 3
-#: In a declared article a run is boilerplate from this many different pages on, as articles quote each other.
+#: In a declared article a block is boilerplate from this many different pages on, as articles quote each other.
 ARTICLE_PAGES = 5
-#: Runs are looked up by the least hash among their runs of this many words.
-ANCHOR_WORDS = 4
-#: Kinds of hashes: of runs, of short blocks, and of hosts, one for each page.
-RUNS, SHORT, PAGES = range(3)
+#: An article that would lose more than this share of its words is a copy of others, and stays whole.
+COPIED = 0.75
 
 
 class Element(NamedTuple):
@@ -74,6 +72,7 @@ class Blocks(HTMLParser):
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
         self.open = [Element("", False, (), ())]
+        self.tags: Counter[str] = Counter()  # of the open elements
         self.text: list[tuple[str, tuple[int, ...]]] = []
         self.found: list[tuple[list[tuple[str, tuple[int, ...]]], bool]] = []
         self.layout: list[bool] = []  # of each element beside the text: a form or part of the layout
@@ -119,8 +118,11 @@ class Blocks(HTMLParser):
 
     def end(self, tags: set[str], within: set[str]) -> None:
         """End the innermost open element of ``tags``, and all in it, unless one of ``within`` holds it off."""
+        if not any(self.tags[tag] for tag in tags):
+            return
         for i in range(len(self.open) - 1, 0, -1):
             if self.open[i].tag in tags:
+                self.tags.subtract(element.tag for element in self.open[i:])
                 del self.open[i:]
                 break
             if self.open[i].tag in within:
@@ -134,7 +136,7 @@ class Blocks(HTMLParser):
             if tag in ENDS:
                 self.end(*ENDS[tag])
             if tag in HEADINGS and self.open[-1].tag in HEADINGS:
-                self.open.pop()
+                self.tags[self.open.pop().tag] -= 1
         elif tag == "br":
             self.text.append((" ", self.open[-1].beside))
         if tag in VOID:
@@ -150,6 +152,7 @@ class Blocks(HTMLParser):
             articles += (len(self.articles),)
             self.articles.append((tag == "article", beside))
             self.article_words.append(0)
+        self.tags[tag] += 1
         self.open.append(Element(tag, hidden or tag in SKIPPED or any(k == "hidden" for k, _ in attrs), beside, articles))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -168,140 +171,63 @@ class Blocks(HTMLParser):
                 self.article_words[article] += len(data.split())
 
 
-def repeated_runs(tokens: np.ndarray, page: np.ndarray, length: int) -> np.ndarray:
-    """Flags for the tokens covered by runs of ``length`` that stand on two pages or more.
+def hashed(text: str) -> int:
+    return int.from_bytes(blake2b(text.encode(), digest_size=8).digest(), "little", signed=True)
 
-    Suffixes are ranked by their first 1, 2, 4, ... tokens, as a suffix array is built; ranks by
-    ``length`` tokens are all that is needed to see which suffixes share such a run.
-    """
-    covered = np.zeros(len(tokens), bool)
-    if len(tokens) <= length:
-        return covered
-    rank, known = np.unique(tokens, return_inverse=True)[1].astype(np.int64), 1
-    while known < length:
-        step = min(known, length - known)
-        after = np.append(rank[step:], np.full(step, -1))
-        rank, known = np.unique(rank * (len(tokens) + 1) + after + 1, return_inverse=True)[1], known + step
-    inside = np.append(page[length - 1 :], np.full(length - 1, -1)) == page
-    order = np.flatnonzero(inside)
-    order = order[np.lexsort((page[order], rank[order]))]
-    starts = np.flatnonzero(np.diff(rank[order], prepend=-1))
-    first, last = page[order][starts], page[order][np.append(starts[1:], len(order)) - 1] if len(order) else order
-    several = np.repeat(first != last, np.diff(np.append(starts, len(order))))
-    change = np.zeros(len(tokens) + 1, np.int64)
-    np.add.at(change, order[several], 1)
-    np.add.at(change, order[several] + length, -1)
-    return np.cumsum(change[:-1]) > 0
 
+def described(html: str | None) -> list[dict]:
+    """The blocks of a page.  ``beside`` names the two largest others, but none that is small next to this one.
 
-def hashed(text: str) -> int:
-    return int.from_bytes(blake2b(text.encode(), digest_size=8).digest(), "little")
-
-
-class Contents:
-    """The blocks of some pages, and hashes of what may be boilerplate, which differ between hosts."""
-
-    def __init__(self, batch: pa.RecordBatch):
-        self.blocks = [Blocks(html or "").blocks for html in batch.column("html").to_pylist()]
-        self.host = batch.column("host").to_numpy().view(np.uint64)
-        windows = Windows(pa.array([" ".join(text for text, _ in blocks) for blocks in self.blocks], pa.string()), RUN, ANCHOR_WORDS)
-        self.bounds = np.searchsorted(windows.words.row, np.arange(batch.num_rows + 1))
-        self.start, self.row = windows.start, windows.words.row[windows.start]
-        self.anchor, self.run = mixed(windows.anchor ^ self.host[self.row]), mixed(windows.hash ^ self.host[self.row])
-        short = [(i, hashed(text)) for i, blocks in enumerate(self.blocks) for text, article in blocks if not article and text.count(" ") < RUN - 1]
-        self.short_row = np.array([i for i, _ in short], np.int64)
-        self.short = mixed(np.array([h for _, h in short], np.uint64) ^ self.host[self.short_row])
-
-    def pages(self) -> np.ndarray:
-        """A hash of each page's blocks, equal for copies."""
-        return np.array([hashed("\n".join(f"{article:d}{text}" for text, article in blocks)) for blocks in self.blocks], np.uint64)
-
-    def main_text(self, i: int, repeated: np.ndarray, common: np.ndarray) -> str:
-        """The text of page ``i`` without the blocks that ``repeated`` hashes cover, or ``common`` ones in an article."""
-        if not len(repeated):
-            return "\n\n".join(text for text, _ in self.blocks[i])
-        low, high = np.searchsorted(self.row, [i, i + 1])
-        size = self.bounds[i + 1] - self.bounds[i] + 1
-
-        def covered(by: np.ndarray) -> np.ndarray:
-            first = self.start[low:high][np.isin(self.run[low:high], by)] - self.bounds[i]
-            return np.cumsum(np.bincount(first, minlength=size) - np.bincount(first + RUN, minlength=size)) > 0
-
-        outside, inside = covered(repeated), covered(common)
-        short, at, kept = iter(np.isin(self.short[self.short_row == i], repeated)), 0, []
-        for text, article in self.blocks[i]:
-            words = text.count(" ") + 1
-            alone = not article and words < RUN and next(short)
-            if not (alone or (inside if article else outside)[at : at + words].all()):
-                kept.append(text)
-            at += words
-        return "\n\n".join(kept)
-
-
-def repeated_on_hosts(hosted: DataFrame) -> DataFrame:
-    """``page, repeated, common``: hashes of the repeated runs and short blocks of each page that has any.
-
-    ``common`` are the runs that count as boilerplate in articles too.
+    Pages that share a block but not what stands beside it are different pages; copies and near copies share both.
     """
+    blocks = [{"text": text, "article": article, "words": text.count(" ") + 1, "hash": hashed(text)} for text, article in Blocks(html or "").blocks]
+    largest = sorted({(b["words"], b["hash"]) for b in blocks})[-3:]
+    for block in blocks:
+        others = [key for words, key in largest if key != block["hash"] and 4 * words >= block["words"]][-2:]
+        block["beside"] = hashed(str(others)) if others else 0
+    return blocks
 
-    def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "html"):
-            found = Contents(batch)
-            new = np.flatnonzero((np.diff(found.anchor, prepend=np.uint64(0)) != 0) | (np.diff(found.row, prepend=-1) != 0))
-            keys, rows = np.append(found.anchor[new], found.short), np.append(found.row[new], found.short_row)
-            # Half of the hash is enough to tell apart the pages that share an anchor.
-            content = found.pages().view(np.int64).astype(np.int32)[rows]
-            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(content)], names=["anchor", "content"])
-
-    pages = hosted.select("html", "host").mapInArrow(anchors, "anchor long, content int").groupBy("anchor")
-    several = pages.agg(F.min("content").alias("low"), F.max("content").alias("high")).where("low < high")
-    table = hosted.sparkSession.sparkContext.broadcast(bit_table(several, "anchor"))
-
-    def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "html"):
-            found = Contents(batch)
-            run, short = may_be_in(table.value, found.anchor), may_be_in(table.value, found.short)
-            every = np.arange(batch.num_rows)
-            rows = np.concatenate([found.row[run], found.short_row[short], every])
-            keys = np.concatenate([found.run[run], found.short[short], found.host])
-            kind = np.repeat(np.array([RUNS, SHORT, PAGES], np.int8), [len(run), len(short), len(every)])
-            arrays = [keys.view(np.int64), kind, found.host.view(np.int64)[rows], found.pages().view(np.int64)[rows]]
-            yield pa.RecordBatch.from_arrays([*map(pa.array, arrays), batch.column("page").take(pa.array(rows))], names=["key", "kind", "host", "content", "page"])
-
-    found = hosted.select("html", "host", "page").mapInArrow(candidates, "key long, kind byte, host long, content long, page long")
-    places = written(found, "page-runs")
-    counts = places.select("key", "kind", "host", "content").distinct().groupBy("key", "kind", "host").agg(F.count("*").alias("n"))
-    totals = counts.where(F.col("kind") == PAGES).select("host", F.col("n").alias("total"))
-    short = counts.where((F.col("kind") == SHORT) & (F.col("n") >= SHORT_PAGES)).join(totals, "host").where("2 * n >= total")
-    repeated = counts.where((F.col("kind") == RUNS) & (F.col("n") > 1)).select("key", F.expr(f"n >= {ARTICLE_PAGES}").alias("often")).union(short.select("key", F.lit(False)))
-    return places.where(F.col("kind") != PAGES).select("key", "page").distinct().join(repeated, "key").groupBy("page").agg(
-        F.collect_list("key").alias("repeated"), F.collect_list(F.when(F.col("often"), F.col("key"))).alias("common")
-    )
+
+def repeated_blocks(parsed: DataFrame) -> DataFrame:
+    """``host, hash, common`` of the boilerplate blocks; ``common`` ones are boilerplate in articles too."""
+    blocks = parsed.select("host", F.explode("blocks").alias("b")).select("host", "b.hash", "b.words", "b.beside")
+    counts = blocks.groupBy("host", "hash", "words").agg(F.count_distinct("beside").alias("n")).where("n > 1")
+    totals = parsed.groupBy("host").agg(F.count_distinct(F.hash("blocks.hash")).alias("total"))
+    short = (F.col("n") >= SHORT_PAGES) & (2 * F.col("n") >= F.col("total"))
+    long = F.col("words") >= LONG
+    return counts.join(totals, "host").where(long | short).select("host", "hash", (long & (F.col("n") >= ARTICLE_PAGES)).alias("common"))
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """``page_id, url, text`` for every row of ``pages`` (``page_id, url, html``).
 
-    What a host repeats is counted over all its different pages, so a host of any size takes many tasks,
-    and copies of a page all get the same text.  A null or empty page gives an empty text; pages without a
-    host are judged together; repeated rows stay.
+    What a host repeats is counted over all its different pages, block by block, so a host of any size takes
+    many tasks.  Copies and near copies of a page count as one and keep their text.  A null or empty page gives an
+    empty text; pages without a host are judged together; repeated rows stay; an empty table gives an empty
+    result.
     """
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/:?#]*)", 1)), F.lit(""))
-    hosted = pages.select("page_id", "url", "html", F.xxhash64(host).alias("host")).withColumn("page", F.xxhash64("host", "html"))
-    repeated = written(repeated_on_hosts(hosted), "page-repeats")
-    # Only pages that may have repeats are shuffled to meet them.
-    bits = F.broadcast(bits_of(repeated, "page").toDF("word", "bits"))
-    keyed = hosted.join(bits, word_of("page") == F.col("word"), "left")
-    some = F.expr("coalesce(shiftright(bits, cast(page & 63 as int)) & 1, 0) = 1")
-    joined = keyed.where(some).join(repeated, "page", "left").select(*hosted.columns, "repeated", "common")
-    none = F.lit(None).cast("array<long>")
-    joined = joined.union(keyed.where(~some).select(*hosted.columns, none, none))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    hosted = pages.select("page_id", "url", "html", F.xxhash64(host).alias("host"))
+    blocks = StructType.fromDDL("blocks array<struct<text: string, article: boolean, words: int, hash: long, beside: long>>")
+    schema = StructType([*hosted.drop("html").schema.fields, *blocks.fields])
+
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "html"):
-            found = Contents(batch)
-            lists = [[np.array(keys or [], np.int64).view(np.uint64) for keys in batch.column(name).to_pylist()] for name in ("repeated", "common")]
-            texts = [found.main_text(i, *keys) for i, keys in enumerate(zip(*lists))]
-            yield pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string())], names=["page_id", "url", "text"])
+            found = pa.array([described(html) for html in batch.column("html").to_pylist()], to_arrow_schema(blocks)[0].type)
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("page_id", "url", "host")), found], names=schema.names)
+
+    parsed = written(hosted.mapInArrow(parse, schema).withColumn("page", F.monotonically_increasing_id()), "page-blocks")
+    places = parsed.select("page", "host", F.explode(F.array_distinct("blocks.hash")).alias("hash"))
+    repeated = places.join(repeated_blocks(parsed), ["host", "hash"]).groupBy("page").agg(
+        F.collect_list("hash").alias("repeated"), F.collect_list(F.when(F.col("common"), F.col("hash"))).alias("common")
+    )
+
+    def words(blocks: Column) -> Column:
+        return F.aggregate(blocks, F.lit(0), lambda n, b: n + b["words"])
 
-    return joined.mapInArrow(run, pages.select("page_id", "url").schema.add("text", "string"))
+    article = F.filter("blocks", lambda b: b["article"])
+    copied = words(F.filter(article, lambda b: F.array_contains("common", b["hash"]))) > COPIED * words(article)
+    gone = F.when(copied, F.array().cast("array<long>")).otherwise(F.col("common"))
+    left = F.filter("blocks", lambda b: ~F.coalesce(F.array_contains(F.when(b["article"], F.col("gone")).otherwise(F.col("repeated")), b["hash"]), F.lit(False)))
+    text = F.array_join(F.transform(left, lambda b: b["text"]), "\n\n")
+    return parsed.join(repeated, "page", "left").withColumn("gone", gone).select("page_id", "url", text.alias("text"))

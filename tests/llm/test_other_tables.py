@@ -2,9 +2,11 @@
 
 import math
 import os
+import time
 from collections import Counter
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -60,19 +62,6 @@ def test_pages_keep_the_article_whole(spark):
     assert Counter((k[0], k[2]) for k in found.elements() if k[0] != 3) == Counter((r[0], t) for r, t in zip(rows, texts) if r[0] != 3)
 
 
-def test_repeated_runs_equal_a_plain_search():
-    chance = np.random.default_rng(2)
-    tokens, page_of = chance.integers(0, 3, 400), np.repeat(np.arange(8), 50)
-    runs = [(tuple(tokens[i : i + 5]), page_of[i], i) for i in range(396) if page_of[i] == page_of[i + 4]]
-    on = {}
-    for run, own, _ in runs:
-        on.setdefault(run, set()).add(own)
-    expected = np.zeros(400, bool)
-    for run, _, i in runs:
-        expected[i : i + 5] |= len(on[run]) > 1
-    assert (pages.repeated_runs(tokens, page_of, 5) == expected).all()
-
-
 def test_pipeline_keeps_the_document_columns_until_it_packs(spark):
     """The extra columns are named like those that the stages use inside."""
     clashing = """root personal kept n_words clean_text simhash base_failed near s spans first last task number ids start length piece
@@ -127,3 +116,28 @@ def test_an_article_is_evidence_for_its_own_blocks_only(spark):
     rows = [(i, f"http://a.org/{i}", page(f"<article><p>text {i} of its own</p>{notice}</article>")) for i in range(6)]
     rows.append((6, "http://a.org/6", page("<div>the story itself</div><article>another story</article>")))
     assert main_texts(spark, rows) == {i: f"text {i} of its own" for i in range(6)} | {6: "the story itself\n\nanother story"}
+
+
+@pytest.mark.parametrize("copies", [2, 5, 50])
+@pytest.mark.parametrize("tag", ["article", "div"])
+def test_near_copies_of_a_page_keep_their_text(spark, tag, copies):
+    story = [" ".join(f"w{part}x{i}" for i in range(60)) for part in range(3)]
+    html = "".join(f"<p>{part}</p>" for part in story)
+    rows = [(i, f"http://a.org/{i}", page(f"<{tag}>{html}<p>Read {i} times</p></{tag}>")) for i in range(copies)]
+    assert main_texts(spark, rows) == {i: "\n\n".join([*story, f"Read {i} times"]) for i in range(copies)}
+
+
+def test_boilerplate_equals_a_plain_count(spark):
+    """Blocks of one size; those on two different pages of a host or more go."""
+    chance = np.random.default_rng(4)
+    blocks = [" ".join(f"b{n}w{i}" for i in range(9)) for n in range(30)]
+    own = [[f"page {i} has nine words of its very own here", *(blocks[n] for n in sorted(chance.choice(30, 3, False)))] for i in range(12)]
+    rows = [(i, f"http://{'ab'[i % 2]}.org/{i}", page("".join(f"<p>{b}</p>" for b in part))) for i, part in enumerate(own)]
+    on = Counter((i % 2, b) for i, part in enumerate(own) for b in part)
+    assert main_texts(spark, rows) == {i: "\n\n".join(b for b in part if on[i % 2, b] == 1) for i, part in enumerate(own)}
+    assert main_texts(spark, []) == {}
+
+
+def test_unclosed_tags_take_linear_time():
+    began = time.time()
+    assert len(pages.Blocks("<b>one<p>two" * 40_000).blocks) == 40_001 and time.time() - began < 20
