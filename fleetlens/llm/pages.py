@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from fleetlens.llm.tables import written
+from fleetlens.llm.tables import written_by
 from fleetlens.llm.words import slices
 
 #: Elements whose text is never shown as text.
@@ -216,7 +216,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
             found = pa.array([described(html) for html in batch.column("html").to_pylist()], to_arrow_schema(blocks)[0].type)
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("page_id", "url", "host")), found], names=schema.names)
 
-    parsed = written(hosted.mapInArrow(parse, schema).withColumn("page", F.monotonically_increasing_id()), "page-blocks")
+    # In buckets, so that the texts are not shuffled to meet what is repeated.
+    parsed = written_by(hosted.mapInArrow(parse, schema).withColumn("page", F.monotonically_increasing_id()), "page_blocks", "page")
     places = parsed.select("page", "host", F.explode(F.array_distinct("blocks.hash")).alias("hash"))
     repeated = places.join(repeated_blocks(parsed), ["host", "hash"]).groupBy("page").agg(
         F.collect_list("hash").alias("repeated"), F.collect_list(F.when(F.col("common"), F.col("hash"))).alias("common")
