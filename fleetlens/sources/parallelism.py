@@ -14,11 +14,5 @@ def spread(df: DataFrame, keys: tuple[str, ...], min_partitions: int | None = No
     already has many splits, is returned unchanged and costs no extra shuffle.  Hashing on
     the record key also lets a later grouping on that key reuse the partitioning.
     """
-    try:
-        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:  # sessions without RDD access (Spark Connect) keep the input as it is
-        return df
-    if splits >= target:
-        return df
-    return df.repartition(target, *keys)
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    return df if df.rdd.getNumPartitions() >= target else df.repartition(target, *keys)
