@@ -19,6 +19,9 @@ AREA_GRID_DEGREES = 0.01
 CELLS_PER_SIDE = 8
 FARTHEST_DEGREES = 1000.0
 
+# How far a stored mean may lie from the true one and still be equal.
+MEAN_TOLERANCE = 0.000001
+
 
 def region_speed_windows(
     readings: DataFrame,
@@ -136,3 +139,34 @@ def area_speed_stats(
         *speed_aggregates(F.col("speed_kmh"), REGION_NAMES)
     )
     return stats.select("area_id", *flatten_window(), *REGION_COLUMNS[2:])
+
+
+def audited_windows(stored: DataFrame, true: DataFrame, record_times: DataFrame) -> DataFrame:
+    """Compare a stored table of area statistics with the true one, window by window.
+
+    ``status`` is ``equal``, ``different``, ``missing`` (not stored), ``extra`` (stored, but nothing was
+    recorded) or ``uncovered`` (stored, but before or after all of ``record_times``, which has one column).
+    """
+    at = F.unix_micros(F.col(record_times.columns[0]))
+    earliest, latest = record_times.agg(F.min(at), F.max(at)).first()
+
+    def figures(stats: DataFrame, name: str) -> DataFrame:
+        return stats.select("start", "end", F.struct(*REGION_COLUMNS[2:]).alias(name))
+
+    def number(column: str) -> Column:
+        return F.nanvl(F.col(column).cast("double"), F.lit(None).cast("double"))
+
+    same = [number(f"stored.{c}") == number(f"true.{c}") for c in ("count_speed", "min_speed", "max_speed")]
+    close = F.abs(number("stored.mean_speed") - number("true.mean_speed")) <= MEAN_TOLERANCE
+    equal = F.coalesce(same[0] & same[1] & same[2] & close, F.lit(False))
+    outside = F.lit(True)
+    if earliest is not None:
+        outside = (F.unix_micros("end") <= earliest) | (F.unix_micros("start") > latest)
+    status = (
+        F.when(F.col("stored").isNull(), "missing").when(F.col("true").isNull(), F.when(outside, "uncovered").otherwise("extra"))
+        .when(equal, "equal").otherwise("different")
+    )
+    both = figures(stored, "stored").join(figures(true, "true"), ["start", "end"], "full")
+    return both.select(
+        "start", "end", status.alias("status"), F.col("stored.count_speed").alias("stored_count"), F.col("true.count_speed").alias("true_count")
+    )

@@ -134,6 +134,12 @@ def area_speed_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return region.area_speed_stats(readings, inputs.table(spark, tables_dir, "watch_areas"))
 
 
+def region_stats_audit(spark: SparkSession, tables_dir: str, box: Box | None = None) -> DataFrame:
+    """Each window of the stored area table or the topic archive, and whether both agree."""
+    stored, times = inputs.table(spark, tables_dir, "region_stats_prior"), inputs.table(spark, tables_dir, "vehicle_messages").select("timestamp")
+    return region.audited_windows(stored, region_speed_stats(spark, tables_dir, box), times)
+
+
 # ---- vehicle statistics and cells ----------------------------------------------------
 
 
@@ -270,6 +276,16 @@ def congestion_map(spark: SparkSession, tables_dir: str) -> DataFrame:
     return traffic.congestion_map(capped_readings(spark, tables_dir, POSITION_SPEED))
 
 
+def busy_zones(spark: SparkSession, tables_dir: str, factor: float = traffic.BUSY_FACTOR) -> DataFrame:
+    """Busy cells joined into whole places."""
+    return traffic.busy_zones(capped_readings(spark, tables_dir, POSITION_SPEED), factor)
+
+
+def area_travel_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long each unit takes from one watch area to another.  Copies of a record add nothing here, so they stay."""
+    return traffic.area_travel_times(inputs.lenient_records(spark, tables_dir), inputs.table(spark, tables_dir, "watch_areas"))
+
+
 def reading_history(spark: SparkSession, tables_dir: str, path: str | None = None, refused: str | None = None) -> DataFrame:
     """Write every distinct reading of the topic archive and the exports to the table at ``path``, and read it.
 

@@ -2,13 +2,16 @@
 
 import math
 import random
+from datetime import timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
 from fleetlens.operators.movement import area_visits, vehicle_trips
+from fleetlens.operators.region import audited_windows
 from fleetlens.operators.series import fold_of_earlier, numbered, runs
-from fleetlens.operators.traffic import counted_percentile
+from fleetlens.operators.traffic import busy_zones, counted_percentile
+from tests.messages import EPOCH
 
 
 def points(seed):
@@ -70,3 +73,26 @@ def test_silence_does_not_end_a_visit_but_a_time_outside_does(spark):
     areas = spark.createDataFrame([(1, 0.0, 10.0, 0.0, 10.0), (2, 4.0, 60.0, 4.0, 6.0), (3, None, 9.0, 0.0, 9.0)], "area_id long, min_lat double, max_lat double, min_lon double, max_lon double")
     found = area_visits(readings, areas)
     assert sorted((r["area_id"], r["id"], r["times"]) for r in found.collect()) == [(1, "a", 1), (1, "a", 2), (2, "a", 4), (2, "b", 1)]
+
+
+def test_zones_join_cells_that_touch_at_a_corner(spark):
+    cells = {(1.001, -0.001): 8, (1.002, 0.0): 9, (1.003, 0.001): 9, (1.005, 0.001): 20, (3.0, 3.0): 1, (4.0, 4.0): 1, (5.0, 5.0): 1}
+    rows = [(lat, lon, 5.0) for (lat, lon), n in cells.items() for _ in range(n)] + [(0.0, 0.0, 5.0)] * 50 + [(1.0, None, 5.0), (1.0, 1.0, 121.0)]
+    found = busy_zones(spark.createDataFrame(rows, "latitude double, longitude double, speed_kmh double"), factor=1.0)
+    assert sorted(tuple(r) for r in found.collect()) == [(1.002, 0.0, 3, 26, 1.001, 1.003, -0.001, 0.001), (1.005, 0.001, 1, 20, 1.005, 1.005, 0.001, 0.001)]
+    assert busy_zones(spark.createDataFrame([], "latitude double, longitude double, speed_kmh double")).count() == 0
+
+
+def test_a_stored_window_without_numbers_equals_nothing(spark):
+    columns = "start timestamp, end timestamp, mean_speed double, min_speed double, max_speed double, count_speed long"
+
+    def window(second, *figures):
+        return (EPOCH + timedelta(seconds=second), EPOCH + timedelta(seconds=second + 10), *figures)
+
+    true = [window(s, 2.0, 1.0, 3.0, 2) for s in (0, 10, 20, 30)]
+    stored = [window(0, 2.0000005, 1.0, 3.0, 2), window(10, math.nan, 1.0, 3.0, 2), window(20, 2.0, None, 3.0, 2), window(-10, 1.0, 1.0, 1.0, 1), window(40, 1.0, 1.0, 1.0, 1), window(50, 1.0, 1.0, 1.0, 1)]
+    times = spark.createDataFrame([(EPOCH,), (EPOCH + timedelta(seconds=40),)], "at timestamp")
+    found = audited_windows(spark.createDataFrame(stored, columns), spark.createDataFrame(true, columns), times).orderBy("start").collect()
+    assert [r["status"] for r in found] == ["uncovered", "equal", "different", "different", "missing", "extra", "uncovered"]
+    empty = audited_windows(spark.createDataFrame(stored, columns), spark.createDataFrame([], columns), times.limit(0))
+    assert {r["status"] for r in empty.collect()} == {"uncovered"}
