@@ -8,7 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.session import scratch_path
+from fleetlens.session import scratch_path, written
 
 
 def others_aside(docs: DataFrame, change: Callable[[DataFrame], DataFrame], own: tuple[str, ...] = ("doc_id", "text")) -> DataFrame:
@@ -18,19 +18,8 @@ def others_aside(docs: DataFrame, change: Callable[[DataFrame], DataFrame], own:
     return change(packed).select(*[F.col(c) if c in own else F.col("__others").getField(c).alias(c) for c in docs.columns])
 
 
-def written(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` once to the shared checkpoint folder and return it read back.
-
-    Later steps then read files that every executor can reach, so losing an executor repeats no
-    earlier work.
-    """
-    path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def written_by(df: DataFrame, name: str, key: str) -> DataFrame:
-    """Like :func:`written`, in one bucket of ``key`` for each shuffle partition.
+    """Like :func:`~fleetlens.session.written`, in one bucket of ``key`` for each shuffle partition.
 
     Grouping or joining the result on ``key`` then needs no shuffle of its rows.
     """
