@@ -29,18 +29,30 @@ NOTICES = {
     "licensed under the apache license version 2 0": "apache-2.0",
     "released under the mit license": "mit",
     "permission is hereby granted free of charge to any person obtaining a copy of this software": "mit",
+    "permission is hereby granted free of charge to any person or organization obtaining a copy of the software": "bsl-1.0",
+    "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted": "isc",
     "redistribution and use in source and binary forms with or without modification are permitted": "bsd",
-    "this program is free software you can redistribute it and or modify it under the terms of the gnu": "gpl",
+    "free software you can redistribute it and or modify it under the terms of the gnu general public license": "gpl",
+    "free software you can redistribute it and or modify it under the terms of the gnu lesser general public license": "lgpl",
+    "free software you can redistribute it and or modify it under the terms of the gnu affero general public license": "agpl",
+    "free software you can redistribute it and or modify it under the same terms as perl itself": "perl",
+    "under the terms of the artistic license": "artistic",
     "this source code form is subject to the terms of the mozilla public license": "mpl-2.0",
-    "licensed under cc by nc 4 0": "cc-by-nc",
-    "licensed under cc by sa 4 0": "cc-by-sa",
+    "licensed under cc by nc": "cc-by-nc",
+    "licensed under cc by nc nd": "cc-by-nc-nd",
+    "licensed under cc by nc sa": "cc-by-nc-sa",
+    "licensed under cc by nd": "cc-by-nd",
+    "licensed under cc by sa": "cc-by-sa",
+    "this software is provided as is without any express or implied warranty in no event will the authors be held liable": "zlib",
     "this is free and unencumbered software released into the public domain": "unlicense",
 }
-#: Words that tell a license from others with a like notice.
-NAMES = set("apache mit gnu mozilla nc sa 2".split())
-#: A notice may gain this many words, and lose one of each WORDS_A_LOSS up to as many, but none of NAMES; with
-#: this share of its word pairs it may lose any.
+#: Words that tell a license from others with a like notice; no notice is found without its own.
+NAMES = set("apache 2 mit organization gnu general lesser affero perl artistic mozilla nc nd sa".split())
+#: A notice may gain this many words, and lose one of each WORDS_A_LOSS up to as many; with this share of its word
+#: pairs it may lose any but NAMES.
 MAX_SHIFT, WORDS_A_LOSS, MIN_SHARE = 3, 5, 0.75
+#: Notices that share more words than this are read as one, that of which most is there.
+SHARED_WORDS = 2
 
 
 def words_of(column: pa.Array):
@@ -86,7 +98,7 @@ def notice_spans(docs: DataFrame, key: str = "doc_id") -> DataFrame:
     templates = docs.sparkSession.createDataFrame(template_places(), "template long, pairs long, place long, pair long")
     pairs = word_pairs(docs, True, key).select("__a", "__b", F.posexplode("found").alias("at", "pair"))
     text = ["__a", "__b", "template", "pairs"]
-    # The templates are a fixed table of about a hundred rows.
+    # The templates are a fixed table of a few hundred rows.
     hits = pairs.join(F.broadcast(templates), "pair").select(*text, "place", F.col("at").cast("long").alias("at")).distinct()
     diagonals = hits.groupBy(*text, (F.col("at") - F.col("place")).alias("diagonal")).agg(
         F.count("*").alias("votes"), F.min("at").alias("first"), F.max("at").alias("last"),
@@ -104,12 +116,28 @@ def notice_spans(docs: DataFrame, key: str = "doc_id") -> DataFrame:
     share = F.least(F.col("votes") / F.col("pairs"), F.lit(1.0))
     whole = (F.col("template") < len(PHRASES)) & (F.col("votes") == F.col("pairs"))
     size = F.col("pairs") + 1
-    named = [sum(1 << i for i, word in enumerate(text.split()) if word in NAMES) for text in [*PHRASES, *NOTICES]]
-    names = F.get(F.array(*[F.lit(bits).cast("long") for bits in named]), F.col("template").cast("int"))
+    own_names = [sum(1 << i for i, word in enumerate(text.split()) if word in NAMES) for text in [*PHRASES, *NOTICES]]
+    names = F.get(F.array(*[F.lit(bits).cast("long") for bits in own_names]), F.col("template").cast("int"))
     lost = size - F.bit_count("words")
-    few = (lost <= F.least(F.floor(size / WORDS_A_LOSS), F.lit(MAX_SHIFT))) & (F.col("words").bitwiseAND(names) == names)
-    near = (F.col("template") >= len(PHRASES)) & (few | (share >= MIN_SHARE)) & (F.col("last") - F.col("first") <= F.col("pairs") + MAX_SHIFT)
-    return merged.where(whole | near).select("__a", "__b", "template", "first", "last", share.alias("share"))
+    few = lost <= F.least(F.floor(size / WORDS_A_LOSS), F.lit(MAX_SHIFT))
+    named = F.col("words").bitwiseAND(names) == names
+    near = (F.col("template") >= len(PHRASES)) & named & (few | (share >= MIN_SHARE)) & (F.col("last") - F.col("first") <= F.col("pairs") + MAX_SHIFT)
+    verified = merged.where(whole | near).select("__a", "__b", "template", "votes", "first", "last", share.alias("share"))
+    return fullest(verified).select("__a", "__b", "template", "first", "last", "share")
+
+
+def fullest(spans: DataFrame) -> DataFrame:
+    """``spans`` without the notices that overlap one of which more is there; exact phrases all stay."""
+    kind = ["__a", "__b", "phrase"]
+    order = Window.partitionBy(*kind).orderBy("first", "last", "template")
+    before = F.max("last").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    apart = F.coalesce(F.col("first") + SHARED_WORDS > before, F.lit(True))
+    grouped = (
+        spans.withColumn("phrase", F.col("template") < len(PHRASES)).withColumn("apart", apart.cast("int"))
+        .withColumn("place", F.sum("apart").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    )
+    most = F.max("votes").over(Window.partitionBy(*kind, "place"))
+    return grouped.withColumn("most", most).where(F.col("phrase") | (F.col("votes") == F.col("most")))
 
 
 def scan_licenses(docs: DataFrame, key: str = "doc_id") -> DataFrame:

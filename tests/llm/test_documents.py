@@ -55,6 +55,31 @@ def test_a_notice_with_a_lost_word_is_found(spark):
     assert [(s["label"], s["first"]) for s in spans] == [("mit", 1)] and 0.75 <= spans[0]["share"] < 1
 
 
+#: Opening words of licenses as projects print them, some shortened, and texts that only look like one.
+NOTICES = {
+    "This is free software; you can redistribute it and/or modify it under the same terms as Perl itself.": "perl",
+    "This program is free software: you can redistribute it and/or modify it under the terms of the Artistic License 2.0.": "artistic",
+    "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License": "gpl",
+    "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License": "lgpl",
+    "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License": "agpl",
+    "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.": "mpl-2.0",
+    "This Source Code Form is subject to the terms of the Acme Public License, v. 2.0.": "",
+    "Licensed under CC BY-NC 4.0": "cc-by-nc", "Licensed under CC BY-NC-ND 3.0": "cc-by-nc-nd", "Licensed under CC BY-SA 4.0": "cc-by-sa", "Licensed under CC BY 4.0": "",
+    "Licensed under the Apache License 2.0": "apache-2.0", "Licensed under the Apache License, Version 1.1": "", "Released under MIT License": "mit",
+    "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated files": "mit",
+    "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software and": "bsl-1.0",
+    "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted": "isc",
+}
+
+
+def test_notices_get_the_label_of_their_own_license(spark):
+    texts = [*NOTICES, "\n\n".join(NOTICES)]
+    found = licenses.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    labels = {r["doc_id"]: [s["label"] for s in sorted(r["spans"], key=lambda s: s["first"]) if not s["base"]] for r in found}
+    expected = [[label] if label else [] for label in NOTICES.values()]
+    assert [labels[i] for i in range(len(texts))] == [*expected, sum(expected, [])]
+
+
 @pytest.mark.parametrize("length", [8, 35])
 def test_repeated_passages_go_everywhere(docs, length):
     found = repeats.remove_repeats(docs, length, keep_spacing=False)
