@@ -114,13 +114,19 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = 20, scale: int =
 
     def with_floor(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            least = []
+            least, needed = [], []
             for block in batch.to_pylist():
                 row, _, queries = arrays(block["size"], block["row"], block["id"], block["values"])
                 own = [s for s in shared.value if s["size"] == block["size"]]
                 seed = np.array([s["vector"] for s in own], np.float64).reshape(-1, block["size"])
-                least.append(floors(queries, row, seed, np.array([s["row"] for s in own], np.int64), k).tobytes())
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(least, pa.binary())], names=[*batch.schema.names, "least"])
+                reached = floors(queries, row, seed, np.array([s["row"] for s in own], np.int64), k)
+                length = np.linalg.norm(queries, axis=1)
+                # A vector shorter than this reaches no query's floor; a query without length has products of zero.
+                shortest = np.where(length > 0, reached / np.maximum(length, 1e-300), -np.inf)
+                least.append(reached.tobytes())
+                needed.append(float(shortest.min()) * (1 - 1e-9))
+            columns = [*batch.columns, pa.array(least, pa.binary()), pa.array(needed, pa.float64())]
+            yield pa.RecordBatch.from_arrays(columns, names=[*batch.schema.names, "least", "needed"])
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -139,9 +145,10 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = 20, scale: int =
                         names=["row", "query_id", "id", "score"],
                     )
 
-    queries = blocks(rows.where("asks")).mapInArrow(with_floor, BLOCK + ", least binary")
-    queries = queries.select("least", *[F.col(c).alias(f"q_{c}") for c in ("size", "row", "id", "values")])
-    found = queries.crossJoin(blocks(rows)).mapInArrow(search, "row long, query_id long, id long, score long")
+    queries = blocks(rows.where("asks")).mapInArrow(with_floor, BLOCK + ", least binary, needed double")
+    queries = queries.select("least", "needed", *[F.col(c).alias(f"q_{c}") for c in ("size", "row", "id", "values")])
+    met = queries.join(blocks(rows), F.col("longest") >= F.col("needed"))
+    found = met.mapInArrow(search, "row long, query_id long, id long, score long")
     order = Window.partitionBy("row").orderBy(F.desc("score"), "id")
     ranked = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
     return ranked.select("query_id", "rank", F.nullif("id", F.lit(NO_ID)).alias(key), "score")
